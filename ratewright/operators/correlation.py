@@ -1,21 +1,24 @@
 """The correlation matrix of a table with missing values."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.columns import quoted
 
-_PARTIAL_MOMENTS = """
+_TASK_MOMENTS = """
     variable_a string, variable_b string, pairs bigint, mean_a double, mean_b double,
-    squares_a double, squares_b double, products double, low_a double, low_b double,
-    high_a double, high_b double, values_a bigint, values_b bigint
+    squares_a double, squares_b double, products double
 """
 
+# If centring leaves less than this share of a sum of squares, too many of its digits have cancelled.
+_CANCELLED = 1e-4
+
 
 def correlation_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson's correlation for every ordered pair of `variables`, each over the rows that have both.
@@ -24,58 +27,70 @@ def correlation_matrix(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     pair outgrows code generation, so each task sums all pairs with a few matrix products instead.
     """
     numbers = rows.selectExpr(*[f"double({quoted(name)})" for name in variables])
-    partials = numbers.mapInArrow(partial(_pair_moments, list(variables)), _PARTIAL_MOMENTS)
-    pair = ["variable_a", "variable_b"]
-    everywhere = Window.partitionBy(*pair)
-
-    def gap_to_overall_mean(mean: str):
-        overall = F.try_divide(F.sum(F.expr(f"pairs * {mean}")).over(everywhere), F.sum("pairs").over(everywhere))
-        return F.col(mean) - overall
-
-    centred = partials.withColumns({"gap_a": gap_to_overall_mean("mean_a"), "gap_b": gap_to_overall_mean("mean_b")})
-    merged = centred.groupBy(*pair).agg(
-        F.expr("sum(pairs) AS pair_count"),
-        F.expr("sum(products + pairs * gap_a * gap_b) AS products"),
-        F.expr("sum(squares_a + pairs * gap_a * gap_a) AS squares_a"),
-        F.expr("sum(squares_b + pairs * gap_b * gap_b) AS squares_b"),
-        F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
-        F.expr("sum(values_a) > 0 AND sum(values_b) > 0 AS both_occur"),
+    per_task = numbers.mapInArrow(partial(_task_moments, list(variables)), _TASK_MOMENTS)
+    over_tasks = "OVER (PARTITION BY variable_a, variable_b)"
+    gap = f"mean_{{0}} - try_divide(sum(pairs * mean_{{0}}) {over_tasks}, sum(pairs) {over_tasks}) AS gap_{{0}}"
+    squares = """IF(sum(squares_{0}) > 0 OR min(IF(pairs > 0, mean_{0}, NULL)) < max(IF(pairs > 0, mean_{0}, NULL)),
+                    sum(squares_{0} + pairs * gap_{0} * gap_{0}), NULL)"""
+    spread = f"sqrt({squares.format('a')} * {squares.format('b')})"
+    matrix = (
+        per_task.selectExpr("*", gap.format("a"), gap.format("b"))
+        .groupBy("variable_a", "variable_b")
+        .agg(
+            F.expr("sum(pairs) AS pair_count"),
+            F.expr(f"try_divide(sum(products + pairs * (gap_a * gap_b)), {spread}) AS correlation"),
+        )
     )
-    correlation = "IF(both_vary, try_divide(products, sqrt(squares_a * squares_b)), NULL) AS correlation"
-    return merged.where("both_occur").selectExpr(*pair, "pair_count", correlation)
+    occurs = "max(pair_count) OVER (PARTITION BY variable_{}) > 0"
+    both_occur = F.expr(f"{occurs.format('a')} AND {occurs.format('b')}")
+    return matrix.withColumn("both_occur", both_occur).where("both_occur").drop("both_occur")
+
+
+class _Moments(NamedTuple):
+    """Entry [a, b] of each matrix describes variable a over the rows that also have variable b."""
 
+    pairs: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
 
-def _pair_moments(variables: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's moments. Entry [a, b] of each matrix describes a over the rows that also have b."""
+
+def _task_moments(variables: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = len(variables)
-    pairs, sums, squares, products = np.zeros((4, size, size))
-    low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
-    # Sums are taken about the first value seen of each variable, which keeps the squares from cancelling.
-    origin = np.full(size, np.nan)
-    for batch in batches:
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        present = ~np.isnan(values)
-        origin = np.where(np.isnan(origin), values[np.arange(size), present.argmax(axis=1)], origin)
-        shifted, mask = np.where(present, values - origin[:, None], 0), present.astype(float)
-        pairs += mask @ mask.T
-        sums += shifted @ mask.T
-        squares += shifted**2 @ mask.T
-        products += shifted @ shifted.T
-        # The extremes only serve to spot constants, so a pair is left alone once it has varied.
-        for a, b in np.argwhere(low >= high):
-            both = values[a, present[a] & present[b]]
-            low[a, b], high[a, b] = both.min(initial=low[a, b]), both.max(initial=high[a, b])
-    means = sums / np.maximum(pairs, 1)
-    one_sided = {
-        "variable": np.repeat(variables, size).reshape(size, size),
-        "mean": means + np.nan_to_num(origin)[:, None],
-        "squares": squares - sums * means,
-        "low": low,
-        "high": high,
-        "values": np.repeat(pairs.diagonal().astype(np.int64), size).reshape(size, size),
-    }
-    columns = {"pairs": pairs.astype(np.int64), "products": products - sums * means.T}
-    for name, matrix in one_sided.items():
-        columns |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
-    order = [field.split()[0] for field in _PARTIAL_MOMENTS.split(",")]
-    yield pa.record_batch({name: columns[name].ravel() for name in order})
+    pairs, mean, squares, products = reduce(_merged, map(_moments, batches), _Moments(*np.zeros((4, size, size))))
+    names = np.repeat(variables, size).reshape(size, size)
+    matrices = [names, names.T, pairs.astype(np.int64), mean, mean.T, squares, squares.T, products]
+    fields = [field.split()[0] for field in _TASK_MOMENTS.split(",")]
+    yield pa.record_batch([matrix.ravel() for matrix in matrices], fields)
+
+
+def _moments(batch: pa.RecordBatch) -> _Moments:
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    present = ~np.isnan(values)
+    mask = present.astype(float)
+    pairs = mask @ mask.T
+    centre = np.nansum(values, axis=1) / np.maximum(pairs.diagonal(), 1)
+    shifted = np.where(present, values - centre[:, None], 0)
+    offset, raw_squares = shifted @ mask.T / np.maximum(pairs, 1), shifted**2 @ mask.T
+    mean, squares = centre[:, None] + offset, raw_squares - pairs * offset**2
+    products = shifted @ shifted.T - pairs * (offset * offset.T)
+    # Summing about one of the pair's own values restores the digits, and gives a constant exactly 0.
+    cancelled = (squares <= _CANCELLED * raw_squares) & (pairs > 0)
+    for a, b in np.argwhere(np.triu(cancelled | cancelled.T)):
+        both = values[[a, b]][:, present[a] & present[b]]
+        deviations = both - both[:, :1]
+        mean[a, b], mean[b, a] = both[:, 0] + deviations.mean(axis=1)
+        deviations -= deviations.mean(axis=1, keepdims=True)
+        (squares[a, b], products[a, b]), (products[b, a], squares[b, a]) = deviations @ deviations.T
+    return _Moments(pairs, mean, squares, products)
+
+
+def _merged(first: _Moments, second: _Moments) -> _Moments:
+    pairs, gap = first.pairs + second.pairs, second.mean - first.mean
+    share = second.pairs / np.maximum(pairs, 1)
+    return _Moments(
+        pairs,
+        first.mean + share * gap,
+        first.squares + second.squares + first.pairs * share * gap**2,
+        first.products + second.products + first.pairs * share * (gap * gap.T),
+    )

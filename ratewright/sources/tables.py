@@ -59,14 +59,15 @@ class Table:
         return stored
 
     def read(self) -> DataFrame:
-        """The current content."""
+        """The current content. Key, format and schema are taken from the marker, so a reader needs only the path."""
         parts = self._current_parts()
         if not parts:
             raise MissingSourceError(f"No complete version of {self.path}.")
-        if self.key is None or len(parts) == 1:
+        key = self._description(parts[-1])["key"]
+        if key is None or len(parts) == 1:
             return self._scan(parts)
-        changes = self._newest_rows(parts[1:])
-        return self._scan(parts[:1]).join(changes, self.key, "left_anti").select(changes.columns).union(changes)
+        changes = self._newest_rows(parts[1:], key)
+        return self._scan(parts[:1]).join(changes, key, "left_anti").select(changes.columns).union(changes)
 
     def changes_after(self, version: int) -> DataFrame | None:
         """All rows added since `version`, for tables derived from this one; None if there are none."""
@@ -101,22 +102,24 @@ class Table:
             write_csv(rows, path)
         else:
             rows.write.parquet(path)
-        description = {"format": self.file_format, "schema": rows.schema.jsonValue()}
+        description = {"format": self.file_format, "key": self.key, "schema": rows.schema.jsonValue()}
         storage.write_text(self.spark, storage.join(path, MARKER), json.dumps(description))
         return self._load([path], description)
 
+    def _description(self, part: _Part) -> dict:
+        return json.loads(storage.read_text(self.spark, storage.join(part.path, MARKER)))
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        description = json.loads(storage.read_text(self.spark, storage.join(parts[-1].path, MARKER)))
-        return self._load([part.path for part in parts], description)
+        return self._load([part.path for part in parts], self._description(parts[-1]))
 
     def _load(self, paths: list[str], description: dict) -> DataFrame:
         reader = csv_reader(self.spark) if description["format"] == "csv" else self.spark.read.format("parquet")
         return reader.schema(StructType.fromJson(description["schema"])).load(paths)
 
-    def _newest_rows(self, parts: list[_Part]) -> DataFrame:
+    def _newest_rows(self, parts: list[_Part], key: str) -> DataFrame:
         rows = self._scan(parts)
         if len(parts) == 1:
             return rows
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_file"))
+        newest_first = Window.partitionBy(key).orderBy(F.desc("_file"))
         ranked = rows.withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", F.rank().over(newest_first))
         return ranked.where("_age = 1").select(rows.columns)
