@@ -23,10 +23,11 @@ from ratewright.plans import (
     warehouse,
 )
 from ratewright.session import build_session
+from ratewright.sources.scratch import cleaned_up
 from ratewright.sources.tables import Table
 from ratewright.streaming import claims
 
-_MODULES = (warehouse, ingest, preparation, rating, exploration, claim_models, fraud, pricing, batch, dashboards, claims)
+_BATCH_MODULES = (warehouse, ingest, preparation, rating, exploration, claim_models, fraud, pricing, batch, dashboards)
 
 SHOWN_ROWS = 20
 
@@ -35,7 +36,7 @@ def jobs() -> dict[str, Callable]:
     """Every public function of the job modules that takes a session and a source folder."""
     return {
         name: job
-        for module in _MODULES
+        for module in (*_BATCH_MODULES, claims)
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -48,8 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratewright", description="Insurance analytics jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        text = inspect.getdoc(job)
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
         command.add_argument("source_dir", help="the folder that holds the sources")
         for setting in inspect.signature(job).parameters.values():
@@ -82,11 +83,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ratewright").setLevel(logging.INFO)
     spark = build_session(f"ratewright {job.__name__}")
     try:
-        result = job(spark, **settings)
+        with cleaned_up(spark):
+            result = job(spark, **settings)
+            if result_path:
+                result = Table(spark, result_path, file_format=result_format).replace(result)
+            result.show(SHOWN_ROWS)
     except RatewrightError as error:
         print(f"ratewright: {error}", file=sys.stderr)
         return 1
-    if result_path:
-        result = Table(spark, result_path, file_format=result_format).replace(result)
-    result.show(SHOWN_ROWS)
     return 0

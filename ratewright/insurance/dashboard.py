@@ -61,7 +61,7 @@ class Selection:
 
 
 def policy_key(book: DataFrame) -> str | None:
-    return "book_policy_id" if "book_policy_id" in book.columns else aliases.find(book.columns, "policy_id")
+    return aliases.find(book.columns, "book_policy_id")
 
 
 def with_vehicle_type(book: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def build_dataset(policies: DataFrame, claims: DataFrame, as_of: date = rules.AS
     if aliases.find(policies.columns, "annual_premium") is None:
         policies = policies.withColumn("annual_premium", F.lit(DEFAULT_PREMIUM))
     premium = aliases.require(policies, "annual_premium")
-    merged = _with_claim_summary(policies.distinct().drop("customer_id"), claims, key)
+    merged = _with_claim_summary(policies, claims, key).drop("customer_id")
     rows = add_features(fill_missing(materialize(merged), keep=[key, "number_of_claims"]), premium, as_of)
     if "fraud_label" not in rows.columns:
         by_rule = F.expr(f"large_and_fast_flag = 1 OR claim_to_premium_ratio > {FRAUD_RULE_RATIO}")
@@ -130,7 +130,13 @@ def _with_claim_summary(policies: DataFrame, claims: DataFrame, key: str) -> Dat
     latest = ["fraud_label", "claim_date", "incident_date", "claim_report_date"]
     aggregates = totals | {name: f"max({name})" for name in latest if name in claims.columns}
     summary = claims.groupBy(key).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-    return lookup(policies, summary, key).fillna(0, list(totals))
+    if key == "policy_id":
+        # This key is next to unique, so one shuffle by it serves both to drop copies and to join.
+        policies = policies.repartition(key)
+    else:
+        # Many rows may share a policy number, and Spark splits a hot key only in a join of plain inputs.
+        summary = materialize(summary)
+    return lookup(policies.distinct(), summary, key).fillna(0, list(totals))
 
 
 def _model_year(rows: DataFrame) -> Column:

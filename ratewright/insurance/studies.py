@@ -176,12 +176,15 @@ def fraud_delay_density(claims: DataFrame) -> DataFrame:
 
 
 def fraud_median_gaps(claims: DataFrame) -> DataFrame:
-    """One row: by how much the median fraudulent claim is larger, and later, than the median honest one."""
-    measures = {"fraud_amount_gap": "claim_amount", "fraud_delay_gap": "claim_report_delay_days"}
+    """One row: the median amount and delay of each class, and by how much fraud is larger and later."""
+    measures = {"amount": "claim_amount", "delay": "claim_report_delay_days"}
     rows = aliases.standardize(claims, "fraud_label", *measures.values())
-    medians = exact_quantiles(rows, {gap: quantile(name, 0.5) for gap, name in measures.items()}, ["fraud_label"])
-    of_class = "max({}) FILTER (WHERE int(fraud_label) = {})".format
-    return medians.selectExpr(*[f"{of_class(gap, 1)} - {of_class(gap, 0)} AS {gap}" for gap in measures])
+    medians = exact_quantiles(rows, {name: quantile(column, 0.5) for name, column in measures.items()}, ["fraud_label"])
+    figures = []
+    for name in measures:
+        fraud, honest = (f"max({name}) FILTER (WHERE int(fraud_label) = {label})" for label in (1, 0))
+        figures += [f"{fraud} AS fraud_{name}", f"{honest} AS honest_{name}", f"{fraud} - {honest} AS fraud_{name}_gap"]
+    return medians.selectExpr(*figures)
 
 
 def economic_sensitivity(policy_master: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fraud forests: trained by MLlib, saved as a table with one row per tree, applied in Arrow batches."""
+"""A saved fraud forest: a table with one row per tree, applied to Arrow batches of rows."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
@@ -6,9 +6,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -17,16 +16,12 @@ from ratewright.errors import MissingColumnError, UnsuitableDataError
 from ratewright.functions.columns import named, quoted
 from ratewright.functions.matrices import to_matrix
 from ratewright.operators.encoding import text_columns
-from ratewright.operators.sampling import SEED
-from ratewright.sources import scratch, storage
-
-TREE_COUNT = 300
-TREE_DEPTH = 10
-TOP_FEATURES = 15
 
 # A forest is sent to every executor; this many nodes take about 200 MB.
 MAX_NODES = 4_000_000
 
+_NODE_NUMBERS = ("threshold", "left_child", "right_child", "cover", "fraud_share")
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -46,9 +41,10 @@ class Tree:
         onward = np.column_stack([np.where(is_leaf, stay, self.left), np.where(is_leaf, stay, self.right)]).ravel()
         row_starts = np.arange(len(values)) * values.shape[1]
         node = np.zeros(len(values), np.intp)
-        while not is_leaf[node].all():
-            node = onward[2 * node + (values.take(row_starts + self.feature[node]) > self.threshold[node])]
-        return self.fraud_share[node]
+        while not is_leaf.take(node).all():
+            goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+            node = onward.take(2 * node + goes_right)
+        return self.fraud_share.take(node)
 
 
 @dataclass(frozen=True)
@@ -64,17 +60,13 @@ class Forest:
         nodes = table.selectExpr("sum(size(feature))").collect()[0][0]
         if not nodes or nodes > MAX_NODES:
             raise UnsuitableDataError(f"A forest must have 1 to {MAX_NODES} nodes, but this one has {nodes or 0}.")
-        saved = table.toArrow().sort_by("tree_id").to_pylist()
-        features = sorted({name for tree in saved for name in tree["feature"] if name})
-        index = {name: position for position, name in enumerate(features)}
-        trees = [
-            Tree(
-                np.array([index.get(name, 0) for name in tree["feature"]]),
-                *(np.array(tree[part]) for part in ("threshold", "left_child", "right_child", "cover", "fraud_share")),
-            )
-            for tree in saved
-        ]
-        return cls(tuple(features), tuple(trees))
+        saved = table.toArrow().sort_by("tree_id")
+        names = pc.list_flatten(saved["feature"])
+        features = sorted(set(names.unique().to_pylist()) - {""})
+        parts = [pc.index_in(names, pa.array(features, pa.string())).fill_null(0)]
+        parts += [pc.list_flatten(saved[name]) for name in _NODE_NUMBERS]
+        ends = np.cumsum(pc.list_value_length(saved["feature"]).to_numpy())[:-1]
+        return cls(tuple(features), tuple(map(Tree, *(np.split(part.to_numpy(), ends) for part in parts))))
 
     def including(self, features: Sequence[str]) -> "Forest":
         """The same trees with further features, which explanations then list although they contribute nothing."""
@@ -111,55 +103,3 @@ def _score(forest: Broadcast, name: str, batches: Iterator[pa.RecordBatch]) -> I
         values = to_matrix(batch["_values"])
         mean = sum(tree.predict(values) for tree in trees) / len(trees)
         yield batch.drop_columns("_values").append_column(name, pa.array(mean))
-
-
-@dataclass(frozen=True)
-class TrainedForest:
-    """A forest as MLlib returns it, with the names of its input features."""
-
-    spark: SparkSession
-    model: RandomForestClassificationModel
-    names: tuple[str, ...]
-
-    @classmethod
-    def fit(
-        cls,
-        examples: DataFrame,
-        names: Sequence[str],
-        tree_count: int = TREE_COUNT,
-        tree_depth: int = TREE_DEPTH,
-        seed: int = SEED,
-    ) -> "TrainedForest":
-        """Train on the stored table `examples` (features, label).
-
-        MLlib draws each tree's rows by their position, so only a stored table lets a partition that is
-        recomputed after the loss of an executor draw the same rows again.
-        """
-        # Remembering each row's node in every tree halves the time, since rows need not be routed anew per level.
-        learner = RandomForestClassifier(numTrees=tree_count, maxDepth=tree_depth, seed=seed, cacheNodeIds=True)
-        model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
-        return cls(examples.sparkSession, model, tuple(names))
-
-    def importances(self, top: int = TOP_FEATURES) -> DataFrame:
-        """The `top` features by their share of the forest's decrease in impurity."""
-        shares = zip(self.names, self.model.featureImportances.toArray().tolist(), strict=True)
-        ranked = sorted(shares, key=lambda feature: (-feature[1], feature[0]))[:top]
-        rows = [(*feature, rank) for rank, feature in enumerate(ranked, start=1)]
-        return scratch.small_table(self.spark, rows, "feature string, importance double, importance_rank int")
-
-    def to_table(self) -> DataFrame:
-        """The trees in the form that `Forest.from_table` loads, converted from MLlib's saved nodes."""
-        path = scratch.new_path(self.spark, "forest")
-        self.model.save(path)
-        saved = self.spark.read.parquet(storage.join(path, "data")).selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
-        parts = {
-            "feature": F.coalesce(F.get(F.lit(list(self.names)), "split.featureIndex"), F.lit("")),
-            "threshold": F.expr("coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)"),
-            "left_child": F.col("leftChild"),
-            "right_child": F.col("rightChild"),
-            "cover": F.expr("impurityStats[0] + impurityStats[1]"),
-            "fraud_share": F.expr("impurityStats[1] / (impurityStats[0] + impurityStats[1])"),
-        }
-        node = F.struct("id", *[column.alias(name) for name, column in parts.items()])
-        trees = saved.groupBy("tree_id").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-        return trees.select("tree_id", *[f"nodes.{name}" for name in parts])

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,17 @@ class LinearModel:
         )
         ranked = [(*term, rank) for rank, term in enumerate(terms[:top], start=1)]
         table = small_table(spark, ranked, "term string, coefficient double, std_error double, impact_rank int")
-        return table.selectExpr("term", "coefficient", "std_error", "exp(coefficient) AS exp_coefficient", "impact_rank")
+        return table.selectExpr(*table.columns[:-1], "exp(coefficient) AS exp_coefficient", "impact_rank")
+
+    def significance_table(self, spark: SparkSession) -> DataFrame:
+        """Each term that has a standard error, with its Wald test and 95% confidence interval."""
+        reach, rows = NormalDist().inv_cdf(0.975), []
+        for term, value, error in zip(self.terms, self.coefficients, self.std_errors, strict=True):
+            if error:
+                p_value = math.erfc(abs(value / error) / math.sqrt(2))
+                rows.append((term, value, value / error, p_value, value - reach * error, value + reach * error))
+        columns = "term string, coefficient double, z_value double, p_value double, ci_low double, ci_high double"
+        return small_table(spark, rows, columns)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The whole model, indicator levels included, as a table with one row per term."""

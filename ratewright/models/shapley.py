@@ -78,17 +78,17 @@ class _Paths:
     @classmethod
     def of(cls, tree: Tree) -> "_Paths":
         unbounded = (-np.inf, np.inf, 1.0)
-        leaves, pending = {}, [(0, {})]
+        splits = list(zip(*(part.tolist() for part in (tree.feature, tree.threshold, tree.left, tree.right))))
+        cover, leaves, pending = tree.cover.tolist(), {}, [(0, {})]
         while pending:
             node, path = pending.pop()
-            if tree.left[node] < 0:
-                leaves[node] = [(feature, *step) for feature, step in path.items()]
+            feature, threshold, left, right = splits[node]
+            if left < 0:
+                leaves[node] = [(name, *step) for name, step in path.items()]
                 continue
-            feature, threshold = tree.feature[node], tree.threshold[node]
             lower, upper, share = path.get(feature, unbounded)
-            halves = {tree.left[node]: (lower, min(upper, threshold)), tree.right[node]: (max(lower, threshold), upper)}
-            for child, bounds in halves.items():
-                pending.append((child, path | {feature: (*bounds, share * tree.cover[child] / tree.cover[node])}))
+            for child, *bounds in ((left, lower, min(upper, threshold)), (right, max(lower, threshold), upper)):
+                pending.append((child, path | {feature: (*bounds, share * cover[child] / cover[node])}))
         length = np.array([len(path) for path in leaves.values()])
         steps = np.array([path + [(0, *unbounded)] * (length.max() - len(path)) for path in leaves.values()])
         feature, lower, upper, share = steps.transpose(2, 0, 1)
@@ -115,13 +115,22 @@ class _Paths:
 
     def _shapley_values(self, follows: np.ndarray) -> np.ndarray:
         """Leaves by path features by cases, from whether each case follows the path in that feature."""
+        t, weight = _quadrature((self.share.shape[1] + 1) // 2)
         unknown = self.share[..., None]
-        change = follows - unknown
-        integral = np.zeros(change.shape)
-        for point, weight in zip(*np.polynomial.legendre.leggauss((change.shape[1] + 1) // 2), strict=True):
-            blended = unknown + (point + 1) / 2 * change
-            integral += weight / 2 * blended.prod(axis=1, keepdims=True) / blended
-        return self.value[:, None, None] * change * integral
+        off_path = unknown * (1 - t)
+        on_path = off_path + t
+        # As sums of logarithms, the products for all cases and quadrature points are one matrix product per leaf.
+        gains = np.log(on_path / off_path).transpose(0, 2, 1)
+        products = np.exp(gains @ follows.astype(float) + np.log(off_path).sum(axis=1)[..., None])
+        products *= self.value[:, None, None]
+        if_off_path = (-weight / (1 - t))[None] @ products
+        return np.where(follows, (weight * (1 - unknown) / on_path) @ products, if_off_path)
+
+
+def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights for the interval from 0 to 1."""
+    place, weight = np.polynomial.legendre.leggauss(points)
+    return (place + 1) / 2, weight / 2
 
 
 def _explain(forest: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

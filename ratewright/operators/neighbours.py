@@ -95,8 +95,9 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     found = _search(stand_ins.select("id", "features"), size, count)
     if most_copies != count + 1:
         return found
-    crowds = stand_ins.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("first"))
-    left_out = points.join(crowds.where(F.size("first") > count), "features").where("id > array_max(first)")
+    groups = stand_ins.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("first"))
+    crowds = materialize(groups.where(F.size("first") > count))
+    left_out = points.join(crowds, "features").where("id > array_max(first)")
     listed = left_out.select("id", F.posexplode(F.slice("first", 1, count)).alias("index", "neighbour"))
     return found.union(listed.selectExpr("id", "index + 1 AS rank", "neighbour", "0D AS distance"))
 

@@ -13,7 +13,8 @@ from ratewright.insurance import modeling, pricing
 from ratewright.insurance.claim_models import MIN_AMOUNT
 from ratewright.insurance.fraud import as_examples
 from ratewright.models import shapley
-from ratewright.models.forest import TREE_COUNT, TREE_DEPTH, Forest, TrainedForest
+from ratewright.models.forest import Forest
+from ratewright.models.forest_training import MAX_SHARDS, TREE_COUNT, TREE_DEPTH, ForestSettings, TrainedForest
 from ratewright.models.linear import LinearModel
 from ratewright.models.newton import GAMMA, POISSON
 from ratewright.operators.classification import classification_metrics
@@ -42,6 +43,7 @@ def risk_models_batch(
     model_dir: str | None = None,
     tree_count: int = TREE_COUNT,
     tree_depth: int = TREE_DEPTH,
+    max_shards: int = MAX_SHARDS,
     exclude: Sequence[str] = (),
     as_of: date = AS_OF,
     seed: int = SEED,
@@ -64,7 +66,8 @@ def risk_models_batch(
     if has_severity:
         trainings["severity"] = lambda: _train_severity(rows, layout, models)
     if has_fraud:
-        trainings["fraud"] = lambda: _train_forest(rows, layout, models, tree_count, tree_depth, seed)
+        settings = ForestSettings(tree_count, tree_depth, max_shards, seed)
+        trainings["fraud"] = lambda: _train_forest(rows, layout, models, settings)
     trained = run_together(spark, trainings)
 
     scored = outputs.write("scored_policies", score_policies(rows.drop("_row"), **trained))
@@ -121,12 +124,9 @@ def _train_severity(rows: DataFrame, layout: FeatureLayout, models: Outputs) ->
     return model
 
 
-def _train_forest(
-    rows: DataFrame, layout: FeatureLayout, models: Outputs, tree_count: int, tree_depth: int, seed: int
-) -> Forest:
-    examples = as_examples(rows.where("NOT fraud_test"), layout, "_row")
-    balanced = materialize(oversample(examples, seed=seed).balanced())
-    forest = TrainedForest.fit(balanced, layout.names, tree_count, tree_depth, seed)
+def _train_forest(rows: DataFrame, layout: FeatureLayout, models: Outputs, settings: ForestSettings) -> Forest:
+    training = oversample(as_examples(rows.where("NOT fraud_test"), layout, "_row"), seed=settings.seed)
+    forest = TrainedForest.fit(training.balanced(), training.balanced_size, layout.names, settings)
     return Forest.from_table(models.write("batch_fraud_trees", forest.to_table()))
 
 

@@ -43,6 +43,7 @@ def frequency_model_run(
         {
             "frequency_model": lambda: model.to_table(spark),
             "frequency_top_terms": lambda: model.coefficient_table(spark, TOP_TERMS),
+            "frequency_significance": lambda: model.significance_table(spark),
             "frequency_test_metrics": lambda: claim_models.frequency_metrics(scored.where("is_test")),
             "frequency_training_dispersion": lambda: studies.claim_count_dispersion(training, "claim_count"),
         }
@@ -54,7 +55,7 @@ def frequency_model_run(
 
 def frequency_score_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how well a scored book's predicted claim counts match the real ones."""
-    book = Sources(spark, source_dir).scored_book
+    book = Sources(spark, source_dir).scored_book()
     return claim_models.frequency_metrics(book, "number_of_claims", "expected_claim_frequency")
 
 
@@ -87,6 +88,7 @@ def severity_model_run(
         {
             "severity_model": lambda: model.to_table(spark),
             "severity_top_terms": lambda: model.coefficient_table(spark, TOP_TERMS),
+            "severity_significance": lambda: model.significance_table(spark),
             "severity_test_metrics": lambda: claim_models.severity_metrics(test),
             "severity_test_residual_tails": lambda: claim_models.residual_tails(test),
             "severity_test_residual_histogram": lambda: claim_models.residual_histogram(test),
@@ -111,7 +113,7 @@ def severity_residual_diagnostics(spark: SparkSession, source_dir: str, *, outpu
 
 def severity_score_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how well a scored book's predicted severity matches the real average cost per claim."""
-    with_losses = Sources(spark, source_dir).scored_book.where("number_of_claims > 0 AND total_claim_amount > 0")
+    with_losses = Sources(spark, source_dir).scored_book().where("number_of_claims > 0 AND total_claim_amount > 0")
     rows = with_losses.selectExpr("total_claim_amount / number_of_claims AS severity", "expected_claim_severity")
     return claim_models.severity_metrics(rows, "severity", "expected_claim_severity", "policy_count")
 

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from ratewright.insurance import dashboard, pricing
 from ratewright.insurance.dashboard import Selection
 from ratewright.operators.histograms import histograms
-from ratewright.sources import aliases, schemas, storage
+from ratewright.sources import aliases
 from ratewright.sources.outputs import Outputs
-from ratewright.sources.readers import read_dataset
+from ratewright.sources.readers import BOOK_LOCATIONS, Sources
 
 log = logging.getLogger(__name__)
 
-# Where a scored book may lie in the source folder: as delivered, or as the batch or the pricing run wrote it.
-BOOK_LOCATIONS = ("scored_portfolio", "scored_policies", "priced_policies", "modeling_dataset", "portfolio")
-
 
 def pricing_dashboard_refresh(
     spark: SparkSession,
@@ -36,7 +33,7 @@ def pricing_dashboard_refresh(
     The book is the first of `locations` that exists; relative ones lie in the source folder.
     """
     outputs = Outputs(spark, output_dir)
-    view = dashboard.build_view(_read_book(spark, source_dir, locations))
+    view = dashboard.build_view(Sources(spark, source_dir).scored_book(locations))
     selected = Selection(regions, vehicle_types, segments, min_age, max_age).apply(view)
     panels = {
         "pure_premium_boxes": lambda: dashboard.pure_premium_boxes(selected),
@@ -63,7 +60,7 @@ def portfolio_monitor_refresh(
     segments: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write the portfolio monitor's histograms, and return its totals and the spread of fraud probabilities."""
-    book = _read_book(spark, source_dir, locations)
+    book = Sources(spark, source_dir).scored_book(locations)
     if segments is not None:
         book = dashboard.build_view(book).where(F.col("risk_segment").isin(*segments))
     if regions is not None:
@@ -118,7 +115,7 @@ def dashboard_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_loss_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the losses of fraudulent and honest policies over the whole book."""
-    return dashboard.loss_histogram(_read_book(spark, source_dir))
+    return dashboard.loss_histogram(Sources(spark, source_dir).scored_book())
 
 
 def dashboard_kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,13 +123,8 @@ def dashboard_kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.headline_cube(Selection().apply(_view(spark, source_dir)))
 
 
-def _read_book(spark: SparkSession, source_dir: str, locations: Sequence[str] = BOOK_LOCATIONS) -> DataFrame:
-    paths = [location if "://" in location else storage.join(source_dir, location) for location in locations]
-    return read_dataset(spark, *paths, declared=schemas.SCORED_PORTFOLIO)
-
-
 def _view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.build_view(_read_book(spark, source_dir))
+    return dashboard.build_view(Sources(spark, source_dir).scored_book())
 
 
 def _export(selected: DataFrame, outputs: Outputs) -> None:

@@ -86,6 +86,11 @@ def frequency_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return studies.frequency_boxes(_policies_with_customers(Sources(spark, source_dir)))
 
 
+def claim_count_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the variance of the policies' claim counts with their mean, to see whether a Poisson model will do."""
+    return studies.claim_count_dispersion(_policies_with_claims(Sources(spark, source_dir)), "total_claims_per_policy")
+
+
 def policy_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlate all numeric columns of the policy master with each other."""
     return studies.policy_correlations(full_policy_master(Sources(spark, source_dir)))
@@ -141,6 +146,11 @@ def fraud_delay_density(spark: SparkSession, source_dir: str) -> DataFrame:
     return studies.fraud_delay_density(Sources(spark, source_dir).claims)
 
 
+def fraud_median_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the median amount and delay of fraudulent and of honest claims, and the gaps between them."""
+    return studies.fraud_median_gaps(Sources(spark, source_dir).claims)
+
+
 def _policies_with_claims(sources: Sources) -> DataFrame:
     return masters.build_policy_master(sources.policies, sources.claims)
 

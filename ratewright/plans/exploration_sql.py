@@ -91,19 +91,25 @@ FRAUD_DELAY_DENSITY = sql.histogram(
 )
 
 FRAUD_MEDIAN_GAPS = """
-SELECT median(amount) FILTER (fraud_label = 1) - median(amount) FILTER (fraud_label = 0) AS fraud_amount_gap,
-       median(delay) FILTER (fraud_label = 1) - median(delay) FILTER (fraud_label = 0) AS fraud_delay_gap
+SELECT median(amount) FILTER (fraud_label = 1) AS fraud_amount,
+       median(amount) FILTER (fraud_label = 0) AS honest_amount, fraud_amount - honest_amount AS fraud_amount_gap,
+       median(delay) FILTER (fraud_label = 1) AS fraud_delay,
+       median(delay) FILTER (fraud_label = 0) AS honest_delay, fraud_delay - honest_delay AS fraud_delay_gap
 FROM (SELECT fraud_label, claim_amount AS amount, claim_report_delay_days::DOUBLE AS delay FROM claims)"""
 
+CLAIM_COUNT_DISPERSION = """
+SELECT avg(claims) AS mean, var_samp(claims) AS variance, variance / nullif(mean, 0) AS dispersion,
+       coalesce(dispersion > 1.5, false) AS overdispersed
+FROM (SELECT count(claim_id) AS claims FROM policies LEFT JOIN claims USING (policy_id) GROUP BY policy_id)"""
+
 EXPLORATORY_REPORT = f"""
 WITH overview AS ({PORTFOLIO_OVERVIEW}), economy AS ({ECONOMIC_SENSITIVITY}), moments AS ({SEVERITY_MOMENTS}),
-gaps AS ({FRAUD_MEDIAN_GAPS}),
-counts AS (SELECT count(claim_id) AS claims FROM policies LEFT JOIN claims USING (policy_id) GROUP BY policy_id)
+gaps AS ({FRAUD_MEDIAN_GAPS}), counts AS ({CLAIM_COUNT_DISPERSION})
 SELECT finding, value, threshold::DOUBLE AS threshold, coalesce(value > threshold, false) AS flagged
 FROM (
     SELECT 'mean_loss_ratio', avg_loss_ratio, 0.8 FROM overview
     UNION ALL SELECT 'mean_frequency', avg_claim_frequency, 0.15 FROM overview
-    UNION ALL SELECT 'dispersion', var_samp(claims) / nullif(avg(claims), 0), 1.5 FROM counts
+    UNION ALL SELECT 'dispersion', dispersion, 1.5 FROM counts
     UNION ALL SELECT 'inflation_corr', correlation, 0.2 FROM economy WHERE driver = 'inflation_index'
     UNION ALL SELECT 'region_risk_corr', correlation, 0.2 FROM economy WHERE driver = 'region_risk_index'
     UNION ALL SELECT 'amount_skewness', skewness, 1 FROM moments

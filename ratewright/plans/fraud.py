@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ratewright.functions.rules import ALERT_PROBABILITY
 from ratewright.insurance import designs, fraud, masters
 from ratewright.models import shapley
-from ratewright.models.forest import TREE_COUNT, TREE_DEPTH, Forest, TrainedForest
+from ratewright.models.forest import Forest
+from ratewright.models.forest_training import MAX_SHARDS, TREE_COUNT, TREE_DEPTH, ForestSettings, TrainedForest
 from ratewright.operators.classification import approximate_auc_by_group, classification_metrics, roc_curve
 from ratewright.operators.neighbours import nearest_neighbours
 from ratewright.operators.oversampling import NEIGHBOURS, oversample
@@ -39,7 +40,7 @@ def fraud_oversampling(
     design, outputs = _design(spark, source_dir), Outputs(spark, output_dir)
     result = oversample(fraud.as_examples(design.rows, design.layout), seed=seed)
     result = replace(result, synthetic=materialize(result.synthetic))
-    outputs.write_all({"balanced_claims": result.balanced, "fraud_class_counts": lambda: result.class_counts})
+    outputs.write_all({"balanced_claims": result.balanced, "fraud_class_counts": result.class_counts})
     return result.synthetic.toDF("base_claim_id", "neighbour_claim_id", "gap", "features", "fraud_label")
 
 
@@ -59,12 +60,13 @@ def fraud_forest_importance(
     *,
     tree_count: int = TREE_COUNT,
     tree_depth: int = TREE_DEPTH,
+    max_shards: int = MAX_SHARDS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train the fraud forest on all claims, balanced, and rank its 15 most important features."""
-    design = _design(spark, source_dir)
-    balanced = materialize(oversample(fraud.as_examples(design.rows, design.layout), seed=seed).balanced())
-    return TrainedForest.fit(balanced, design.layout.names, tree_count, tree_depth, seed).importances()
+    design, settings = _design(spark, source_dir), ForestSettings(tree_count, tree_depth, max_shards, seed)
+    training = oversample(fraud.as_examples(design.rows, design.layout), seed=seed)
+    return TrainedForest.fit(training.balanced(), training.balanced_size, design.layout.names, settings).importances()
 
 
 def fraud_model_run(
@@ -74,6 +76,7 @@ def fraud_model_run(
     output_dir: str | None = None,
     tree_count: int = TREE_COUNT,
     tree_depth: int = TREE_DEPTH,
+    max_shards: int = MAX_SHARDS,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
@@ -84,12 +87,12 @@ def fraud_model_run(
     design, outputs = _design(spark, source_dir), Outputs(spark, output_dir)
     rows = with_holdout(design.rows, "claim_id", test_share, seed, stratify="fraud_label")
     training = oversample(fraud.as_examples(rows.where("NOT is_test"), design.layout), seed=seed)
-    balanced = materialize(training.balanced())
+    balanced, settings = materialize(training.balanced()), ForestSettings(tree_count, tree_depth, max_shards, seed)
     logistic, forest = run_together(
         spark,
         {
             "logistic": lambda: fraud.fit_logistic(balanced, design.layout),
-            "forest": lambda: TrainedForest.fit(balanced, design.layout.names, tree_count, tree_depth, seed),
+            "forest": lambda: TrainedForest.fit(balanced, training.balanced_size, design.layout.names, settings),
         },
     ).values()
     saved = outputs.write_all(
@@ -97,7 +100,7 @@ def fraud_model_run(
             "fraud_trees": forest.to_table,
             "fraud_logistic_model": lambda: logistic.to_table(spark),
             "fraud_feature_importance": forest.importances,
-            "fraud_class_counts": lambda: training.class_counts,
+            "fraud_class_counts": training.class_counts,
         }
     )
     scores = Forest.from_table(saved["fraud_trees"]).score(
@@ -166,17 +169,18 @@ def shapley_dependence(spark: SparkSession, source_dir: str, *, model_dir: str |
 
 def fraud_score_metrics(spark: SparkSession, source_dir: str, *, threshold: float = ALERT_PROBABILITY) -> DataFrame:
     """Judge a scored book's fraud probabilities: confusion matrix, accuracy, precision, recall, F1 and exact AUC."""
-    return classification_metrics(Sources(spark, source_dir).scored_book, "fraud_label", "fraud_probability", threshold)
+    book = Sources(spark, source_dir).scored_book()
+    return classification_metrics(book, "fraud_label", "fraud_probability", threshold)
 
 
 def fraud_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the full ROC curve of a scored book's fraud probabilities, to choose an investigation threshold."""
-    return roc_curve(Sources(spark, source_dir).scored_book, "fraud_label", "fraud_probability")
+    return roc_curve(Sources(spark, source_dir).scored_book(), "fraud_label", "fraud_probability")
 
 
 def approx_fraud_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track how well the fraud probabilities rank policies in each region, to within 0.005 of the exact AUC."""
-    book = Sources(spark, source_dir).scored_book
+    book = Sources(spark, source_dir).scored_book()
     per_region = approximate_auc_by_group(book, "fraud_label", "fraud_probability", "region")
     return per_region.toDF("region", "fraud_policies", "honest_policies", "auc_estimate")
 

@@ -8,7 +8,7 @@ from ratewright.insurance import claim_models, dashboard, designs, masters, pric
 from ratewright.models.linear import LinearModel
 from ratewright.plans.claim_models import read_severity_design
 from ratewright.session import run_together
-from ratewright.sources import storage
+from ratewright.sources import aliases, storage
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources, read_dataset
 from ratewright.sources.scratch import materialize
@@ -21,11 +21,8 @@ def pricing_run(
 
     The models are fitted to the whole book, unless `model_dir` names the output folder of their training runs.
     """
-    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    master = materialize(masters.build_policy_master(sources.policies, sources.claims, sources.customers))
-    frequency, severity = _saved_models(spark, model_dir) if model_dir else _fitted_models(sources, master)
-    scored = claim_models.with_expected_severity(claim_models.with_expected_frequency(master, frequency), severity)
-    priced = outputs.write("priced_policies", pricing.with_risk_segments(pricing.with_pure_premium(scored)))
+    outputs = Outputs(spark, output_dir)
+    priced = outputs.write("priced_policies", _priced_master(Sources(spark, source_dir), model_dir))
     outputs.write_all(
         {
             "price_histograms": lambda: pricing.price_histograms(priced),
@@ -55,16 +52,28 @@ def business_impact_report(
     )["business_case"]
 
 
+def own_book_business_case(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    model_dir: str | None = None,
+    fraud_model_cost: float = pricing.FRAUD_MODEL_COST,
+    price_rise: float = pricing.PRICE_RISE,
+) -> DataFrame:
+    """Price the insurer's own policies and give their business case, with proven fraud standing in for alerts."""
+    return pricing.business_case(_priced_master(Sources(spark, source_dir), model_dir), fraud_model_cost, price_rise)
+
+
 def policy_risk_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give each scored policy its pure premium, expected loss ratio, profit and risk quartile."""
-    book = _segmented_book(spark, source_dir)
+    book = aliases.standardize(_segmented_book(spark, source_dir), "book_policy_id")
     return book.select("book_policy_id", "pure_premium", "expected_loss_ratio", "profit", "risk_segment")
 
 
 def approx_risk_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort a very large book into four risk segments by approximate quartiles of pure premium."""
     book = pricing.with_approximate_risk_segments(_priced_book(spark, source_dir))
-    return book.select("book_policy_id", "pure_premium", "risk_segment")
+    return aliases.standardize(book, "book_policy_id").select("book_policy_id", "pure_premium", "risk_segment")
 
 
 def segment_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +101,7 @@ def fraud_savings_by_signal(
 ) -> DataFrame:
     """Estimate the losses that fraud screening avoids, and its return, under each way of flagging policies."""
     signals = {"probability": "fraud_probability", "prediction": "fraud_probability", "observed": "fraud_label"}
-    return pricing.fraud_savings(Sources(spark, source_dir).scored_book, signals, fraud_model_cost)
+    return pricing.fraud_savings(Sources(spark, source_dir).scored_book(), signals, fraud_model_cost)
 
 
 def premium_adjustment_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +115,7 @@ def severity_stress_histograms(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _priced_book(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pricing.with_pure_premium(Sources(spark, source_dir).scored_book)
+    return pricing.with_pure_premium(Sources(spark, source_dir).scored_book())
 
 
 def _segmented_book(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,6 +129,13 @@ def _price_reports(segmented: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+def _priced_master(sources: Sources, model_dir: str | None) -> DataFrame:
+    master = materialize(masters.build_policy_master(sources.policies, sources.claims, sources.customers))
+    frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources, master)
+    scored = claim_models.with_expected_severity(claim_models.with_expected_frequency(master, frequency), severity)
+    return pricing.with_risk_segments(pricing.with_pure_premium(scored))
+
+
 def _saved_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
     tables = [read_dataset(spark, storage.join(model_dir, name)) for name in ("frequency_model", "severity_model")]
     return [LinearModel.from_table(table) for table in tables]

@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -21,7 +22,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_STEPS = 6
+CONCURRENT_STEPS = 8
 
 
 def build_session(
@@ -42,7 +43,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
-def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent steps side by side, so that small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}

@@ -9,6 +9,7 @@ from ratewright.errors import MissingColumnError
 # The names under which deliveries carry each standard column, in order of preference.
 KNOWN_NAMES = {
     "policy_id": ("policy_id", "policy_number", "policy_no"),
+    "book_policy_id": ("book_policy_id", "policy_id", "policy_number", "policy_no"),
     "age": ("age", "driver_age", "policyholder_age"),
     "region": ("region", "territory", "geo_region", "policy_region", "claim_region"),
     "bonus_malus": ("bonus_malus", "bonus_malus_factor", "bonus_malus_score"),

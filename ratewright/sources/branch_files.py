@@ -5,7 +5,7 @@ every file has its own header, and every line keeps its file name and number, so
 can be set aside and traced back.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ratewright.errors import MissingSourceError
 from ratewright.functions.parsing import csv_fields, without_missing_markers
-from ratewright.session import shuffle_width
 from ratewright.sources import storage
 from ratewright.sources.scratch import materialize
 
@@ -23,20 +22,16 @@ LINES_PER_RUN = 256
 
 @dataclass(frozen=True)
 class Delivery:
-    """A set of files: `headers` (file_name, header) and the non-empty `lines` (file_name, line_no, raw_line)."""
+    """`files` has a row per file, with file_name and header; `to_lines` expands such rows by line_no and raw_line."""
 
-    headers: DataFrame
-    lines: DataFrame
+    files: DataFrame
+    to_lines: Callable[[DataFrame], DataFrame]
 
     @classmethod
     def from_texts(cls, files: DataFrame) -> "Delivery":
         """From a table with one row per file: `file_name` and the whole `file_text`."""
         header = F.regexp_extract("file_text", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-        lines = files.select("file_name", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "raw_line"))
-        return cls(
-            files.select("file_name", header.alias("header")),
-            _body(lines.selectExpr("file_name", "index + 1 AS line_no", "raw_line")),
-        )
+        return cls(files.withColumn("header", header), _split_texts)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Delivery":
@@ -57,7 +52,8 @@ class Delivery:
         numbered = lines.join(splits.withColumn("earlier", earlier), ["file_name", "split"]).selectExpr(
             "file_name", "CAST(counter - first + earlier + 1 AS INT) AS line_no", "raw_line"
         )
-        return cls(numbered.where("line_no = 1").selectExpr("file_name", "raw_line AS header"), _body(numbered))
+        headers = numbered.where("line_no = 1").selectExpr("file_name", "raw_line AS header")
+        return cls(headers, lambda files: numbered.join(files, "file_name"))
 
     def layouts(self, names: Mapping[str, Sequence[str]]) -> DataFrame:
         """Per file, its number of fields (`width`) and where each wanted column stands (`at_<column>`).
@@ -69,8 +65,8 @@ class Delivery:
             tries = ", ".join(f"nullif(array_position(titles, '{name}'), 0)" for name in names[column])
             return f"CAST(coalesce({tries}) AS INT) AS at_{column}"
 
-        titles = self.headers.select("file_name", csv_fields(F.col("header")).alias("titles"))
-        return titles.selectExpr("file_name", "array_size(titles) AS width", *map(place, names))
+        titled = self.files.withColumn("titles", csv_fields(F.col("header")))
+        return titled.selectExpr("*", "array_size(titles) AS width", *map(place, names))
 
     def fields(self, names: Mapping[str, Sequence[str]], required: Sequence[str] = ()) -> DataFrame:
         """Each line with the text of the wanted columns, and `fits_header` for a right number of fields.
@@ -80,18 +76,17 @@ class Delivery:
         layouts = self.layouts(names)
         for column in required:
             layouts = layouts.where(f"at_{column} IS NOT NULL")
-        run = F.expr(f"line_no DIV {LINES_PER_RUN}")
-        lines = self.lines.repartition(shuffle_width(self.lines.sparkSession), "file_name", run)
-        lines = lines.withColumn("fields", csv_fields(F.col("raw_line"))).join(layouts, "file_name")
-        texts = [
-            without_missing_markers(F.try_element_at("fields", f"at_{column}")).alias(column) for column in names
-        ]
+        lines = self.to_lines(layouts).where("line_no > 1 AND raw_line != ''")
+        lines = lines.withColumn("fields", csv_fields(F.col("raw_line")))
+        texts = [without_missing_markers(F.try_element_at("fields", f"at_{column}")).alias(column) for column in names]
         fits_header = F.expr("coalesce(array_size(fields) = width, false) AS fits_header")
         return lines.select("file_name", "line_no", "raw_line", fits_header, *texts)
 
 
-def _body(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no > 1 AND raw_line != ''")
+def _split_texts(files: DataFrame) -> DataFrame:
+    lines = files.select("*", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "raw_line")).drop("file_text")
+    numbered = lines.withColumn("line_no", F.expr("index + 1"))
+    return numbered.repartition("file_name", F.expr(f"line_no DIV {LINES_PER_RUN}"))
 
 
 def _relative_name(folder_path: str) -> Column:

@@ -16,6 +16,9 @@ from ratewright.sources.tables import Table
 
 SUFFIXES = (".parquet", "", ".csv")
 
+# Where a scored book may lie in a folder: as delivered, or as the pricing run or the modelling batch wrote it.
+BOOK_LOCATIONS = ("scored_portfolio", "priced_policies", "scored_policies", "modeling_dataset", "portfolio")
+
 
 def locate(spark: SparkSession, locations: Sequence[str]) -> str:
     """The first of `locations` that exists, as given or with a Parquet or CSV suffix."""
@@ -50,8 +53,8 @@ def read_dataset(spark: SparkSession, *locations: str, declared: Mapping[str, st
 
 
 def _delivered_names(columns: Sequence[str], declared: Mapping[str, str]) -> dict[str, str]:
-    """The delivered name of each declared column. Policy numbers are often text and keep their own name."""
-    found = {column: column if column == "policy_id" else aliases.find(columns, column) for column in declared}
+    """The delivered name of each declared column. A key under another name is often text, and is left as it is."""
+    found = {column: column if column.endswith("_id") else aliases.find(columns, column) for column in declared}
     return {column: name for column, name in found.items() if name in columns}
 
 
@@ -122,9 +125,10 @@ class Sources:
     def regions(self) -> DataFrame:
         return self.read("external_risk_factors")
 
-    @cached_property
-    def scored_book(self) -> DataFrame:
-        return self.read("scored_portfolio")
+    def scored_book(self, locations: Sequence[str] = BOOK_LOCATIONS) -> DataFrame:
+        """The first of `locations` that exists; relative ones lie in this folder."""
+        paths = [location if "://" in location else storage.join(self.folder, location) for location in locations]
+        return read_dataset(self.spark, *paths, declared=schemas.SCORED_PORTFOLIO)
 
     def warehouse(self) -> dict[str, DataFrame]:
         """The four sources of the warehouse, by name."""

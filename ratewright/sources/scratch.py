@@ -1,7 +1,7 @@
 """Intermediate results that outlive the executors that computed them.
 
-They are written below the shared folder named by ``spark.checkpoint.dir`` and, like Spark's own
-checkpoints, are left to that folder's retention rule.
+They are written below the shared folder named by ``spark.checkpoint.dir``. A returned DataFrame may
+still read from them, so they stay, like Spark's own checkpoints, unless the caller uses `cleaned_up`.
 """
 
 import tempfile
@@ -21,6 +21,9 @@ from ratewright.sources import storage
 
 _choosing_folder = threading.Lock()
 
+# The randomly named folders that this process has made, oldest first.
+_own_folders: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -36,14 +39,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    _own_folders.append(path)
+    return path
+
+
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the intermediate tables made meanwhile. Results must be saved or collected inside."""
+    made_before = len(_own_folders)
+    try:
+        yield
+    finally:
+        while len(_own_folders) > made_before:
+            storage.remove(spark, _own_folders.pop())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once and go on from the written table, for results that are read several times."""
     spark = rows.sparkSession
     path = new_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -44,6 +44,12 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. This is only ever called for folders that the running job has made itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

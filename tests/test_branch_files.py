@@ -49,7 +49,8 @@ def file_table(tmp_path, kind: str, files: dict[str, str]) -> str:
 
 
 def test_each_claim_line_gets_its_status(spark, tmp_path):
-    lines = sorted(ingest.claim_files_ingest(spark, file_table(tmp_path, "claims", CLAIM_FILES), output_dir=tmp_path).collect())
+    folder = file_table(tmp_path, "claims", CLAIM_FILES)
+    lines = sorted(ingest.claim_files_ingest(spark, folder, output_dir=tmp_path).collect())
     assert [line[:3] for line in lines[:2]] == [("no header.csv", 2, "ok"), ("no header.csv", 3, "bad_fields")]
     by_number = {line.line_no: line for line in lines[2:]}
     outcomes = {"ok": [2, 4, 12, 13], "bad_fields": [5, 6, 14, 15], "bad_value": [7, 8, 9, 10, 11]}
@@ -57,7 +58,8 @@ def test_each_claim_line_gets_its_status(spark, tmp_path):
     assert by_number[2][3:] == (1, None, date(2024, 2, 29), ' a, "b" ', None, True, 12.5, None, None, 0)
     assert by_number[12].accident_type == '5" dent'
     assert by_number[13].accident_type == LONG_REPORT.replace('""', '"')
-    assert {value for at in (4, *outcomes["bad_value"], *outcomes["bad_fields"]) for value in by_number[at][3:]} == {None}
+    without_values = [4, *outcomes["bad_value"], *outcomes["bad_fields"]]
+    assert {value for at in without_values for value in by_number[at][3:]} == {None}
 
     quarantined = {line.line_no: line.raw_line for line in output(spark, tmp_path, "quarantined_claim_lines").collect()}
     assert len(quarantined) == 10 and quarantined[6] == "x,3"
@@ -142,9 +144,8 @@ def test_delivered_claim_files_match_the_standard_csv_reader(spark, medium_book)
 def test_delivered_policy_files_match_the_standard_csv_reader(spark, medium_book):
     expected = []
     for name, number, fields in delivered_lines(medium_book, "policies"):
-        texts = {
-            column: fields[title] for column in POLICY_NAMES for title in POLICY_NAMES[column][::-1] if title in (fields or ())
-        }
+        worst_first = [(column, title) for column, titles in POLICY_NAMES.items() for title in reversed(titles)]
+        texts = {column: fields[title] for column, title in worst_first if title in (fields or ())}
         if {"policy_id", "annual_premium"} <= set(texts):
             values = [parse(texts.get(column, ""), kind)[0] for column, kind in POLICY_COLUMNS.items()]
             expected.append((name, number, *values))

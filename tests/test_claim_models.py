@@ -12,7 +12,7 @@ from ratewright.models.linear import LinearModel
 from ratewright.operators.encoding import FeatureLayout
 from ratewright.plans import claim_models, claim_models_sql, pricing, warehouse_sql
 from tests import books, brute_force
-from tests.compare import frame, output, run_sql
+from tests.compare import assert_same_rows, frame, output, run_sql
 
 
 def frequency_rows(book: str) -> tuple[pd.DataFrame, np.ndarray]:
@@ -147,6 +147,16 @@ def test_the_pricing_run_accepts_saved_models(spark, small_book, odd_book, tmp_p
     assert_priced_by(priced, odd_book, *saved)
 
 
+def test_the_own_books_business_case_follows_from_its_prices(spark, odd_book, tmp_path):
+    pricing.pricing_run(spark, odd_book, output_dir=tmp_path)
+    priced, case = frame(output(spark, tmp_path, "priced_policies")), pricing.own_book_business_case(spark, odd_book)
+    raised = priced["annual_premium"] * np.where(priced["risk_segment"].isin(RISK_SEGMENTS[2:]), 1.1, 1)
+    proven = priced.query("fraud_count_per_policy > 0")["total_claim_amount_per_policy"].sum()
+    expected = (priced["pure_premium"].sum(), proven, (raised - priced["pure_premium"]).sum())
+    assert case.select("total_expected_loss", "fraud_savings", "new_profit").first() == pytest.approx(expected)
+    assert_same_rows(pricing.business_impact_report(spark, tmp_path), case)
+
+
 def planted_counts(size: int = 4000) -> pd.DataFrame:
     rng = np.random.default_rng(8)
     rows = pd.DataFrame({"x": rng.normal(size=size), "kind": rng.choice(["a", "b"], size)})
@@ -161,6 +171,9 @@ def test_redundant_terms_have_no_effect_and_the_model_survives_saving(spark, mon
     assert model.coefficients == pytest.approx((-1, 0.5, 0, 0, 0.7, 0), abs=0.08)
     assert [error is None for error in model.std_errors] == [False, False, True, True, False, True]
     assert LinearModel.from_table(model.to_table(spark)) == model
+    tested = model.significance_table(spark).collect()
+    for term, planted in zip(tested, (-1, 0.5, 0.7), strict=True):
+        assert term.ci_low < planted < term.ci_high and term.p_value < 1e-9
 
 
 def test_the_fit_converges_despite_a_blanket_policy_and_a_level_without_claims(spark, caplog):

@@ -67,7 +67,8 @@ def test_every_location_tried_is_named(spark, tmp_path):
 
 
 def test_the_monitor_filters_and_writes_its_histograms(spark, odd_book, tmp_path):
-    figures = dashboards.portfolio_monitor_refresh(spark, odd_book, output_dir=tmp_path, regions=["Öst"], segments=["Low"])
+    settings = {"regions": ["Öst"], "segments": ["Low"]}
+    figures = dashboards.portfolio_monitor_refresh(spark, odd_book, output_dir=tmp_path, **settings)
     shown = frame(run_sql(odd_book, dashboards_sql.DASHBOARD_TABLE))
     assert figures.first().policy_count == len(shown.query("region == 'Öst' and risk_segment == 'Low'")) > 0
     sizes = {"premium_histogram": 30, "stressed_pure_premium_histograms": 450, "segment_sizes": 1}
@@ -84,7 +85,8 @@ def test_coinciding_quartiles_stop_the_exact_segments_but_not_the_approximate_on
 
 
 @pytest.mark.parametrize(
-    ("signal", "savings"), [("fraud_probability", 110), ("fraud_score", 100), ("fraud_count_per_policy", 110), ("x", None)]
+    ("signal", "savings"),
+    [("fraud_probability", 110), ("fraud_score", 100), ("fraud_count_per_policy", 110), ("x", None)],
 )
 def test_the_business_case_uses_whichever_fraud_signal_there_is(spark, caplog, signal, savings):
     columns = ["expected_claim_frequency", "expected_claim_severity", "premium", "total_loss", signal]

@@ -8,8 +8,9 @@ from ratewright.errors import MissingColumnError, UnsuitableDataError
 from ratewright.insurance.designs import FRAUD_TERMS
 from ratewright.insurance.fraud import KEY_FEATURES
 from ratewright.models import forest as forests
-from ratewright.models import shapley
-from ratewright.models.forest import Forest, TrainedForest
+from ratewright.models import forest_training, shapley
+from ratewright.models.forest import Forest
+from ratewright.models.forest_training import ForestSettings, TrainedForest
 from ratewright.models.linear import LinearModel
 from ratewright.plans import fraud, fraud_sql
 from tests import books, brute_force
@@ -61,15 +62,19 @@ def test_the_forest_finds_the_feature_that_decides(spark, tmp_path):
     assert ranked["importance"].is_monotonic_decreasing and ranked["importance"].sum() <= 1 + 1e-9
 
 
-def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark):
-    rows = spark.range(600).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 5) AS c")
+@pytest.mark.parametrize("tree_counts", [[7], [4, 3]])
+def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monkeypatch, tree_counts):
+    monkeypatch.setattr(forest_training, "MIN_ROWS_PER_LEAF", 1)
+    rows = spark.range(600).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 5) AS c", "id / 600 AS draw")
     rows = rows.selectExpr("*", "array(a, b, c) AS features", "int(a * b + c / 9 > sin(7 * id) / 2) AS label")
-    trained = TrainedForest.fit(rows, ["a", "b", "c"], tree_count=7, tree_depth=8)
+    trained = TrainedForest.fit(rows, 600, ["a", "b", "c"], ForestSettings(7, 8, max_shards=len(tree_counts)))
     vectors = rows.withColumn("features", array_to_vector("features"))
-    expected = trained.model.transform(vectors).select("id", vector_to_array("probability")[1].alias("score"))
+    scores = [model.transform(vectors).select("id", vector_to_array("probability")[1]) for model in trained.models]
     saved = trained.to_table()
     forest = Forest.from_table(saved)
-    assert_same_rows(forest.score(rows, ["id"], "score"), expected)
+    expected = np.average([frame(shard, "id") for shard in scores], axis=0, weights=tree_counts)
+    np.testing.assert_allclose(frame(forest.score(rows, ["id"]), "id"), expected)
+    assert frame(saved, "tree_id")["tree_id"].tolist() == list(range(7))
     for size in (3, 600):
         explained = shapley.explain(rows.where(f"id < {size}"), forest, "id").where("id = 2").first()
         values = dict(zip(forest.features, explained["values"], strict=True))
@@ -77,6 +82,13 @@ def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark):
         assert explained.contributions == pytest.approx(list(exact.values()), abs=1e-12)
 
 
+def test_only_a_large_training_set_is_dealt_into_shards():
+    assert ForestSettings().trees_per_shard(130_000) == [300]
+    assert ForestSettings().trees_per_shard(200_000) == [100] * 3
+    assert sum(ForestSettings().trees_per_shard(10**11)) == 300
+    assert ForestSettings(max_shards=1).trees_per_shard(10**11) == [300]
+
+
 def test_an_oversized_forest_is_not_broadcast(spark, odd_book, monkeypatch):
     monkeypatch.setattr(forests, "MAX_NODES", 10)
     with pytest.raises(UnsuitableDataError, match="has 15"):

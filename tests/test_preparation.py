@@ -33,7 +33,8 @@ def test_levels_that_differ_only_in_case_get_their_own_columns(spark):
 
 def test_any_table_is_laid_out_in_the_trained_features(spark):
     layout = FeatureLayout(("truth", "typed", "absent"), {"region": ("b", "c"), "lacking": ("x",), "single": ()})
-    rows = spark.createDataFrame([(True, "2.5", "c", "s"), (None, "n/a", "new", "s")], "truth typed region single".split())
+    columns = ["truth", "typed", "region", "single"]
+    rows = spark.createDataFrame([(True, "2.5", "c", "s"), (None, "n/a", "new", "s")], columns)
     assert [row[0] for row in rows.select(layout.features(rows)).collect()] == [[1, 2.5, 0, 0, 1, 0], [0] * 6]
 
 

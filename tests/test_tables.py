@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ratewright.errors import MissingSourceError, SettingsError
-from ratewright.sources import scratch, tables
+from ratewright.sources import scratch, storage, tables
 from ratewright.sources.tables import Table
 from tests import books
 from tests.compare import assert_same_rows
@@ -52,6 +52,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_cleaning_up_removes_only_what_was_made_meanwhile(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.cleaned_up(spark):
+        files = scratch.materialize(spark.range(3)).inputFiles()
+    assert not any(storage.exists(spark, path) for path in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

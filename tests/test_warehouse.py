@@ -4,6 +4,7 @@ import pytest
 
 from ratewright.errors import IntegrityError, MissingColumnError, MissingSourceError
 from ratewright.insurance import studies
+from ratewright.operators.joins import strict_lookup
 from ratewright.plans import exploration, rating, rating_sql, warehouse, warehouse_sql
 from ratewright.sources.readers import Sources
 from tests import books
@@ -68,6 +69,13 @@ def test_strict_mode_stops_on_an_unknown_key(spark, odd_book):
         warehouse.source_sanity_report(spark, odd_book, strict=True)
 
 
+def test_a_strict_lookup_needs_a_parent_for_every_row(spark):
+    parents = spark.range(3).selectExpr("id", "2 * id AS twice")
+    assert sorted(strict_lookup(spark.range(2), parents, "id").collect()) == [(0, 0), (1, 2)]
+    with pytest.raises(IntegrityError, match="2 rows"):
+        strict_lookup(spark.range(5), parents, "id")
+
+
 def test_the_profile_writes_a_preview_of_each_source(spark, odd_book, tmp_path):
     warehouse.source_profile(spark, odd_book, output_dir=tmp_path)
     assert [output(spark, tmp_path, f"{name}_preview").count() for name in SOURCES] == [5] * 4
