@@ -46,7 +46,11 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ratewright", description="Insurance analytics jobs on Apache Spark.")
+    parser = argparse.ArgumentParser(
+        prog="ratewright",
+        description="Insurance analytics jobs on Apache Spark. @FILE stands for the arguments in it, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         text = inspect.getdoc(job)

@@ -58,13 +58,14 @@ class ClaimStore:
     def refresh_totals(self, policies: DataFrame) -> DataFrame:
         """Bring the totals up to the stored claims and return them. Only touched policies are recomputed."""
         version, done = self.claims.version(), self.totals.version()
-        if done is None:
+        if done == version:
+            return self.totals.read()
+        changes = None if done is None else self.claims.changes_after(done)
+        if changes is None:
             return self.totals.replace(_totals(policies, self.claims.read()), version)
-        changes = self.claims.changes_after(done)
-        if changes is not None:
-            touched = changes.selectExpr("explode(array(policy_id, previous_policy_id)) AS policy_id").distinct()
-            claims = narrowed_to(self.claims.read(), touched, "policy_id", 2 * changes.count())
-            self.totals.add(_totals(policies.join(touched, "policy_id", "left_semi"), claims), version)
+        touched = changes.selectExpr("explode(array(policy_id, previous_policy_id)) AS policy_id").distinct()
+        claims = narrowed_to(self.claims.read(), touched, "policy_id", 2 * changes.count())
+        self.totals.add(_totals(policies.join(touched, "policy_id", "left_semi"), claims), version)
         return self.totals.read()
 
 

@@ -39,15 +39,13 @@ def as_examples(rows: DataFrame, layout: FeatureLayout, key: str = "claim_id") -
     return rows.select(key, layout.features(rows), F.expr("int(fraud_label)")).toDF("id", "features", "label")
 
 
-def fit_logistic(examples: DataFrame, layout: FeatureLayout) -> LinearModel | None:
+def fit_logistic(rows: DataFrame, layout: FeatureLayout, label: str, features: str | None = None) -> LinearModel | None:
     """L2-penalised logistic regression in which both classes weigh the same; None with one class only."""
-    size, frauds = examples.selectExpr("count(*)", "count_if(label = 1)").collect()[0]
+    size, frauds = rows.selectExpr("count(*)", f"count_if({label} = 1)").collect()[0]
     if frauds in (0, size):
         return None
-    weight = F.when(F.expr("label = 1"), size / (2 * frauds)).otherwise(size / (2 * (size - frauds)))
-    return LinearModel.fit(
-        examples, LOGISTIC, layout, "label", weight=weight, features="features", penalty=LOGISTIC_PENALTY
-    )
+    weight = F.when(F.col(label) == 1, size / (2 * frauds)).otherwise(size / (2 * (size - frauds)))
+    return LinearModel.fit(rows, LOGISTIC, layout, label, weight=weight, features=features, penalty=LOGISTIC_PENALTY)
 
 
 def dependence_features(by_importance: Sequence[str]) -> list[str]:

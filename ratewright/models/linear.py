@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.columns import ColumnOrName, named, quoted
 from ratewright.models.newton import LOGISTIC, Family, maximise_likelihood
 from ratewright.operators.encoding import FeatureLayout
-from ratewright.sources.scratch import cached, small_table, spread
+from ratewright.sources.scratch import small_table
 
 INTERCEPT = "const"
 TOP_TERMS = 10
@@ -43,14 +43,16 @@ class LinearModel:
         penalty: float = 0.0,
     ) -> "LinearModel":
         """Fit to the stored table `rows`. If they are laid out already, `features` names that column."""
-        examples = spread(rows).select(
-            (named(features) if features else layout.features(rows)).alias("features"),
+        levels = {} if features else layout.levels
+        examples = rows.select(
             named(target).cast("double").alias("target"),
             (F.lit(0.0) if offset is None else named(offset)).alias("offset"),
             (F.lit(1.0) if weight is None else named(weight)).alias("weight"),
+            (named(features) if features else layout.numbers(rows)).alias("numbers"),
+            *[layout.level_number(category).alias(f"level_{index}") for index, category in enumerate(levels)],
         )
-        with cached(examples):
-            coefficients, errors = maximise_likelihood(examples, family, len(layout.names) + 1, penalty)
+        level_counts = [len(names) for names in levels.values()]
+        coefficients, errors = maximise_likelihood(examples, family, len(layout.names) + 1, level_counts, penalty)
         known_errors = [None if math.isnan(error) else error for error in errors.tolist()]
         return cls(family.name, layout, tuple(coefficients.tolist()), tuple(known_errors))
 

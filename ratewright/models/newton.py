@@ -6,14 +6,16 @@ claims, gives no standard errors once a term is redundant, and cannot penalise t
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from ratewright.errors import UnsuitableDataError
 from ratewright.functions.matrices import to_arrays, to_matrix
 
 log = logging.getLogger(__name__)
@@ -26,8 +28,11 @@ _CONVERGED = 1e-10
 # A term is redundant if the terms before it explain all but this share of it.
 _REDUNDANT = 1e-11
 
-# At most this many partial sums are collected; more are first added up by a stage of their own.
-MAX_COLLECTED_SUMS = 256
+# At most this many numbers are collected per step; more partial sums are first added up by a stage of their own.
+MAX_COLLECTED_NUMBERS = 2**22
+MAX_TERMS = 2**11
+
+_PARTIAL_SUMS = StructType([StructField("sums", ArrayType(DoubleType()))])
 
 
 @dataclass(frozen=True)
@@ -74,14 +79,24 @@ class _Sums:
 
 
 def maximise_likelihood(
-    examples: DataFrame, family: Family, terms: int, penalty: float = 0.0
+    examples: DataFrame, family: Family, terms: int, level_counts: Sequence[int] = (), penalty: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and standard errors, intercept first, for `examples` (features, target, offset, weight).
+    """Coefficients and standard errors, intercept first, for the stored table `examples`.
+
+    Its columns are target, offset, weight, the array `numbers`, and then one per category of
+    `level_counts` with the row's level number. Indicators are mostly zeros, so they are built in the task.
 
     `penalty` times half the sum of all squared coefficients is added to the loss. A term that is
     constant or follows from earlier ones gets the coefficient 0 and the standard error NaN.
     """
-    scan = partial(_scan, examples, examples.rdd.getNumPartitions(), family, terms)
+    if terms > MAX_TERMS:
+        raise UnsuitableDataError(f"A regression can have {MAX_TERMS} terms, but this one would have {terms}.")
+    partitions = examples.rdd.getNumPartitions()
+
+    def scan(at: np.ndarray | None) -> _Sums:
+        partials = examples.mapInArrow(partial(_sum_rows, family, terms, level_counts, at), _PARTIAL_SUMS)
+        return _collected(partials, partitions, terms)
+
     ridge = penalty * np.eye(terms)
     first = scan(None)
     used = _independent_terms(first.curvature + ridge)
@@ -113,23 +128,24 @@ def maximise_likelihood(
     return accepted, np.where(used, np.sqrt(np.abs(covariance.diagonal())), np.nan)
 
 
-def _scan(examples: DataFrame, partitions: int, family: Family, terms: int, at: np.ndarray | None) -> _Sums:
-    partials = examples.mapInArrow(partial(_sum_rows, family, terms, at), "sums array<double>")
-    if partitions > MAX_COLLECTED_SUMS:
-        partials = partials.repartition(MAX_COLLECTED_SUMS, "sums").mapInArrow(_add_up, "sums array<double>")
+def _collected(partials: DataFrame, partitions: int, terms: int) -> _Sums:
+    affordable = MAX_COLLECTED_NUMBERS // terms**2
+    if partitions > affordable:
+        partials = partials.repartition(affordable, "sums").mapInArrow(_add_up, _PARTIAL_SUMS)
     sums = sum((np.array(row.sums) for row in partials.collect()), np.zeros(3 + terms + terms**2))
     return _Sums(*sums[:3], sums[3 : 3 + terms], sums[3 + terms :].reshape(terms, terms))
 
 
 def _sum_rows(
-    family: Family, terms: int, at: np.ndarray | None, batches: Iterator[pa.RecordBatch]
+    family: Family, terms: int, level_counts: Sequence[int], at: np.ndarray | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Without coefficients, sums the least-squares problem that gives the first ones, and the loss at zero."""
     sums = np.zeros(3 + terms + terms**2)
     for batch in batches:
-        design = np.ones((batch.num_rows, terms))
-        design[:, 1:] = to_matrix(batch["features"])
-        target, offset, weight = (batch[name].to_numpy() for name in ("target", "offset", "weight"))
+        target, offset, weight = (column.to_numpy() for column in batch.columns[:3])
+        levels = zip(batch.columns[4:], level_counts, strict=True)
+        indicators = [level.to_numpy()[:, None] == np.arange(1, count + 1) for level, count in levels]
+        design = np.hstack([np.ones((batch.num_rows, 1)), to_matrix(batch["numbers"]), *indicators])
         with np.errstate(over="ignore", invalid="ignore"):
             linear = family.guess(target) if at is None else design @ at + offset
             loss, residual, curvature = family.derivatives(target, linear)

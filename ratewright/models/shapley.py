@@ -8,8 +8,8 @@ polynomial, which a few Gauss-Legendre points integrate exactly.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,16 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from ratewright.functions.matrices import to_arrays, to_matrix
 from ratewright.models.forest import Forest, Tree
 
+# Contributions depend on a row only through its decisions. For many rows they are therefore worked out once
+# per combination of up to this many splits and then looked up, as long as the tables take at most 128 MB.
+TABLE_SPLITS = 10
+MAX_TABLE_ENTRIES = 2**24
+MIN_TABLE_ROWS = 300
+
+# Rows are taken in blocks that keep the working arrays in the processor's cache.
+_LOOKED_UP_ROWS = 2000
+_COMPUTED_ROWS = 64
+
 
 def base_value(forest: Forest) -> float:
     """The score of a row about which nothing is known."""
@@ -61,70 +71,83 @@ def _names(forest: Forest) -> Column:
     return F.lit(list(forest.features)).cast("array<string>")
 
 
-@dataclass(frozen=True)
-class _Paths:
-    """A tree as leaves by path features. A row follows a path in a feature if lower < value <= upper.
-
-    Short paths are padded with steps that every row follows, and that thus contribute nothing.
+def _explain(forest: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    trees = [Tree(*arrays) for arrays in forest.value]
+    routed = [(tree, _routes(tree)) for tree in trees if tree.left[0] >= 0]
+    whole_trees = cache(lambda: [_Leaves(tree, routes) for tree, routes in routed])
+    lookup_tables = cache(partial(_lookup_tables, routed))
+    for batch in batches:
+        values = to_matrix(batch["values"])
+        tables = lookup_tables(values.shape[1]) if len(values) >= MIN_TABLE_ROWS else None
+        contributions, block = np.zeros(values.shape), _LOOKED_UP_ROWS if tables else _COMPUTED_ROWS
+        for start in range(0, len(values), block):
+            columns, total = values[start : start + block].T.copy(), contributions[start : start + block]
+            if tables:
+                for leaves, table in tables:
+                    total += table.take(_as_number(leaves.decisions(columns)), axis=0)
+            else:
+                for leaves in whole_trees():
+                    total += leaves.contributions(leaves.decisions(columns), len(columns))
+        yield batch.append_column("contributions", to_arrays(contributions / len(trees)))
+
+
+def _routes(tree: Tree) -> list[list[int]]:
+    """The nodes from the root to each leaf, neighbouring leaves next to each other."""
+    left, right = tree.left.tolist(), tree.right.tolist()
+    routes, pending = [], [[0]]
+    while pending:
+        route = pending.pop()
+        if left[route[-1]] < 0:
+            routes.append(route)
+        else:
+            pending += [[*route, left[route[-1]]], [*route, right[route[-1]]]]
+    return routes
+
+
+class _Leaves:
+    """Some leaves of one tree, as matrices of leaves by steps from the root.
+
+    The factor of a feature sits in the `slot` of the first step that asks about it. Short routes are
+    padded with steps that every row follows, and that thus contribute nothing.
     """
 
-    value: np.ndarray
-    length: np.ndarray
-    feature: np.ndarray
-    lower: np.ndarray
-    upper: np.ndarray
-    share: np.ndarray
-
-    @classmethod
-    def of(cls, tree: Tree) -> "_Paths":
-        unbounded = (-np.inf, np.inf, 1.0)
-        splits = list(zip(*(part.tolist() for part in (tree.feature, tree.threshold, tree.left, tree.right))))
-        cover, leaves, pending = tree.cover.tolist(), {}, [(0, {})]
-        while pending:
-            node, path = pending.pop()
-            feature, threshold, left, right = splits[node]
-            if left < 0:
-                leaves[node] = [(name, *step) for name, step in path.items()]
-                continue
-            lower, upper, share = path.get(feature, unbounded)
-            for child, *bounds in ((left, lower, min(upper, threshold)), (right, max(lower, threshold), upper)):
-                pending.append((child, path | {feature: (*bounds, share * cover[child] / cover[node])}))
-        length = np.array([len(path) for path in leaves.values()])
-        steps = np.array([path + [(0, *unbounded)] * (length.max() - len(path)) for path in leaves.values()])
-        feature, lower, upper, share = steps.transpose(2, 0, 1)
-        return cls(tree.fraud_share[list(leaves)], length, feature.astype(np.intp), lower, upper, share)
-
-    def add_contributions(self, values: np.ndarray, contributions: np.ndarray) -> None:
-        """Both arguments are features by rows. With many rows, each way to follow a path is worked out once."""
-        depth, rows = self.feature.shape[1], values.shape[1]
-        if rows <= 2**depth:
-            reached = values[self.feature]
-            shares = self._shapley_values((reached > self.lower[..., None]) & (reached <= self.upper[..., None]))
-            contributions += (np.arange(len(values))[:, None] == self.feature.ravel()) @ shares.reshape(-1, rows)
-            return
-        every_way = (np.arange(2**depth) >> np.arange(depth)[:, None]) & 1 == 0
-        tables = self._shapley_values(every_way[None])
-        for leaf, length in enumerate(self.length):
-            way = np.zeros(rows, np.min_scalar_type(2**depth))
-            for step in reversed(range(length)):
-                value = values[self.feature[leaf, step]]
-                way += way + ((value <= self.lower[leaf, step]) | (value > self.upper[leaf, step]))
-            way = way.astype(np.intp)
-            for step in range(length):
-                contributions[self.feature[leaf, step]] += tables[leaf, step].take(way)
-
-    def _shapley_values(self, follows: np.ndarray) -> np.ndarray:
-        """Leaves by path features by cases, from whether each case follows the path in that feature."""
-        t, weight = _quadrature((self.share.shape[1] + 1) // 2)
-        unknown = self.share[..., None]
-        off_path = unknown * (1 - t)
-        on_path = off_path + t
-        # As sums of logarithms, the products for all cases and quadrature points are one matrix product per leaf.
-        gains = np.log(on_path / off_path).transpose(0, 2, 1)
-        products = np.exp(gains @ follows.astype(float) + np.log(off_path).sum(axis=1)[..., None])
-        products *= self.value[:, None, None]
-        if_off_path = (-weight / (1 - t))[None] @ products
-        return np.where(follows, (weight * (1 - unknown) / on_path) @ products, if_off_path)
+    def __init__(self, tree: Tree, routes: list[list[int]]):
+        length = max(map(len, routes))
+        nodes = np.array([route + route[-1:] * (length - len(route)) for route in routes])
+        parent, child = nodes[:, :-1], nodes[:, 1:]
+        self.is_padding, self.goes_right = parent == child, tree.right[parent] == child
+        asking = np.where(self.is_padding, 0, parent)
+        splits = np.unique(asking)
+        self.split_feature, self.split_threshold = tree.feature[splits], tree.threshold[splits, None]
+        self.split, self.feature = np.searchsorted(splits, asking), tree.feature[asking]
+        self.slot = (self.feature[:, :, None] == self.feature[:, None, :]).argmax(axis=2)
+        self.share = np.ones(self.slot.shape)
+        np.multiply.at(self.share, (np.arange(len(routes))[:, None], self.slot), tree.cover[child] / tree.cover[parent])
+        self.value = tree.fraud_share[nodes[:, -1]]
+
+    def decisions(self, columns: np.ndarray) -> np.ndarray:
+        """Splits by rows, from features by rows: whether the row goes right."""
+        return columns[self.split_feature] > self.split_threshold
+
+    def contributions(self, decisions: np.ndarray, feature_count: int) -> np.ndarray:
+        """Rows by features: what these leaves add to the Shapley values of rows that decide so."""
+        leaves, steps = self.slot.shape
+        follows = np.ones((leaves, steps, decisions.shape[1]), bool)
+        agrees = (decisions[self.split] == self.goes_right[..., None]) | self.is_padding[..., None]
+        for step in range(steps):
+            follows[np.arange(leaves), self.slot[:, step]] &= agrees[:, step]
+
+        t, weight = _quadrature((steps + 1) // 2)
+        unknown, value = self.share[..., None], self.value[:, None, None]
+        off_route = unknown * (1 - t)
+        on_route = off_route + t
+        # As sums of logarithms, the products for all rows and quadrature points are one matrix product per leaf.
+        gains = np.log(on_route / off_route).transpose(0, 2, 1)
+        products = np.exp(gains @ follows.astype(float) + np.log(off_route).sum(axis=1)[..., None])
+        if_on_route = (value * weight * (1 - unknown) / on_route) @ products
+        if_off_route = (-value * weight / (1 - t)) @ products
+        per_slot = np.where(follows, if_on_route, if_off_route).reshape(leaves * steps, -1)
+        return per_slot.T @ (self.feature.reshape(-1, 1) == np.arange(feature_count))
 
 
 def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +156,27 @@ def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
     return (place + 1) / 2, weight / 2
 
 
-def _explain(forest: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trees = [Tree(*arrays) for arrays in forest.value]
-    paths = [_Paths.of(tree) for tree in trees if tree.left[0] >= 0]
-    for batch in batches:
-        values = np.ascontiguousarray(to_matrix(batch["values"]).T)
-        contributions = np.zeros(values.shape)
-        for tree in paths:
-            tree.add_contributions(values, contributions)
-        yield batch.append_column("contributions", to_arrays(contributions.T / len(trees)))
+def _lookup_tables(routed: list[tuple[Tree, list[list[int]]]], feature_count: int) -> list[tuple] | None:
+    """Groups of leaves with their contributions for every way to decide their splits; None for a large forest."""
+    groups = []
+    for tree, routes in routed:
+        splits = set()
+        for route in routes:
+            if not splits or len(splits.union(route[:-1])) > TABLE_SPLITS:
+                splits = set()
+                groups.append((tree, []))
+            splits.update(route[:-1])
+            groups[-1][1].append(route)
+            if len(splits) > TABLE_SPLITS or len(groups) * 2**TABLE_SPLITS * feature_count > MAX_TABLE_ENTRIES:
+                return None
+    tables = []
+    for leaves in starmap(_Leaves, groups):
+        bits = np.arange(len(leaves.split_feature))
+        every_way = (np.arange(2 ** len(bits)) >> bits[:, None]) & 1 == 1
+        tables.append((leaves, leaves.contributions(every_way, feature_count)))
+    return tables
+
+
+def _as_number(decisions: np.ndarray) -> np.ndarray:
+    """Each row's decisions as the bits of a number."""
+    return (decisions << np.arange(len(decisions), dtype=np.uint16)[:, None]).sum(axis=0, dtype=np.uint16)

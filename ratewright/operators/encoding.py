@@ -64,14 +64,17 @@ class FeatureLayout:
             blocks.append(F.slice(strip, size + 2 - number, size))
         return F.concat(*blocks)
 
-    def features(self, rows: DataFrame) -> Column:
-        """All features as one array of doubles. Booleans count 1 or 0, and unreadable numbers 0."""
+    def numbers(self, rows: DataFrame) -> Column:
+        """The numeric features as one array of doubles. Booleans count 1 or 0, and unreadable numbers 0."""
         numbers = [
             f"coalesce(nanvl(try_cast({quoted(name)} AS DOUBLE), 0D), 0D)" if name in rows.columns else "0D"
             for name in self.numeric
         ]
-        numeric = F.expr(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)")
-        return F.concat(numeric, self.indicators(rows).cast("array<double>"))
+        return F.expr(f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)")
+
+    def features(self, rows: DataFrame) -> Column:
+        """All features as one array of doubles."""
+        return F.concat(self.numbers(rows), self.indicators(rows).cast("array<double>"))
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """`rows` with each category replaced by its indicator columns.

@@ -86,7 +86,10 @@ def _binned(rows: DataFrame, bins: Mapping[str, int], by: Sequence[str]) -> Data
         .withColumn("scale", F.expr(f"array({', '.join(scales)})[index]"))
     )
     return _without_gaps(counts, [*by, "scale"], "bin", "count", "scale.bins").selectExpr(
-        "*", "scale.measure", "scale.low + bin * scale.span / scale.bins AS bin_start", "scale.span / scale.bins AS width"
+        "*",
+        "scale.measure",
+        "scale.low + bin * scale.span / scale.bins AS bin_start",
+        "scale.span / scale.bins AS width",
     )
 
 

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.columns import named, quoted, uniform
-from ratewright.session import shuffle_width
+from ratewright.session import for_sketching, shuffle_width
 from ratewright.sources.scratch import materialize, small_table
 
 # `monotonically_increasing_id` holds the partition number above its low 33 bits.
 _COUNTER_BITS = 33
 
+# The sketch that finds the edges of the slices grows with their number.
+MAX_SKETCHED_SLICES = 8192
+
 # One task makes at most this many copies of a row.
 COPIES_PER_TASK = 10_000
 
@@ -72,9 +75,9 @@ def running_counts(rows: DataFrame, value: str, counts: Mapping[str, Column], by
     smaller value, and `<name>_total` all in the group. Ties are added up before they are shuffled.
     """
     rows = rows.where(F.isnotnull(value))
-    width = shuffle_width(rows.sparkSession)
+    width = min(shuffle_width(rows.sparkSession), MAX_SKETCHED_SLICES)
     shares = number_array([index / width for index in range(width)], "DOUBLE")
-    cuts = rows.selectExpr(f"approx_percentile(double({value}), {shares}, {10 * width})").collect()[0][0]
+    cuts = for_sketching(rows).selectExpr(f"approx_percentile(double({value}), {shares}, {4 * width})").collect()[0][0]
     splits = sorted({-float("inf"), 0.0, *(cut + 0.0 for cut in cuts or ()), float("inf")})
     slicer = Bucketizer(splits=splits, inputCol="_value", outputCol="_slice")
     # Adding 0 turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.columns import named, quoted
 from ratewright.operators.ordering import number_array, with_row_number
+from ratewright.session import for_sketching
 from ratewright.sources.scratch import materialize, small_table
 
 # A sketch cuts its values into this many equal steps and is off by at most one of them.
@@ -75,13 +76,20 @@ def rank_at_least(rows: DataFrame, positions: Sequence[Position], tiebreak: str)
         elif cut["lower"] < cut["upper"]:
             conditions.append(value >= cut["upper"])
         else:
-            rank_in_tie = rank - rows.where(value < cut["upper"]).count()
-            tied = with_row_number(rows.where(value == cut["upper"]).select(tiebreak), [tiebreak], "_rank")
-            first_key = tied.where(F.col("_rank") == rank_in_tie).collect()[0][tiebreak]
+            first_key = _key_in_tie(rows, value, cut["upper"], tiebreak, rank)
             conditions.append((value > cut["upper"]) | ((value == cut["upper"]) & (F.col(tiebreak) >= first_key)))
     return conditions
 
 
+def _key_in_tie(rows: DataFrame, value: Column, tie: float, key: str, rank: int):
+    """The key of the row at `rank`, which is one of several whose value is `tie`."""
+    below, size = rows.agg(F.count_if(value < tie), F.count_if(value == tie)).collect()[0]
+    tied = rows.where(value == tie).select(key)
+    if size <= MAX_GATHERED:
+        return tied.orderBy(key).offset(rank - below).first()[key]
+    return with_row_number(tied, [key], "_rank").where(F.col("_rank") == rank - below).collect()[0][key]
+
+
 def box_statistics(rows: DataFrame, value: str, count_name: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the figures of a box plot: quartiles, whiskers within 1.5 box lengths, and outliers."""
     rows = rows.select(*by, named(value).cast("double").alias("_value")).dropna()
@@ -145,6 +153,7 @@ def _values_around(
     rows: DataFrame, positions: Mapping[str, Position], by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
     """Per position, a struct with the values at (`lower`) and after (`upper`) the whole part of its index."""
+    rows = for_sketching(rows)
     brackets = {name: _Bracket(f"_bracket_{at}", position) for at, (name, position) in enumerate(positions.items())}
     population = f"greatest(0, {', '.join(bracket.population for bracket in brackets.values())}) AS _population"
     sketches = [F.expr(f"{bracket.narrowed()} AS {bracket.name}") for bracket in brackets.values()]

@@ -47,7 +47,7 @@ def fraud_oversampling(
 def fraud_logistic_scores(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit and save the class-weighted logistic baseline, and score all labelled claims with it."""
     design = _design(spark, source_dir)
-    model = fraud.fit_logistic(fraud.as_examples(design.rows, design.layout), design.layout)
+    model = fraud.fit_logistic(design.rows, design.layout, "fraud_label")
     if model is not None:
         Outputs(spark, output_dir).write("fraud_baseline_model", model.to_table(spark))
     probability = F.lit(None).cast("double") if model is None else model.predict()
@@ -91,7 +91,7 @@ def fraud_model_run(
     logistic, forest = run_together(
         spark,
         {
-            "logistic": lambda: fraud.fit_logistic(balanced, design.layout),
+            "logistic": lambda: fraud.fit_logistic(balanced, design.layout, "label", "features"),
             "forest": lambda: TrainedForest.fit(balanced, training.balanced_size, design.layout.names, settings),
         },
     ).values()

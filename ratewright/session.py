@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -43,6 +43,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """A few partitions per core. One task merges the sketches of all, so their number must not grow with the data."""
+    return rows.coalesce(4 * task_slots(rows.sparkSession))
+
+
 def run_together(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent steps side by side, so that small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewright.errors import SettingsError
-from ratewright.session import task_slots
 from ratewright.sources import storage
 
 _choosing_folder = threading.Lock()
@@ -26,14 +25,15 @@ _own_folders: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
-                raise SettingsError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ratewright-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if folder:
+            return folder
+        if not context.master.startswith("local"):
+            raise SettingsError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ratewright-"))
         return context.getCheckpointDir()
 
 
@@ -63,22 +63,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Give every core a share of a stored table that has too few splits for the heavy work ahead."""
-    slots = task_slots(stored.sparkSession)
-    return stored if 2 * stored.rdd.getNumPartitions() > slots else stored.repartition(slots)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of an iteration; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few rows, such as labels or coefficients, whose size the optimizer knows."""
     if isinstance(schema, str):

@@ -55,9 +55,13 @@ class Table:
         """Append `rows`, or upsert them by key, at a cost that does not depend on the table's size."""
         stored = self._write(rows, CHANGES, version)
         if self.key and len(self._current_parts()) > MAX_CHANGE_SETS:
-            self.replace(self.read(), self.version())
+            self.compact()
         return stored
 
+    def compact(self) -> None:
+        """Rewrite the content as one full version, so that readers no longer open every addition."""
+        self.replace(self.read(), self.version())
+
     def read(self) -> DataFrame:
         """The current content. Key, format and schema are taken from the marker, so a reader needs only the path."""
         parts = self._current_parts()
@@ -70,9 +74,9 @@ class Table:
         return self._scan(parts[:1]).join(changes, key, "left_anti").select(changes.columns).union(changes)
 
     def changes_after(self, version: int) -> DataFrame | None:
-        """All rows added since `version`, for tables derived from this one; None if there are none."""
+        """All rows added since `version`, for derived tables; None if expiry or a rewrite has left a gap in them."""
         parts = [part for part in self._parts() if part.kind == CHANGES and part.version > version]
-        return self._scan(parts) if parts else None
+        return self._scan(parts) if parts and len(parts) == self.version() - version else None
 
     def superseded(self) -> list[str]:
         """The subfolders that the current content no longer needs, for a retention job to expire."""

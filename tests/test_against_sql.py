@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that statement, on ordinary, odd and empty sources."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -28,11 +29,20 @@ def jobs_with_sql():
                 yield pytest.param(job, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize("sources", ["small_book", "odd_book", "empty_book"])
+@pytest.fixture(scope="module", params=["small_book", "odd_book", "empty_book"])
+def runs(spark, request):
+    """The selected jobs, started side by side: on so few rows, one alone would leave most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        yield folder, {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in selected}
+
+
 @pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
-def test_job_matches_its_statement(spark, request, sources, job, statement):
-    folder = request.getfixturevalue(sources)
-    actual, expected = job(spark, folder).toArrow(), run_sql(folder, statement)
+def test_job_matches_its_statement(runs, job, statement):
+    folder, results = runs
+    actual, expected = results[job].result(), run_sql(folder, statement)
     if {"level", "position"} <= set(expected.column_names):
         # Levels with the same mean may stand in any order, so each position is checked by the mean that it holds.
         dimension, *_, mean, position = expected.column_names

@@ -164,7 +164,7 @@ def planted_counts(size: int = 4000) -> pd.DataFrame:
 
 
 def test_redundant_terms_have_no_effect_and_the_model_survives_saving(spark, monkeypatch):
-    monkeypatch.setattr(newton, "MAX_COLLECTED_SUMS", 2)
+    monkeypatch.setattr(newton, "MAX_COLLECTED_NUMBERS", 100)
     rows = spark.createDataFrame(planted_counts().assign(constant=0.1, twice=lambda rows: 2 * rows["x"] + 1))
     layout = FeatureLayout(("x", "constant", "twice"), {"kind": ("b", "never")})
     model = LinearModel.fit(rows, newton.POISSON, layout, "claims")

@@ -65,7 +65,8 @@ def test_the_forest_finds_the_feature_that_decides(spark, tmp_path):
 @pytest.mark.parametrize("tree_counts", [[7], [4, 3]])
 def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monkeypatch, tree_counts):
     monkeypatch.setattr(forest_training, "MIN_ROWS_PER_LEAF", 1)
-    rows = spark.range(600).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 5) AS c", "id / 600 AS draw")
+    rows = spark.range(600).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 5) AS c")
+    rows = rows.selectExpr("*", "id / 600 AS draw")
     rows = rows.selectExpr("*", "array(a, b, c) AS features", "int(a * b + c / 9 > sin(7 * id) / 2) AS label")
     trained = TrainedForest.fit(rows, 600, ["a", "b", "c"], ForestSettings(7, 8, max_shards=len(tree_counts)))
     vectors = rows.withColumn("features", array_to_vector("features"))
@@ -75,8 +76,8 @@ def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monk
     expected = np.average([frame(shard, "id") for shard in scores], axis=0, weights=tree_counts)
     np.testing.assert_allclose(frame(forest.score(rows, ["id"]), "id"), expected)
     assert frame(saved, "tree_id")["tree_id"].tolist() == list(range(7))
-    for size in (3, 600):
-        explained = shapley.explain(rows.where(f"id < {size}"), forest, "id").where("id = 2").first()
+    for few_or_many in (rows.where("id < 3"), rows.union(rows).coalesce(1)):
+        explained = shapley.explain(few_or_many, forest, "id").where("id = 2").first()
         values = dict(zip(forest.features, explained["values"], strict=True))
         exact = brute_force.shapley_values(saved.toArrow().to_pylist(), values)
         assert explained.contributions == pytest.approx(list(exact.values()), abs=1e-12)

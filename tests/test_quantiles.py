@@ -63,7 +63,9 @@ def test_many_groups_are_joined_instead_of_collected(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("keys", [[2**60 + key for key in range(30)], [f"K{key:02}" for key in range(30)]])
-def test_a_rank_cut_parts_ties_by_key(spark, keys):
+@pytest.mark.parametrize("small_tie", [10, 1000])
+def test_a_rank_cut_parts_ties_by_key(spark, monkeypatch, keys, small_tie):
+    monkeypatch.setattr(quantiles, "MAX_GATHERED", small_tie)
     values = [None, 1.0, 7.0] + [5.0] * 27
     rows = spark.createDataFrame(list(zip(keys, values, strict=True)), ["key", "x"])
     ranks = [0, 1, 2, 15, 28, 29]
