@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.insurance.masters import CLAIM_TOTALS, with_claim_totals
+from ratewright.insurance.masters import CLAIM_TOTALS, distinct_claims, with_claim_totals
 from ratewright.operators.joins import narrowed_to
 from ratewright.sources.outputs import Outputs
 
@@ -27,10 +27,11 @@ class ClaimStore:
         self.claims = outputs.table("current_claims", key="claim_id")
         self.totals = outputs.table("policy_totals", key="policy_id")
 
-    def load_if_empty(self, distinct_claims: DataFrame) -> None:
+    def load_if_empty(self, claims: DataFrame) -> None:
         """Fill a new store with the claims on file."""
         if not self.claims.exists():
-            self.claims.replace(distinct_claims.withColumns({name: F.expr(sql) for name, sql in HISTORY.items()}))
+            no_history = {name: F.expr(sql) for name, sql in HISTORY.items()}
+            self.claims.replace(distinct_claims(claims).withColumns(no_history))
 
     def current_claims(self) -> DataFrame:
         """Each claim with `changed_at` and whether it was 'kept', 'updated' or 'inserted' since the first load."""
@@ -43,10 +44,8 @@ class ClaimStore:
         absent = {name: F.lit(None).cast(stored.schema[name].dataType) for name in state if name not in updates.columns}
         newest = F.max_by(F.struct(*state), F.struct("changed_at", "update_id")).alias("state")
         latest = updates.withColumns(absent).groupBy("claim_id").agg(newest).select("claim_id", "state.*")
-        known = narrowed_to(stored, updates, "claim_id", updates.count()).selectExpr(
-            "claim_id", "struct(changed_at, update_id, action, policy_id) AS old"
-        )
-        newer = latest.join(known, "claim_id", "left").where(
+        known = stored.selectExpr("claim_id", "struct(changed_at, update_id, action, policy_id) AS old")
+        newer = latest.join(narrowed_to(known, updates, "claim_id"), "claim_id", "left").where(
             "old.changed_at IS NULL OR (changed_at, update_id) > (old.changed_at, old.update_id)"
         )
         history = {
@@ -63,9 +62,9 @@ class ClaimStore:
         changes = None if done is None else self.claims.changes_after(done)
         if changes is None:
             return self.totals.replace(_totals(policies, self.claims.read()), version)
-        touched = changes.selectExpr("explode(array(policy_id, previous_policy_id)) AS policy_id").distinct()
-        claims = narrowed_to(self.claims.read(), touched, "policy_id", 2 * changes.count())
-        self.totals.add(_totals(policies.join(touched, "policy_id", "left_semi"), claims), version)
+        touched = changes.selectExpr("explode(array(policy_id, previous_policy_id)) AS policy_id")
+        costs = narrowed_to(self.claims.read().select("policy_id", "claim_amount", "fraud_label"), touched, "policy_id")
+        self.totals.add(_totals(policies.join(touched.distinct(), "policy_id", "left_semi"), costs), version)
         return self.totals.read()
 
 

@@ -1,12 +1,14 @@
 """The policy master and the claim master, from which all studies and models start."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions import rules
 from ratewright.functions.aggregates import total
 from ratewright.functions.columns import or_zero, ratio
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import hot_keys, lookup
 from ratewright.operators.quantiles import describe
 
 CLAIM_TOTALS = {
@@ -17,6 +19,11 @@ CLAIM_TOTALS = {
 }
 
 
+def distinct_claims(claims: DataFrame) -> DataFrame:
+    """Each claim once; a claim that was loaded again is an identical row."""
+    return claims.dropDuplicates(["claim_id"])
+
+
 def with_claim_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Each policy with its claim totals, 0 without claims, and its `loss_ratio`.
 
@@ -29,10 +36,24 @@ def with_claim_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
     return joined.withColumn("loss_ratio", ratio("total_claim_amount_per_policy", "annual_premium"))
 
 
-def with_context(rows: DataFrame, customers: DataFrame | None = None, regions: DataFrame | None = None) -> DataFrame:
-    """Rows that name a customer, with that customer's columns and then with those of the customer's region."""
+def with_context(
+    rows: DataFrame,
+    policies: DataFrame,
+    customers: DataFrame | None,
+    regions: DataFrame | None,
+    blanket_policies: Collection = (),
+) -> DataFrame:
+    """Add to `rows`, which stem from `policies`, the columns of their customer and of that customer's region.
+
+    The hot customers are the fleet accounts, with their many policies, and whoever holds one of the
+    `blanket_policies`, with their many claims.
+    """
     if customers is not None:
-        rows = lookup(rows, customers, "customer_id")
+        hot = hot_keys(policies, customers, "customer_id")
+        if blanket_policies:
+            holders = policies.where(F.col("policy_id").isin(*blanket_policies)).select("customer_id").dropna()
+            hot += [holder.customer_id for holder in holders.distinct().collect()]
+        rows = lookup(rows, customers, "customer_id", hot=hot)
     return rows if regions is None else lookup(rows, regions, "region")
 
 
@@ -40,7 +61,7 @@ def build_policy_master(
     policies: DataFrame, claims: DataFrame, customers: DataFrame | None = None, regions: DataFrame | None = None
 ) -> DataFrame:
     """One row per policy with claim totals, loss ratio and exposure. A lookup that is left out costs no join."""
-    master = with_context(with_claim_totals(policies, claims), customers, regions)
+    master = with_context(with_claim_totals(policies, claims), policies, customers, regions)
     derived = [*CLAIM_TOTALS, "loss_ratio"]
     master = master.select(*[name for name in master.columns if name not in derived], *derived)
     if "policy_duration_months" not in master.columns:
@@ -49,10 +70,16 @@ def build_policy_master(
 
 
 def build_claim_master(
-    claims: DataFrame, policies: DataFrame, customers: DataFrame | None = None, regions: DataFrame | None = None
+    claims: DataFrame,
+    policies: DataFrame,
+    customers: DataFrame | None = None,
+    regions: DataFrame | None = None,
+    each_once: bool = False,
 ) -> DataFrame:
-    """One row per claims row with its policy, what else is given, a cost ratio and a late-report flag."""
-    master = with_context(lookup(claims, policies, "policy_id"), customers, regions)
+    """Each claims row, or `each_once`, with its policy, what else is given, a cost ratio and a late-report flag."""
+    blanket_policies = hot_keys(claims, policies, "policy_id")
+    rows = lookup(distinct_claims(claims) if each_once else claims, policies, "policy_id", hot=blanket_policies)
+    master = with_context(rows, policies, customers, regions, blanket_policies)
     return master.withColumns(
         {"claim_to_premium_ratio": ratio("claim_amount", "annual_premium"), "delay_flag": rules.late_report_flag()}
     )

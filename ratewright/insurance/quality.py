@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.aggregates import correlation
 from ratewright.functions.columns import or_zero
 from ratewright.insurance.masters import build_policy_master
-from ratewright.operators.joins import count_orphans, count_repeats, lookup, union_all
+from ratewright.operators.joins import count_orphans, count_repeats, matched, union_all
 from ratewright.operators.quantiles import describe
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def warn_of_violations(report: DataFrame) -> None:
 def check_plausibility(customers: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
     """One row of figures that an actuary knows by heart, so that a wrong delivery stands out."""
     amounts = describe(claims, "claim_amount", "amount_", also=[or_zero(F.avg("fraud_label")).alias("fraud_rate")])
-    of_claims = lookup(claims, policies, "policy_id", "inner").agg(correlation("vehicle_power", "claim_amount"))
+    of_claims = matched(claims, policies, "policy_id").agg(correlation("vehicle_power", "claim_amount"))
     of_policies = build_policy_master(policies, claims, customers).agg(
         F.struct(
             F.avg("total_claims_per_policy").alias("avg_claims_per_policy"),

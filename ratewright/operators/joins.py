@@ -1,42 +1,81 @@
 """Key lookups and the checks that keep them from dropping or multiplying rows."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.errors import IntegrityError
+from ratewright.session import shuffle_width
+from ratewright.sources.scratch import materialize
+
+# A key is hot if it has this share of the rows.
+HOT_SHARE = 0.02
+SAMPLED_SHARE = 0.01
+
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 16
 
 # A million keys make a hash table of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left") -> DataFrame:
+def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> list:
+    """The keys on which a lookup of `parents` would pile up `rows`; none if Spark broadcasts `parents` anyway.
+
+    They are found in a sample, since they only steer how the work is shared. There are at most 1 / HOT_SHARE.
+    """
+    if _fits_a_broadcast(parents):
+        return []
+    is_total = F.grouping(key).alias("is_total")
+    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("size"), is_total)
+    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + int(1 / HOT_SHARE))
+    return [group[key] for group in largest[1:] if group.size >= HOT_SHARE * largest[0].size]
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left", hot: Collection = ()) -> DataFrame:
     """Append the columns of the one parent that each row names; columns that `rows` has already win.
 
-    This stays a plain join of two inputs on purpose. Spark then broadcasts `parents` only if its
-    measured size allows, and otherwise splits the partitions of hot keys (adaptive skew join).
+    Rows with a `hot` key, which may be null, are salted by their first column, and their parents are
+    repeated for every salt. Lesser skew is left to Spark's adaptive skew join. There is no broadcast
+    hint, so Spark broadcasts `parents` only if their measured size allows.
     """
     own = rows.columns
     added = [name for name in parents.columns if name not in own]
-    return rows.join(parents.select(key, *added), key, how).select(*own, *added)
+    parents, keys = parents.select(key, *added), [key]
+    if hot:
+        salts, is_hot = _SALTS_PER_TASK * shuffle_width(rows.sparkSession), F.col(key).isin(*hot)
+        salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(own[0]), salts)).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        rows, parents, keys = rows.withColumn("_salt", salt), parents.withColumn("_salt", every_salt), [key, "_salt"]
+    return rows.join(parents, keys, how).select(*own, *added)
+
+
+def matched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Those of the stored `rows` that have a parent, with its columns."""
+    return lookup(rows, parents, key, "inner", hot_keys(rows, parents, key))
 
 
 def strict_lookup(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Like `lookup`, but stops if any row has no parent."""
+    """Like `matched`, but stops if any row has no parent."""
     require_parents(rows, parents, key)
-    return lookup(rows, parents, key, "inner")
+    return matched(rows, parents, key)
 
 
-def narrowed_to(large: DataFrame, batch: DataFrame, key: str, batch_size: int) -> DataFrame:
-    """Drop the rows of `large` that cannot match a small `batch`, before a join would shuffle them.
+def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keep only those rows of `large` that can match a small `batch`, so that a join need not shuffle it.
 
-    `batch_size` is an upper bound on the batch's rows. Beyond the broadcast limit, `large` comes back whole.
+    It comes back whole if it is small itself, or if the stored `batch` has too many keys to broadcast.
     """
-    if batch_size > MAX_BROADCAST_KEYS:
+    if _fits_a_broadcast(large) or batch.count() > MAX_BROADCAST_KEYS:
         return large
-    return large.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return materialize(large.join(F.broadcast(batch.select(key)), key, "left_semi"))
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

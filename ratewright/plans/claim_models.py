@@ -124,5 +124,5 @@ def read_frequency_design(sources: Sources) -> designs.Design:
 
 
 def read_severity_design(sources: Sources) -> designs.Design:
-    master = masters.build_claim_master(sources.distinct_claims, sources.policies, sources.customers)
+    master = masters.build_claim_master(sources.claims, sources.policies, sources.customers, each_once=True)
     return designs.severity_design(master)

@@ -168,7 +168,7 @@ def shapley_dependence(spark: SparkSession, source_dir: str, *, model_dir: str |
 
 
 def fraud_score_metrics(spark: SparkSession, source_dir: str, *, threshold: float = ALERT_PROBABILITY) -> DataFrame:
-    """Judge a scored book's fraud probabilities: confusion matrix, accuracy, precision, recall, F1 and exact AUC."""
+    """Measure a scored book's fraud probabilities: confusion matrix, accuracy, precision, recall, F1 and exact AUC."""
     book = Sources(spark, source_dir).scored_book()
     return classification_metrics(book, "fraud_label", "fraud_probability", threshold)
 
@@ -191,7 +191,7 @@ def read_forest(spark: SparkSession, folder: str) -> Forest:
 
 def _claims(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
-    return masters.build_claim_master(sources.distinct_claims, sources.policies, sources.customers)
+    return masters.build_claim_master(sources.claims, sources.policies, sources.customers, each_once=True)
 
 
 def _design(spark: SparkSession, source_dir: str) -> designs.Design:

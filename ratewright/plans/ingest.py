@@ -56,7 +56,7 @@ def policy_files_ingest(
 def claim_updates_upsert(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected claims into the stored claims, and return the latest state of each."""
     sources, store = Sources(spark, source_dir), ClaimStore(Outputs(spark, output_dir))
-    store.load_if_empty(sources.distinct_claims)
+    store.load_if_empty(sources.claims)
     store.merge(sources.read("claim_updates"))
     return store.current_claims()
 
@@ -64,7 +64,7 @@ def claim_updates_upsert(spark: SparkSession, source_dir: str, *, output_dir: st
 def policy_master_refresh(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the claim updates, and recompute the stored totals of the policies that claims came to or left."""
     sources, store = Sources(spark, source_dir), ClaimStore(Outputs(spark, output_dir))
-    store.load_if_empty(sources.distinct_claims)
+    store.load_if_empty(sources.claims)
     store.refresh_totals(sources.policies)
     store.merge(sources.read("claim_updates"))
     return store.refresh_totals(sources.policies)

@@ -9,7 +9,7 @@ from ratewright.insurance import modeling, pricing
 from ratewright.insurance.designs import CATEGORIES
 from ratewright.operators.cleaning import clean
 from ratewright.operators.encoding import FeatureLayout
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import matched
 from ratewright.operators.ordering import with_surrogate_key
 from ratewright.operators.sampling import SEED, TEST_SHARE, sample_rows, with_holdout
 from ratewright.sources import aliases
@@ -62,7 +62,7 @@ def broker_one_hot(spark: SparkSession, source_dir: str, *, output_dir: str | No
 def scoring_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lay out a broker's book in the features of the insurer's own, so that the same model can score it."""
     sources = Sources(spark, source_dir)
-    own_book = lookup(sources.policies, sources.customers, "customer_id", "inner")
+    own_book = matched(sources.policies, sources.customers, "customer_id")
     layout = FeatureLayout.fit(own_book, SCORING_NUMBERS, CATEGORIES)
     new_book = sources.read("broker_policies")
     return new_book.select("policy_number", layout.features(new_book).alias("features"))

@@ -9,7 +9,6 @@ from ratewright.functions import rules
 from ratewright.functions.columns import clip, ratio
 from ratewright.insurance import masters
 from ratewright.insurance.fraud import TARGET_FRAUD_RATE, calibrated_scores
-from ratewright.operators.joins import lookup
 from ratewright.operators.ordering import repeat_rows, with_number_in_group
 from ratewright.sources.readers import Sources
 
@@ -17,7 +16,7 @@ from ratewright.sources.readers import Sources
 def policy_tariff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate every policy by the rate card: its tariff premium and tariff claim frequency."""
     sources = Sources(spark, source_dir)
-    return masters.with_context(sources.policies, sources.customers, sources.regions).select(
+    return masters.with_context(sources.policies, sources.policies, sources.customers, sources.regions).select(
         "policy_id", rules.tariff_premium().alias("tariff_premium"), rules.tariff_frequency().alias("tariff_frequency")
     )
 
@@ -74,5 +73,5 @@ def policy_claim_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _claims_in_context(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
-    claims = lookup(sources.distinct_claims, sources.policies, "policy_id")
-    return masters.with_context(claims, sources.customers, sources.regions)
+    tables = sources.claims, sources.policies, sources.customers, sources.regions
+    return masters.build_claim_master(*tables, each_once=True)

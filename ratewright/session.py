@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -51,5 +52,9 @@ def for_sketching(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
     """Submit independent steps side by side, so that small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        # Each step gets its own copy of the caller's job group and context.
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
         return {name: future.result() for name, future in running.items()}

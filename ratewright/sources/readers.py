@@ -116,11 +116,6 @@ class Sources:
     def claims(self) -> DataFrame:
         return aliases.standardize(self.read("claims"), "policy_id")
 
-    @cached_property
-    def distinct_claims(self) -> DataFrame:
-        """Each claim once; a claim that was loaded again is an identical row."""
-        return self.claims.dropDuplicates(["claim_id"])
-
     @cached_property
     def regions(self) -> DataFrame:
         return self.read("external_risk_factors")

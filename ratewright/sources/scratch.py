@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from ratewright.sources import storage
 
 _choosing_folder = threading.Lock()
 
-# The randomly named folders that this process has made, oldest first.
-_own_folders: list[str] = []
+# The randomly named folders made inside the current `cleaned_up` block.
+_own_folders: ContextVar[list[str]] = ContextVar("own_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,19 +41,21 @@ def shared_folder(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     path = storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    _own_folders.append(path)
+    _own_folders.get([]).append(path)
     return path
 
 
 @contextmanager
 def cleaned_up(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the intermediate tables made meanwhile. Results must be saved or collected inside."""
-    made_before = len(_own_folders)
+    """On leaving, remove the intermediate tables that the block made. Save or collect its results inside it."""
+    made = []
+    outer = _own_folders.set(made)
     try:
         yield
     finally:
-        while len(_own_folders) > made_before:
-            storage.remove(spark, _own_folders.pop())
+        _own_folders.reset(outer)
+        for folder in made:
+            storage.remove(spark, folder)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

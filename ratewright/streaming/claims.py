@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.columns import ratio, ratio_or_zero, utc_date
 from ratewright.functions.rules import ALERT_PROBABILITY
 from ratewright.insurance import designs, masters, quality
-from ratewright.operators.joins import lookup, narrowed_to
+from ratewright.operators.joins import hot_keys, lookup, narrowed_to
 from ratewright.plans.fraud import read_forest
 from ratewright.sources import storage
 from ratewright.sources.outputs import Outputs
@@ -55,7 +55,7 @@ def stream_claim_enrichment(
 
     def process(arrivals: Arrivals) -> None:
         sources = Sources(spark, source_dir)
-        master = masters.with_context(_with_policy_and_customer(arrivals.new, sources), regions=sources.regions)
+        master = lookup(_with_policy_and_customer(arrivals.new, sources), sources.regions, "region")
         enriched.add(master.select(*ENRICHED_COLUMNS), arrivals.version)
 
     follow(read_feed(spark, source_dir, "claims"), "claim_id", CLAIM_FACTS, _progress(enriched), process, interval)
@@ -160,14 +160,13 @@ def _progress(table: Table) -> Outputs:
 
 def _with_policy_and_customer(claims: DataFrame, sources: Sources) -> DataFrame:
     """For a small batch, the large tables are only scanned for its keys instead of being shuffled."""
-    size = claims.count()
-    policies = narrowed_to(sources.policies, claims, "policy_id", size)
-    return masters.build_claim_master(claims, policies, narrowed_to(sources.customers, policies, "customer_id", size))
+    policies = narrowed_to(sources.policies, claims, "policy_id")
+    return masters.build_claim_master(claims, policies, narrowed_to(sources.customers, policies, "customer_id"))
 
 
 def _failing_updates(updates: DataFrame, sources: Sources) -> DataFrame:
-    policies = narrowed_to(sources.policies, updates, "policy_id", updates.count())
-    checked = lookup(updates, policies.selectExpr("policy_id", "true AS has_policy"), "policy_id")
+    policies = narrowed_to(sources.policies.selectExpr("policy_id", "true AS has_policy"), updates, "policy_id")
+    checked = lookup(updates, policies, "policy_id", hot=hot_keys(updates, policies, "policy_id"))
     reasons = ", ".join(f"IF({fault}, '{name}', NULL)" for name, fault in UPDATE_FAULTS.items())
     failing = checked.where(" OR ".join(UPDATE_FAULTS.values()))
     return failing.selectExpr(*updates.columns, f"array_compact(array({reasons})) AS reasons")

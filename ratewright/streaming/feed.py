@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewright.sources import schemas, storage
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import locate
-from ratewright.sources.scratch import small_table
+from ratewright.sources.scratch import cleaned_up, small_table
 from ratewright.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 1000
@@ -66,7 +66,8 @@ def follow(
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        process(Arrivals(received.add(_marked(batch, key, received), version), version))
+        with cleaned_up(spark):
+            process(Arrivals(received.add(_marked(batch, key, received), version), version))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = records.writeStream.foreachBatch(process_batch).trigger(**trigger)

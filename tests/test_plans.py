@@ -3,19 +3,33 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright.insurance import designs, masters
 from ratewright.operators import joins
-from ratewright.plans import dashboards, exploration, fraud, preparation, pricing, rating, warehouse
+from ratewright.plans import (
+    dashboards,
+    exploration,
+    fraud,
+    fraud_sql,
+    ingest,
+    ingest_sql,
+    preparation,
+    pricing,
+    rating,
+    warehouse,
+    warehouse_sql,
+)
 from ratewright.sources.readers import Sources
+from ratewright.streaming import claims as streams
+from ratewright.streaming import claims_sql
+from tests.compare import assert_same_rows, frame, run_sql
 
-# Makes Spark treat the tiny test tables as it would treat large ones.
+# Makes Spark treat the small test tables as it would treat large ones.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.shuffle.partitions": "16",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
 }
 
 
@@ -24,12 +38,40 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_the_joins_on_a_fleet_account_and_a_blanket_policy_are_split(spark, spark_settings, odd_book):
+def test_fleet_accounts_blanket_policies_and_null_keys_are_shared_between_tasks(spark, spark_settings):
     spark_settings(AS_IF_LARGE)
-    sources = Sources(spark, odd_book)
-    split_keys = r"Join\(skew=true\) \[([a-z_]+)#"
-    assert "customer_id" in re.findall(split_keys, final_plan(warehouse.full_policy_master(sources)))
-    assert {"policy_id", "customer_id"} <= set(re.findall(split_keys, final_plan(warehouse.full_claim_master(sources))))
+    lopsided = "CASE id % 4 WHEN 0 THEN 3 WHEN 1 THEN NULL ELSE id END"
+    customers = spark.range(40_000).selectExpr("id AS customer_id", "-id AS age")
+    policies = spark.range(40_000).selectExpr(
+        "id AS policy_id", f"1 + {lopsided} AS customer_id", "1 AS annual_premium"
+    )
+    claims = spark.range(1, 40_001).selectExpr(
+        "id AS claim_id", f"3 + {lopsided} AS policy_id", "1 AS claim_amount", "1 AS claim_report_delay_days"
+    )
+    for master in (
+        masters.build_policy_master(policies, claims, customers),
+        masters.build_claim_master(claims, policies, customers),
+    ):
+        rows = frame(master.withColumn("task", F.spark_partition_id()))
+        assert len(rows) == 40_000 and rows["age"].equals(-rows["customer_id"].where(rows["customer_id"] < 40_000))
+        assert rows["task"].value_counts().max() < 1.6 * 40_000 / 16
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (warehouse.policy_master, warehouse_sql.POLICY_MASTER),
+        (warehouse.claim_master, warehouse_sql.CLAIM_MASTER),
+        (fraud.fraud_design, fraud_sql.FRAUD_DESIGN),
+        (ingest.policy_master_refresh, ingest_sql.POLICY_MASTER_REFRESH),
+        (streams.stream_claim_enrichment, claims_sql.STREAM_CLAIM_ENRICHMENT),
+        (streams.stream_claim_checks, claims_sql.STREAM_CLAIM_CHECKS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_the_plans_for_large_tables_give_the_same_results(spark, spark_settings, odd_book, job, statement):
+    spark_settings(AS_IF_LARGE)
+    assert_same_rows(job(spark, odd_book), run_sql(odd_book, statement))
 
 
 @pytest.mark.parametrize(
@@ -59,15 +101,17 @@ def test_scans_read_only_the_columns_that_a_job_needs(spark, odd_book):
     ]
 
 
-def test_null_tests_reach_the_scans_below_the_joins(spark, odd_book):
+def test_null_tests_reach_the_scans_below_the_salted_joins(spark, spark_settings, odd_book):
+    spark_settings(AS_IF_LARGE)
     sources = Sources(spark, odd_book)
-    master = masters.build_claim_master(sources.distinct_claims, sources.policies, sources.customers)
+    master = masters.build_claim_master(sources.claims, sources.policies, sources.customers, each_once=True)
     plan = final_plan(designs.fraud_features(master, "claim_id"))
     assert "IsNotNull(bonus_malus)" in plan and "LeftOuter" not in plan
 
 
-def test_a_batch_is_broadcast_only_while_it_is_small(spark, spark_settings):
+def test_a_batch_is_broadcast_only_while_it_is_small(spark, spark_settings, monkeypatch):
     spark_settings(AS_IF_LARGE)
-    large, batch = spark.range(100), spark.range(3)
-    assert "BroadcastHashJoin" in final_plan(joins.narrowed_to(large, batch, "id", 3))
-    assert "Broadcast" not in final_plan(joins.narrowed_to(large, batch, "id", joins.MAX_BROADCAST_KEYS + 1))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    large = spark.range(100)
+    assert joins.narrowed_to(large, spark.range(3), "id").count() == 3
+    assert joins.narrowed_to(large, spark.range(4), "id") is large
