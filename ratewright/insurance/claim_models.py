@@ -1,6 +1,6 @@
 """The claim frequency and claim severity models, and how well predictions of either hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions import aggregates
@@ -33,8 +33,8 @@ def fit_severity(rows: DataFrame, layout: FeatureLayout) -> LinearModel:
 def with_expected_frequency(policy_master: DataFrame, model: LinearModel) -> DataFrame:
     """Add `expected_claim_frequency`, the number of claims to expect over the policy's exposure."""
     rows = designs.with_frequency_terms(policy_master)
-    expected = clip(model.predict(offset="log_exposure"), MIN_PREDICTION)
-    return rows.withColumn("expected_claim_frequency", expected).drop("log_exposure", *designs.INTERACTIONS)
+    scored = _with_prediction(rows, "expected_claim_frequency", model.predict(offset="log_exposure"))
+    return scored.drop("log_exposure", *designs.INTERACTIONS)
 
 
 def with_expected_severity(policy_master: DataFrame, model: LinearModel) -> DataFrame:
@@ -49,10 +49,15 @@ def with_expected_severity(policy_master: DataFrame, model: LinearModel) -> Data
     rows = aliases.standardize(rows, "annual_premium", *designs.SEVERITY_INPUTS, *designs.CATEGORIES)
     rows = designs.with_cost_signals(rows, "expected_claim_severity")
     rows = rows.withColumn("claim_to_premium_ratio", or_zero("claim_to_premium_ratio"))
-    scored = rows.withColumn("expected_claim_severity", clip(model.predict(), MIN_PREDICTION))
+    scored = _with_prediction(rows, "expected_claim_severity", model.predict())
     return scored.drop(*[name for name in ("claim_report_delay_days", *designs.COST_SIGNALS) if name not in own])
 
 
+def _with_prediction(rows: DataFrame, name: str, prediction: Column) -> DataFrame:
+    """In two steps, so that applying the floor does not evaluate the model twice."""
+    return rows.withColumn(name, prediction).withColumn(name, clip(name, MIN_PREDICTION))
+
+
 def with_residuals(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Add to rows of the severity design their `expected_amount` and what the `residual` cost was."""
     expected = rows.withColumn("expected_amount", model.predict())

@@ -36,7 +36,19 @@ def with_claim_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
     return joined.withColumn("loss_ratio", ratio("total_claim_amount_per_policy", "annual_premium"))
 
 
-def with_context(
+def with_exposure(policies: DataFrame) -> DataFrame:
+    """Add `exposure_years`. A feed without durations is expected to state its exposure itself."""
+    if "policy_duration_months" not in policies.columns:
+        return policies
+    return policies.withColumn("exposure_years", rules.exposure_years())
+
+
+def with_customers(policies: DataFrame, customers: DataFrame, regions: DataFrame | None = None) -> DataFrame:
+    """Each policy with the columns of its customer and, if given, of that customer's region."""
+    return _with_context(policies, policies, customers, regions)
+
+
+def _with_context(
     rows: DataFrame,
     policies: DataFrame,
     customers: DataFrame | None,
@@ -61,12 +73,9 @@ def build_policy_master(
     policies: DataFrame, claims: DataFrame, customers: DataFrame | None = None, regions: DataFrame | None = None
 ) -> DataFrame:
     """One row per policy with claim totals, loss ratio and exposure. A lookup that is left out costs no join."""
-    master = with_context(with_claim_totals(policies, claims), policies, customers, regions)
+    master = _with_context(with_claim_totals(policies, claims), policies, customers, regions)
     derived = [*CLAIM_TOTALS, "loss_ratio"]
-    master = master.select(*[name for name in master.columns if name not in derived], *derived)
-    if "policy_duration_months" not in master.columns:
-        return master
-    return master.withColumn("exposure_years", rules.exposure_years())
+    return with_exposure(master.select(*[name for name in master.columns if name not in derived], *derived))
 
 
 def build_claim_master(
@@ -79,7 +88,7 @@ def build_claim_master(
     """Each claims row, or `each_once`, with its policy, what else is given, a cost ratio and a late-report flag."""
     blanket_policies = hot_keys(claims, policies, "policy_id")
     rows = lookup(distinct_claims(claims) if each_once else claims, policies, "policy_id", hot=blanket_policies)
-    master = with_context(rows, policies, customers, regions, blanket_policies)
+    master = _with_context(rows, policies, customers, regions, blanket_policies)
     return master.withColumns(
         {"claim_to_premium_ratio": ratio("claim_amount", "annual_premium"), "delay_flag": rules.late_report_flag()}
     )

@@ -53,22 +53,22 @@ def with_profit(priced: DataFrame) -> DataFrame:
     return priced.withColumn("profit", F.expr("annual_premium - pure_premium"))
 
 
-def with_risk_segments(priced: DataFrame) -> DataFrame:
-    """Add `risk_segment` by the exact quartiles of pure premium; a value on an edge takes the lower segment."""
+def segment_edges(priced: DataFrame) -> Sequence[float | None]:
+    """The exact quartiles of pure premium."""
     edges = exact_quantiles(priced, quartiles("pure_premium")).collect()[0]
     if edges.median is not None and len(set(edges)) < len(edges):
         raise UnsuitableDataError(f"The quartile edges of pure premium coincide and give no four segments: {edges}.")
-    return _segmented(priced, edges)
+    return edges
 
 
-def with_approximate_risk_segments(priced: DataFrame) -> DataFrame:
-    """Like `with_risk_segments`, from a single scan. Edges that coincide leave a segment empty."""
-    edges = priced.approxQuantile("pure_premium", list(QUARTILES.values()), 1 / SKETCH_STEPS)
-    return _segmented(priced, edges or [None] * len(QUARTILES))
+def approximate_segment_edges(priced: DataFrame) -> Sequence[float | None]:
+    """Like `segment_edges`, from a single scan. Edges may coincide, which leaves a segment empty."""
+    return priced.approxQuantile("pure_premium", list(QUARTILES.values()), 1 / SKETCH_STEPS) or [None] * len(QUARTILES)
 
 
-def _segmented(priced: DataFrame, edges: Sequence[float | None]) -> DataFrame:
-    upper_edges = dict(zip(RISK_SEGMENTS, [*edges, float("inf")], strict=True))
+def with_risk_segments(priced: DataFrame, edges: Sequence[float | None] | None = None) -> DataFrame:
+    """Add `risk_segment` by `edges`, by default the book's own quartiles. A value on an edge takes the lower one."""
+    upper_edges = dict(zip(RISK_SEGMENTS, [*(edges or segment_edges(priced)), float("inf")], strict=True))
     return priced.withColumn("risk_segment", rules.band("pure_premium", upper_edges))
 
 

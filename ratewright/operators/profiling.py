@@ -15,8 +15,8 @@ _SKETCH_BITS = 15
 
 
 def preview(rows: DataFrame, size: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows by the table's first column."""
-    return rows.orderBy(named(rows.columns[0])).limit(size)
+    """A few rows as they come; choosing them by any order would cost a scan of the whole table."""
+    return rows.limit(size)
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

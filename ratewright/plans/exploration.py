@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.insurance import masters, studies
 from ratewright.operators import fit_checks
+from ratewright.operators.encoding import text_columns
 from ratewright.plans.warehouse import full_policy_master
 from ratewright.sources import aliases
 from ratewright.sources.outputs import Outputs
@@ -28,7 +29,7 @@ def exploratory_report(spark: SparkSession, source_dir: str, *, output_dir: str
         aliases.standardize(rows, *STUDY_COLUMNS[name])
     master = studies.with_policy_measures(full_policy_master(sources))
     aliases.standardize(master, "inflation", "region_risk_index")
-    policies, claims = materialize(master), sources.claims
+    policies, claims = materialize(master.drop(*text_columns(master, exclude=studies.BOX_FACTORS))), sources.claims
     gamma = fit_checks.fit_gamma(claims, "claim_amount")
     tables = outputs.write_all(
         {

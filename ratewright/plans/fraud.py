@@ -1,6 +1,5 @@
 """Training fraud models on balanced claims, and applying and explaining a saved forest."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +38,9 @@ def fraud_oversampling(
     """Make synthetic claims between neighbours until both fraud classes are equal, and write the balanced set."""
     design, outputs = _design(spark, source_dir), Outputs(spark, output_dir)
     result = oversample(fraud.as_examples(design.rows, design.layout), seed=seed)
-    result = replace(result, synthetic=materialize(result.synthetic))
-    outputs.write_all({"balanced_claims": result.balanced, "fraud_class_counts": result.class_counts})
-    return result.synthetic.toDF("base_claim_id", "neighbour_claim_id", "gap", "features", "fraud_label")
+    written = outputs.write_all({"balanced_claims": result.balanced, "fraud_class_counts": result.class_counts})
+    synthetic = written["balanced_claims"].where("is_synthetic").select(result.synthetic.columns)
+    return synthetic.toDF("base_claim_id", "neighbour_claim_id", "gap", "features", "fraud_label")
 
 
 def fraud_logistic_scores(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.insurance import claim_models, dashboard, designs, masters, pricing
+from ratewright.insurance import claim_models, dashboard, masters, pricing
 from ratewright.models.linear import LinearModel
-from ratewright.plans.claim_models import read_severity_design
+from ratewright.plans.claim_models import read_frequency_design, read_severity_design
 from ratewright.session import run_together
 from ratewright.sources import aliases, storage
 from ratewright.sources.outputs import Outputs
@@ -72,8 +72,9 @@ def policy_risk_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_risk_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort a very large book into four risk segments by approximate quartiles of pure premium."""
-    book = pricing.with_approximate_risk_segments(_priced_book(spark, source_dir))
-    return aliases.standardize(book, "book_policy_id").select("book_policy_id", "pure_premium", "risk_segment")
+    priced = aliases.standardize(_priced_book(spark, source_dir), "book_policy_id")
+    book = pricing.with_risk_segments(priced, pricing.approximate_segment_edges(priced))
+    return book.select("book_policy_id", "pure_premium", "risk_segment")
 
 
 def segment_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,10 +131,17 @@ def _price_reports(segmented: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def _priced_master(sources: Sources, model_dir: str | None) -> DataFrame:
-    master = materialize(masters.build_policy_master(sources.policies, sources.claims, sources.customers))
-    frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources, master)
-    scored = claim_models.with_expected_severity(claim_models.with_expected_frequency(master, frequency), severity)
-    return pricing.with_risk_segments(pricing.with_pure_premium(scored))
+    master = masters.build_policy_master(sources.policies, sources.claims, sources.customers)
+    frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources)
+
+    def priced(policies: DataFrame) -> DataFrame:
+        with_frequency = claim_models.with_expected_frequency(policies, frequency)
+        return pricing.with_pure_premium(claim_models.with_expected_severity(with_frequency, severity))
+
+    # The quartiles take two scans, so they get the prices alone, which need neither claims nor other columns.
+    rated = masters.with_exposure(masters.with_customers(sources.policies, sources.customers))
+    prices = materialize(priced(rated).select("pure_premium"))
+    return pricing.with_risk_segments(priced(master), pricing.segment_edges(prices))
 
 
 def _saved_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
@@ -141,9 +149,9 @@ def _saved_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
     return [LinearModel.from_table(table) for table in tables]
 
 
-def _fitted_models(sources: Sources, policy_master: DataFrame) -> list[LinearModel]:
+def _fitted_models(sources: Sources) -> list[LinearModel]:
     def frequency() -> LinearModel:
-        design = designs.frequency_design(policy_master)
+        design = read_frequency_design(sources)
         return claim_models.fit_frequency(design.rows, design.layout)
 
     def severity() -> LinearModel:
