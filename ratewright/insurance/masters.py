@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewright.functions import rules
 from ratewright.functions.aggregates import total
 from ratewright.functions.columns import or_zero, ratio
-from ratewright.operators.joins import hot_keys, lookup
+from ratewright.operators.joins import broadcast_if_small, hot_keys, lookup
 from ratewright.operators.quantiles import describe
 
 CLAIM_TOTALS = {
@@ -43,57 +43,52 @@ def with_exposure(policies: DataFrame) -> DataFrame:
     return policies.withColumn("exposure_years", rules.exposure_years())
 
 
-def with_customers(policies: DataFrame, customers: DataFrame, regions: DataFrame | None = None) -> DataFrame:
-    """Each policy with the columns of its customer and, if given, of that customer's region."""
-    return _with_context(policies, policies, customers, regions)
+def with_customers(policies: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup(policies, customers, "customer_id", hot=_hot_customers(policies, customers))
 
 
-def _with_context(
-    rows: DataFrame,
-    policies: DataFrame,
-    customers: DataFrame | None,
-    regions: DataFrame | None,
-    blanket_policies: Collection = (),
-) -> DataFrame:
-    """Add to `rows`, which stem from `policies`, the columns of their customer and of that customer's region.
-
-    The hot customers are the fleet accounts, with their many policies, and whoever holds one of the
-    `blanket_policies`, with their many claims.
-    """
-    if customers is not None:
-        hot = hot_keys(policies, customers, "customer_id")
-        if blanket_policies:
-            holders = policies.where(F.col("policy_id").isin(*blanket_policies)).select("customer_id").dropna()
-            hot += [holder.customer_id for holder in holders.distinct().collect()]
-        rows = lookup(rows, customers, "customer_id", hot=hot)
-    return rows if regions is None else lookup(rows, regions, "region")
+def with_regions(rows: DataFrame, regions: DataFrame | None) -> DataFrame:
+    return rows if regions is None else lookup(rows, broadcast_if_small(regions), "region")
 
 
 def build_policy_master(
     policies: DataFrame, claims: DataFrame, customers: DataFrame | None = None, regions: DataFrame | None = None
 ) -> DataFrame:
     """One row per policy with claim totals, loss ratio and exposure. A lookup that is left out costs no join."""
-    master = _with_context(with_claim_totals(policies, claims), policies, customers, regions)
-    derived = [*CLAIM_TOTALS, "loss_ratio"]
+    master = with_claim_totals(policies, claims)
+    if customers is not None:
+        master = lookup(master, customers, "customer_id", hot=_hot_customers(policies, customers))
+    master, derived = with_regions(master, regions), [*CLAIM_TOTALS, "loss_ratio"]
     return with_exposure(master.select(*[name for name in master.columns if name not in derived], *derived))
 
 
 def build_claim_master(
     claims: DataFrame,
     policies: DataFrame,
-    customers: DataFrame | None = None,
+    customers: DataFrame,
     regions: DataFrame | None = None,
     each_once: bool = False,
 ) -> DataFrame:
-    """Each claims row, or `each_once`, with its policy, what else is given, a cost ratio and a late-report flag."""
+    """Each claims row, or `each_once`, with its policy, customer and region, a cost ratio and a late-report flag."""
     blanket_policies = hot_keys(claims, policies, "policy_id")
-    rows = lookup(distinct_claims(claims) if each_once else claims, policies, "policy_id", hot=blanket_policies)
-    master = _with_context(rows, policies, customers, regions, blanket_policies)
-    return master.withColumns(
+    hot_customers = _hot_customers(policies, customers, blanket_policies)
+    master = distinct_claims(claims) if each_once else claims
+    master = lookup(master, policies, "policy_id", hot=blanket_policies, has_copies=not each_once)
+    master = lookup(master, customers, "customer_id", hot=hot_customers, has_copies=not each_once)
+    return with_regions(master, regions).withColumns(
         {"claim_to_premium_ratio": ratio("claim_amount", "annual_premium"), "delay_flag": rules.late_report_flag()}
     )
 
 
+def _hot_customers(policies: DataFrame, customers: DataFrame, blanket_policies: Collection = ()) -> list:
+    """The fleet accounts, with their many policies, and whoever holds a policy with many claims: maybe nobody."""
+    fleets = hot_keys(policies, customers, "customer_id")
+    if not blanket_policies:
+        return fleets
+    holders = policies.where(F.col("policy_id").isin(*blanket_policies)).select("customer_id")
+    return [*fleets, *(holder.customer_id for holder in holders.collect()), None]
+
+
 def summarize(policy_master: DataFrame, claim_master: DataFrame) -> DataFrame:
     """One row: the size of both masters, claims per policy, the fraud rate and the spread of loss ratios."""
     of_policies = [

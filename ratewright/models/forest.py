@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +35,23 @@ class Tree:
     fraud_share: np.ndarray
 
     def predict(self, values: np.ndarray) -> np.ndarray:
-        """The fraud share of the leaf that each row of `values` reaches."""
-        is_leaf = self.left < 0
-        stay = np.arange(len(is_leaf))
-        onward = np.column_stack([np.where(is_leaf, stay, self.left), np.where(is_leaf, stay, self.right)]).ravel()
+        """The fraud share of the leaf that each row of `values` reaches; all rows descend one level at a time."""
+        feature, threshold, onward, depth = self._steps
         row_starts = np.arange(len(values)) * values.shape[1]
-        node = np.zeros(len(values), np.intp)
-        while not is_leaf.take(node).all():
-            goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node = onward.take(2 * node + goes_right)
-        return self.fraud_share.take(node)
+        at = np.zeros(len(values), np.intp)
+        for _ in range(depth):
+            at = onward[at + (values.ravel()[row_starts + feature[at]] > threshold[at])]
+        return self.fraud_share[at // 2]
+
+    @cached_property
+    def _steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """Node n sits at 2n, its left child's place at `onward[2n]` and the right one's behind it. Leaves stay put."""
+        is_leaf = self.left < 0
+        children = np.where(is_leaf, np.arange(len(is_leaf)), [self.left, self.right]).T
+        depth, level = 0, np.array([0])
+        while not is_leaf[level].all():
+            depth, level = depth + 1, np.unique(children[level])
+        return self.feature.astype(np.intp).repeat(2), self.threshold.repeat(2), 2 * children.ravel(), depth
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ _SALTS_PER_TASK = 16
 
 # A million keys make a hash table of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> list:
@@ -34,24 +35,36 @@ def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> list:
     return [group[key] for group in largest[1:] if group.size >= HOT_SHARE * largest[0].size]
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a stored table is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _fits_a_broadcast(rows: DataFrame) -> bool:
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For a table with so few keys that every one of them would be hot in a shuffle."""
+    return F.broadcast(table) if _size_in_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
-def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left", hot: Collection = ()) -> DataFrame:
+def lookup(
+    rows: DataFrame, parents: DataFrame, key: str, how: str = "left", hot: Collection = (), has_copies: bool = False
+) -> DataFrame:
     """Append the columns of the one parent that each row names; columns that `rows` has already win.
 
     Rows with a `hot` key, which may be null, are salted by their first column, and their parents are
-    repeated for every salt. Lesser skew is left to Spark's adaptive skew join. There is no broadcast
-    hint, so Spark broadcasts `parents` only if their measured size allows.
+    repeated for every salt. Lesser skew is left to Spark's adaptive skew join. Copies of one row differ
+    only in where they are stored, so with `has_copies` that salts them too, at the price of filter pushdown.
     """
     own = rows.columns
     added = [name for name in parents.columns if name not in own]
     parents, keys = parents.select(key, *added), [key]
     if hot:
         salts, is_hot = _SALTS_PER_TASK * shuffle_width(rows.sparkSession), F.col(key).isin(*hot)
-        salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(own[0]), salts)).otherwise(0)
+        identity = F.hash(own[0], F.spark_partition_id()) if has_copies else F.hash(own[0])
+        salt = F.when(is_hot | F.isnull(key), F.pmod(identity, salts)).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
         rows, parents, keys = rows.withColumn("_salt", salt), parents.withColumn("_salt", every_salt), [key, "_salt"]
     return rows.join(parents, keys, how).select(*own, *added)
@@ -59,7 +72,7 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "left", hot
 
 def matched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Those of the stored `rows` that have a parent, with its columns."""
-    return lookup(rows, parents, key, "inner", hot_keys(rows, parents, key))
+    return lookup(rows, parents, key, "inner", hot_keys(rows, parents, key), has_copies=True)
 
 
 def strict_lookup(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:

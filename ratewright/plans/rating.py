@@ -16,7 +16,7 @@ from ratewright.sources.readers import Sources
 def policy_tariff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate every policy by the rate card: its tariff premium and tariff claim frequency."""
     sources = Sources(spark, source_dir)
-    return masters.with_customers(sources.policies, sources.customers, sources.regions).select(
+    return masters.with_regions(masters.with_customers(sources.policies, sources.customers), sources.regions).select(
         "policy_id", rules.tariff_premium().alias("tariff_premium"), rules.tariff_frequency().alias("tariff_frequency")
     )
 

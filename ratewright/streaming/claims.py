@@ -55,7 +55,7 @@ def stream_claim_enrichment(
 
     def process(arrivals: Arrivals) -> None:
         sources = Sources(spark, source_dir)
-        master = lookup(_with_policy_and_customer(arrivals.new, sources), sources.regions, "region")
+        master = masters.with_regions(_with_policy_and_customer(arrivals.new, sources), sources.regions)
         enriched.add(master.select(*ENRICHED_COLUMNS), arrivals.version)
 
     follow(read_feed(spark, source_dir, "claims"), "claim_id", CLAIM_FACTS, _progress(enriched), process, interval)

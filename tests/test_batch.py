@@ -103,6 +103,13 @@ def test_the_batch_takes_a_feed_with_repeated_text_keys(spark, small_book, tmp_p
     assert brute_force.auc(scored["fraud_label"], scored["fraud_probability"]) > 0.9
 
 
+def test_the_batch_fits_a_book_in_which_one_policy_has_a_third_of_the_claims(spark, odd_book):
+    scored = frame(batch.risk_models_batch(spark, odd_book, tree_count=10))
+    training = scored[~scored["frequency_test"]]
+    assert training["expected_claim_frequency"].sum() == pytest.approx(training["number_of_claims"].sum())
+    assert np.isfinite(scored["pure_premium"]).all() and scored["fraud_probability"].between(0, 1).all()
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(MissingSourceError, match="claims.parquet"):
         batch.risk_models_batch(spark, books.write(tmp_path, policies=[]))

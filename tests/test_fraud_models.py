@@ -52,6 +52,23 @@ def test_both_fraud_models_rank_held_out_claims_and_are_saved(spark, medium_book
     np.testing.assert_allclose(again["fraud_probability"][scored["claim_id"]], scored["forest_probability"])
 
 
+def test_both_fraud_models_learn_a_rule_from_odd_claims_and_repeat(spark, tmp_path):
+    tables = books.odd_tables()
+    claims = [row | {"fraud_label": int((row["claim_amount"] or 0) > 5000)} for row in tables["claims"]]
+    folder = books.write(tmp_path, **tables | {"claims": claims})
+    scored = fraud.fraud_model_run(spark, folder, tree_count=10).toArrow()
+    test = frame(scored).query("is_test")
+    for model in ("logistic", "forest"):
+        assert brute_force.auc(test["fraud_label"], test[f"{model}_probability"]) > 0.97
+    reordered = books.write(tmp_path / "reordered", **tables | {"claims": claims[::-1]})
+    assert_same_rows(fraud.fraud_model_run(spark, reordered, tree_count=10), scored)
+
+
+def test_too_few_frauds_stop_the_training(spark, empty_book):
+    with pytest.raises(UnsuitableDataError, match="at least 6 rows"):
+        fraud.fraud_model_run(spark, empty_book)
+
+
 def test_the_forest_finds_the_feature_that_decides(spark, tmp_path):
     tables = books.odd_tables()
     claims = [row | {"fraud_label": int(row["claim_report_delay_days"] == 7)} for row in tables["claims"]]

@@ -57,6 +57,13 @@ def test_fleet_accounts_blanket_policies_and_null_keys_are_shared_between_tasks(
         assert rows["task"].value_counts().max() < 1.6 * 40_000 / 16
 
 
+def test_copies_of_one_row_are_shared_between_tasks(spark, spark_settings):
+    spark_settings(AS_IF_LARGE)
+    copies = spark.range(20_000, numPartitions=40).selectExpr("7L AS id")
+    tasks = frame(joins.matched(copies, spark.range(10), "id").select(F.spark_partition_id().alias("task")))
+    assert len(tasks) == 20_000 and tasks["task"].value_counts().max() <= 4000
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -109,6 +116,13 @@ def test_null_tests_reach_the_scans_below_the_salted_joins(spark, spark_settings
     assert "IsNotNull(bonus_malus)" in plan and "LeftOuter" not in plan
 
 
+def test_the_regions_are_broadcast_only_while_they_are_small(spark, spark_settings, odd_book, monkeypatch):
+    spark_settings(AS_IF_LARGE)
+    assert final_plan(rating.policy_tariff(spark, odd_book)).count("BroadcastHashJoin") == 1
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    assert "Broadcast" not in final_plan(rating.policy_tariff(spark, odd_book))
+
+
 def test_a_batch_is_broadcast_only_while_it_is_small(spark, spark_settings, monkeypatch):
     spark_settings(AS_IF_LARGE)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
