@@ -16,7 +16,7 @@ from ratewright.functions.columns import clip, flag, named, or_zero, ratio_or_ze
 from ratewright.functions.parsing import strict_value
 from ratewright.operators.cleaning import fill_missing
 from ratewright.operators.encoding import FeatureLayout, text_columns
-from ratewright.operators.joins import lookup
+from ratewright.operators.joins import frequent_keys, lookup
 from ratewright.operators.ordering import with_surrogate_key
 from ratewright.operators.quantiles import exact_quantiles, quantile
 from ratewright.operators.sampling import SEED, with_random_parent
@@ -130,13 +130,10 @@ def _with_claim_summary(policies: DataFrame, claims: DataFrame, key: str) -> Dat
     latest = ["fraud_label", "claim_date", "incident_date", "claim_report_date"]
     aggregates = totals | {name: f"max({name})" for name in latest if name in claims.columns}
     summary = claims.groupBy(key).agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-    if key == "policy_id":
-        # This key is next to unique, so one shuffle by it serves both to drop copies and to join.
-        policies = policies.repartition(key)
-    else:
-        # Many rows may share a policy number, and Spark splits a hot key only in a join of plain inputs.
-        summary = materialize(summary)
-    return lookup(policies.distinct(), summary, key).fillna(0, list(totals))
+    # Unless a key is hot, one shuffle by it serves both to drop copies and to join.
+    hot = frequent_keys(policies, key)
+    distinct = (policies if hot else policies.repartition(key)).distinct()
+    return lookup(distinct, summary, key, hot=hot, has_copies=True).fillna(0, list(totals))
 
 
 def _model_year(rows: DataFrame) -> Column:

@@ -20,6 +20,9 @@ from ratewright.operators.encoding import text_columns
 # A forest is sent to every executor; this many nodes take about 200 MB.
 MAX_NODES = 4_000_000
 
+# Beyond these decimals lies only the noise of adding up the trees, which must not decide an alert at exactly 0.5.
+SCORE_DECIMALS = 13
+
 _NODE_NUMBERS = ("threshold", "left_child", "right_child", "cover", "fraud_share")
 
 
@@ -109,4 +112,4 @@ def _score(forest: Broadcast, name: str, batches: Iterator[pa.RecordBatch]) -> I
     for batch in batches:
         values = to_matrix(batch["_values"])
         mean = sum(tree.predict(values) for tree in trees) / len(trees)
-        yield batch.drop_columns("_values").append_column(name, pa.array(mean))
+        yield batch.drop_columns("_values").append_column(name, pa.array(mean.round(SCORE_DECIMALS)))

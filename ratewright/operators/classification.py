@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.operators.joins import broadcast_if_small
 from ratewright.operators.ordering import running_counts
 from ratewright.sources.scratch import materialize
 
@@ -73,7 +74,8 @@ def approximate_auc_by_group(
     close_enough, redo = estimates.where("NOT crowded").drop("crowded"), estimates.where("crowded")
     if redo.isEmpty():
         return close_enough
-    return close_enough.unionByName(auc_by_group(rows.join(redo, by, "left_semi"), label, score, by))
+    crowded_rows = rows.join(broadcast_if_small(redo), by, "left_semi")
+    return close_enough.unionByName(auc_by_group(crowded_rows, label, score, by))
 
 
 def _classes(label: str) -> dict[str, Column]:

@@ -1,8 +1,9 @@
 """Dropping repeated rows and filling missing values."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -42,7 +43,12 @@ def fill_missing(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     fills = {name: UNKNOWN_TEXT for name, kind in rows.dtypes if kind == "string" and name in gappy}
     fills |= found["commonest"] | found["medians"]
     as_doubles = rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in numbers})
-    return as_doubles.withColumns({name: F.coalesce(named(name), F.lit(fill)) for name, fill in fills.items()})
+    return as_doubles.withColumns({name: F.coalesce(named(name), _literal(fill)) for name, fill in fills.items()})
+
+
+def _literal(value) -> Column:
+    """`lit` cannot pass a date before the year 1000, such as the placeholder 0001-01-01."""
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
 
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

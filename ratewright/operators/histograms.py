@@ -1,4 +1,4 @@
-"""Histograms and density curves: one scan for the range, one for the counts."""
+"""Histograms and density curves of finite values: one scan for the range, one for the counts."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.columns import finite
+
 CURVE_POINTS = 200
 
 # Values within 1/128 of a bandwidth are merged at their mean, and a kernel ends after ten
@@ -36,6 +38,7 @@ def density_curves(rows: DataFrame, measures: Sequence[str], points: int = CURVE
 
     A measure with fewer than two distinct values has no curve.
     """
+    rows = rows.select(*[finite(name).alias(name) for name in measures])
     summaries = rows.selectExpr(
         *[f"struct(count({name}), double(min({name})), double(max({name})), stddev_samp({name}))" for name in measures]
     ).collect()[0]
@@ -70,6 +73,7 @@ def density_curves(rows: DataFrame, measures: Sequence[str], points: int = CURVE
 
 
 def _binned(rows: DataFrame, bins: Mapping[str, int], by: Sequence[str]) -> DataFrame:
+    rows = rows.select(*by, *[finite(name).alias(name) for name in bins])
     ranges = rows.selectExpr(*[f"struct(double(min({name})), double(max({name})))" for name in bins]).collect()[0]
     places, scales = [], []
     for (name, count), (low, high) in zip(bins.items(), ranges, strict=True):

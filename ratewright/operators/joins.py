@@ -23,16 +23,16 @@ MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> list:
-    """The keys on which a lookup of `parents` would pile up `rows`; none if Spark broadcasts `parents` anyway.
+    """The keys on which a lookup of `parents` would pile up `rows`; none if Spark broadcasts `parents` anyway."""
+    return [] if _fits_a_broadcast(parents) else frequent_keys(rows, key)
 
-    They are found in a sample, since they only steer how the work is shared. There are at most 1 / HOT_SHARE.
-    """
-    if _fits_a_broadcast(parents):
-        return []
+
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """The at most 1 / HOT_SHARE keys that have this share of a sample. They only ever steer how work is shared."""
     is_total = F.grouping(key).alias("is_total")
     counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("size"), is_total)
     largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + int(1 / HOT_SHARE))
-    return [group[key] for group in largest[1:] if group.size >= HOT_SHARE * largest[0].size]
+    return [group[key] for group in largest[1:] if group.size >= max(2, HOT_SHARE * largest[0].size)]
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -55,8 +55,8 @@ def lookup(
     """Append the columns of the one parent that each row names; columns that `rows` has already win.
 
     Rows with a `hot` key, which may be null, are salted by their first column, and their parents are
-    repeated for every salt. Lesser skew is left to Spark's adaptive skew join. Copies of one row differ
-    only in where they are stored, so with `has_copies` that salts them too, at the price of filter pushdown.
+    repeated for every salt. Lesser skew is left to Spark's adaptive skew join. Where that column
+    `has_copies`, the partition that a row comes from salts it too, at the price of filter pushdown.
     """
     own = rows.columns
     added = [name for name in parents.columns if name not in own]

@@ -23,6 +23,7 @@ from ratewright.sources.scratch import materialize
 
 POINTS_PER_CELL = 100_000
 MIN_POINTS_PER_CELL = 500
+CELLS_PER_TASK = 4
 
 # The cuts come from a sample of this many points per cell, which bounds what is collected and broadcast.
 SAMPLE_PER_CELL = 32
@@ -105,7 +106,8 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
 def _search(points: DataFrame, size: int, count: int) -> DataFrame:
     spark = points.sparkSession
     width = shuffle_width(spark)
-    cell_count = min(MAX_CELLS, max(1, math.ceil(size / POINTS_PER_CELL), min(width, size // MIN_POINTS_PER_CELL)))
+    for_even_load = min(CELLS_PER_TASK * width, size // MIN_POINTS_PER_CELL)
+    cell_count = min(MAX_CELLS, max(1, math.ceil(size / POINTS_PER_CELL), for_even_load))
     sample = points.where(uniform(0, "id") * size < cell_count * SAMPLE_PER_CELL).select("features").toArrow()
     cuts = spark.sparkContext.broadcast(Cells.around(to_matrix(sample["features"]), SAMPLE_PER_CELL * 3 // 2).cuts)
     tasks = min(width, 2 * cell_count)

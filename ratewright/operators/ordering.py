@@ -18,7 +18,8 @@ from ratewright.sources.scratch import materialize, small_table
 # `monotonically_increasing_id` holds the partition number above its low 33 bits.
 _COUNTER_BITS = 33
 
-# The sketch that finds the edges of the slices grows with their number.
+# Slices are hashed to tasks, so it takes several per task to load them evenly. Their sketch grows with their number.
+SLICES_PER_TASK = 8
 MAX_SKETCHED_SLICES = 8192
 
 # One task makes at most this many copies of a row.
@@ -75,7 +76,7 @@ def running_counts(rows: DataFrame, value: str, counts: Mapping[str, Column], by
     smaller value, and `<name>_total` all in the group. Ties are added up before they are shuffled.
     """
     rows = rows.where(F.isnotnull(value))
-    width = min(shuffle_width(rows.sparkSession), MAX_SKETCHED_SLICES)
+    width = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SKETCHED_SLICES)
     shares = number_array([index / width for index in range(width)], "DOUBLE")
     cuts = for_sketching(rows).selectExpr(f"approx_percentile(double({value}), {shares}, {4 * width})").collect()[0][0]
     splits = sorted({-float("inf"), 0.0, *(cut + 0.0 for cut in cuts or ()), float("inf")})
@@ -88,7 +89,7 @@ def running_counts(rows: DataFrame, value: str, counts: Mapping[str, Column], by
 def with_surrogate_key(rows: DataFrame, name: str) -> DataFrame:
     """Give the n rows the numbers 0 to n - 1. The result depends on the rows alone, not on their layout."""
     columns = rows.columns
-    width = shuffle_width(rows.sparkSession)
+    width = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
     sliced = rows.withColumn("_draw", uniform(0, *columns)).withColumn("_slice", F.expr(f"int(_draw * {width})"))
     groups = _accumulate(sliced, width, ["_draw", *columns], {"_copies": F.lit(True)})
     copies = repeat_rows(groups, "_copies", "_copy")

@@ -6,7 +6,7 @@ FREQUENCY_DESIGN = f"""
 WITH {sql.POLICY_MASTER},
 usable AS (
     SELECT * FROM policy_master
-    WHERE policy_duration_months > 0 AND age + vehicle_age + vehicle_power + bonus_malus + economic_index IS NOT NULL
+    WHERE policy_duration_months > 0 AND vehicle_power + age + vehicle_age + bonus_malus + economic_index IS NOT NULL
 )
 SELECT policy_id, total_claims_per_policy AS claim_count, ln(exposure_years) AS log_exposure,
        age, vehicle_age, vehicle_power, bonus_malus, economic_index,
@@ -21,7 +21,7 @@ WITH {sql.claim_master(sql.DISTINCT_CLAIMS)},
 usable AS (
     SELECT * FROM claim_master
     WHERE claim_amount > 0 AND annual_premium != 0 AND region IS NOT NULL AND vehicle_type IS NOT NULL
-      AND age + vehicle_age + vehicle_power + bonus_malus + claim_report_delay_days + inflation_index
+      AND vehicle_power + age + vehicle_age + bonus_malus + claim_report_delay_days + inflation_index
           + reported_claim_amount IS NOT NULL
 )
 SELECT claim_id, claim_amount, age, vehicle_age, vehicle_power, bonus_malus, claim_report_delay_days, inflation_index,

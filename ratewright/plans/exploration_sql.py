@@ -67,7 +67,12 @@ SELECT count(claim_amount) AS claim_count, avg(claim_amount) AS mean, median(cla
        avg(deviation ^ 3) / nullif(avg(deviation ^ 2), 0) ^ 1.5 AS skewness,
        avg(deviation ^ 4) / nullif(avg(deviation ^ 2), 0) ^ 2 AS kurtosis,
        coalesce(skewness > 1 OR kurtosis > 5, false) AS heavy_tailed
-FROM (SELECT claim_amount, claim_amount - avg(claim_amount) OVER () AS deviation FROM claims)"""
+FROM (
+    SELECT claim_amount,
+           IF(min(claim_amount) OVER () < max(claim_amount) OVER (), claim_amount - avg(claim_amount) OVER (), 0)
+               AS deviation
+    FROM claims
+)"""
 
 SEVERITY_HISTOGRAMS = f"""
 WITH scales AS (SELECT claim_amount AS raw, ln(IF(claim_amount > -1, 1 + claim_amount, NULL)) AS log FROM claims)

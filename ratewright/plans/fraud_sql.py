@@ -16,7 +16,7 @@ features AS (
            (claim_amount > 4000 AND claim_report_delay_days <= 3)::INT AS large_and_fast_flag
     FROM claim_master
     WHERE claim_amount > -1 AND claim_date IS NOT NULL AND region IS NOT NULL AND vehicle_type IS NOT NULL
-      AND claim_report_delay_days + vehicle_age + vehicle_power + bonus_malus + inflation_index
+      AND vehicle_power + claim_report_delay_days + vehicle_age + bonus_malus + inflation_index
           + claim_to_premium_ratio IS NOT NULL
 )"""
 
@@ -40,7 +40,7 @@ walk(id, tree_id, node) AS (
               <= threshold, below, above)
     FROM walk JOIN nodes USING (tree_id, node) JOIN features ON {key} = id WHERE below >= 0
 )
-SELECT id, claim_id, avg(share) AS fraud_probability
+SELECT id, claim_id, round(avg(share), 13) AS fraud_probability
 FROM walk JOIN nodes USING (tree_id, node) JOIN features ON {key} = id WHERE below < 0 GROUP BY id, claim_id"""
 
 

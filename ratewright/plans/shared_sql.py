@@ -74,7 +74,7 @@ def indicators(levels_from: str, *categories: str) -> str:
     """One list of the 0/1 indicators of all but the first level that each category has in `levels_from`."""
     return " || ".join(
         f"""list_transform(
-            (SELECT list_sort(list_distinct(list(known.{name})))[2:] FROM {levels_from} known),
+            (SELECT list_sort(list_distinct(coalesce(list(known.{name}), [])))[2:] FROM {levels_from} known),
             lambda level: ({name} IS NOT DISTINCT FROM level)::INT)"""
         for name in categories
     )

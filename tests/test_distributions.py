@@ -52,8 +52,8 @@ def test_without_two_distinct_values_there_is_no_curve_and_no_fit(spark, values)
     assert gamma_qq(rows, "x").isEmpty()
 
 
-def test_a_constant_falls_in_the_middle_bin(spark):
-    bins = frame(histograms(column(spark, [7.0, 7.0, None]), {"x": 4}, "size"), "bin")
+def test_a_constant_falls_in_the_middle_bin_and_only_finite_values_count(spark):
+    bins = frame(histograms(column(spark, [7.0, 7.0, None, math.inf, math.nan]), {"x": 4}, "size"), "bin")
     assert bins[["bin_start", "size"]].values.tolist() == [[6.5, 0], [6.75, 0], [7.0, 2], [7.25, 0]]
 
 

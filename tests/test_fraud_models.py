@@ -124,6 +124,14 @@ def test_a_forest_of_single_leaves_gives_everyone_the_same_score(spark, tmp_path
     assert fraud.fraud_explanation_run(spark, folder).isEmpty()
 
 
+def test_a_mean_of_exactly_one_half_is_flagged(spark, tmp_path):
+    shares = [0.6, 0.7, 0.2]
+    assert (shares[0] + shares[1] + shares[2]) / 3 < 0.5
+    trees = [books.TREES[2] | {"tree_id": key, "fraud_share": [share]} for key, share in enumerate(shares)]
+    folder = books.write(tmp_path, **books.odd_tables() | {"fraud_trees": trees})
+    assert {row[1:] for row in fraud.saved_forest_scores(spark, folder).collect()} == {(0.5, True)}
+
+
 def test_contributions_are_shapley_values_and_all_views_of_them_agree(spark, book, tmp_path):
     contributions = fraud.fraud_explanation_run(spark, book, output_dir=tmp_path)
     found, trees = frame(contributions, "claim_id"), books.read(book, "fraud_trees").to_pylist()

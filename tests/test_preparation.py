@@ -23,6 +23,11 @@ def test_gaps_take_the_median_the_smallest_commonest_value_or_unknown(spark):
     ]
 
 
+def test_a_placeholder_date_can_be_the_commonest(spark):
+    rows = spark.range(3).selectExpr("id", "IF(id = 0, NULL, DATE '0001-01-01') AS day")
+    assert clean(rows).where("day = DATE '0001-01-01'").count() == 3
+
+
 def test_levels_that_differ_only_in_case_get_their_own_columns(spark):
     rows = spark.createDataFrame([(1, "Audi"), (2, "SUV"), (3, "suv"), (4, None), (5, "v.a`n")], "id int, type string")
     encoded = one_hot(rows)
