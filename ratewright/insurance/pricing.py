@@ -12,7 +12,7 @@ from ratewright.functions.aggregates import correlation, prediction_errors, tota
 from ratewright.functions.columns import ratio, ratio_if_positive, ratio_or_zero
 from ratewright.operators.histograms import histograms, split_histogram
 from ratewright.operators.levels import by_level, with_position
-from ratewright.operators.quantiles import QUARTILES, SKETCH_STEPS, exact_quantiles, quartiles
+from ratewright.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles, quartiles
 from ratewright.sources import aliases
 from ratewright.sources.scratch import small_table
 
@@ -62,8 +62,9 @@ def segment_edges(priced: DataFrame) -> Sequence[float | None]:
 
 
 def approximate_segment_edges(priced: DataFrame) -> Sequence[float | None]:
-    """Like `segment_edges`, from a single scan. Edges may coincide, which leaves a segment empty."""
-    return priced.approxQuantile("pure_premium", list(QUARTILES.values()), 1 / SKETCH_STEPS) or [None] * len(QUARTILES)
+    """Like `segment_edges`, from a sketch. Edges may coincide, which leaves a segment empty."""
+    estimate = approximate_quantiles(priced, "pure_premium", list(QUARTILES.values())).collect()[0]
+    return estimate.quantiles or [None] * len(QUARTILES)
 
 
 def with_risk_segments(priced: DataFrame, edges: Sequence[float | None] | None = None) -> DataFrame:

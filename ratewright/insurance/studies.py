@@ -15,7 +15,7 @@ from ratewright.operators.correlation import correlation_matrix
 from ratewright.operators.histograms import density_curves, histograms, split_histogram
 from ratewright.operators.joins import union_all
 from ratewright.operators.levels import by_level, with_position
-from ratewright.operators.quantiles import SKETCH_STEPS, box_statistics, exact_quantiles, quantile
+from ratewright.operators.quantiles import approximate_quantiles, box_statistics, exact_quantiles, quantile
 from ratewright.sources import aliases
 from ratewright.sources.scratch import materialize, small_table
 
@@ -144,13 +144,13 @@ def severity_histograms(claims: DataFrame) -> DataFrame:
 
 
 def approximate_amount_quantiles(claim_master: DataFrame) -> DataFrame:
-    """Percentiles of the claim amounts, overall and per region, from one scan; a rank is off by 0.05% at most."""
-    claims = aliases.standardize(claim_master, "claim_amount", "region").where("claim_amount IS NOT NULL")
+    """Percentiles of the claim amounts, overall and per region, each within 0.1% of its rank."""
+    claims = aliases.standardize(claim_master, "claim_amount", "region")
     levels = by_level(claims.withColumn("all", F.lit("all")), ["all", "region"], "claim_amount")
-    amounts = F.approx_percentile("claim_amount", [percent / 100 for percent in AMOUNT_PERCENTILES], SKETCH_STEPS)
-    sketches = levels.groupBy("dimension", "level").agg(F.count("*").alias("claim_count"), amounts.alias("amounts"))
+    shares = [percent / 100 for percent in AMOUNT_PERCENTILES]
+    sketches = approximate_quantiles(levels, "claim_amount", shares, ["dimension", "level"])
     listed = sketches.select("*", F.posexplode(F.lit(list(AMOUNT_PERCENTILES))).alias("index", "percent"))
-    return listed.selectExpr("dimension", "level", "percent", "claim_count", "amounts[index] AS amount")
+    return listed.selectExpr("dimension", "level", "percent", "size AS claim_count", "quantiles[index] AS amount")
 
 
 def fraud_rate_by_group(claim_master: DataFrame) -> DataFrame:

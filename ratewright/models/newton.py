@@ -1,8 +1,8 @@
 """Maximum likelihood for generalised linear models, by Newton steps that each scan the table once.
 
 Tasks sum the gradient and curvature of their rows, and only those sums are collected. MLlib's
-regression is not used because it takes full steps, which overflow on a policy with thousands of
-claims, gives no standard errors once a term is redundant, and cannot penalise the intercept.
+regression is not used because it never shortens a step that overshoots, gives no standard errors
+once a term is redundant, and cannot penalise the intercept.
 """
 
 import logging

@@ -1,7 +1,7 @@
 """Key lookups and the checks that keep them from dropping or multiplying rows."""
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +22,18 @@ MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 
-def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> tuple:
     """The keys on which a lookup of `parents` would pile up `rows`; none if Spark broadcasts `parents` anyway."""
-    return [] if _fits_a_broadcast(parents) else frequent_keys(rows, key)
+    return () if _fits_a_broadcast(parents) else frequent_keys(rows, key)
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
+@lru_cache(maxsize=4)
+def frequent_keys(rows: DataFrame, key: str) -> tuple:
     """The at most 1 / HOT_SHARE keys that have this share of a sample. They only ever steer how work is shared."""
     is_total = F.grouping(key).alias("is_total")
     counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("size"), is_total)
     largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + int(1 / HOT_SHARE))
-    return [group[key] for group in largest[1:] if group.size >= max(2, HOT_SHARE * largest[0].size)]
+    return tuple(group[key] for group in largest[1:] if group.size >= max(2, HOT_SHARE * largest[0].size))
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -7,20 +7,22 @@ are ranked side by side, and each slice adds the number of rows in the slices be
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions.columns import named, quoted, uniform
-from ratewright.session import for_sketching, shuffle_width
+from ratewright.session import shuffle_width
 from ratewright.sources.scratch import materialize, small_table
 
 # `monotonically_increasing_id` holds the partition number above its low 33 bits.
 _COUNTER_BITS = 33
 
-# Slices are hashed to tasks, so it takes several per task to load them evenly. Their sketch grows with their number.
+# Slices are hashed to tasks, so it takes several per task to load them evenly. Their edges come from a sample.
 SLICES_PER_TASK = 8
-MAX_SKETCHED_SLICES = 8192
+SAMPLE_PER_SLICE = 16
+MAX_SLICES = 65_536
 
 # One task makes at most this many copies of a row.
 COPIES_PER_TASK = 10_000
@@ -76,10 +78,11 @@ def running_counts(rows: DataFrame, value: str, counts: Mapping[str, Column], by
     smaller value, and `<name>_total` all in the group. Ties are added up before they are shuffled.
     """
     rows = rows.where(F.isnotnull(value))
-    width = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SKETCHED_SLICES)
-    shares = number_array([index / width for index in range(width)], "DOUBLE")
-    cuts = for_sketching(rows).selectExpr(f"approx_percentile(double({value}), {shares}, {4 * width})").collect()[0][0]
-    splits = sorted({-float("inf"), 0.0, *(cut + 0.0 for cut in cuts or ()), float("inf")})
+    width = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
+    share = min(1.0, SAMPLE_PER_SLICE * width / max(rows.count(), 1))
+    sample = rows.selectExpr(f"double({value}) + 0").sample(share, seed=0).toArrow()[0]
+    cuts = np.sort(sample.to_numpy())[::SAMPLE_PER_SLICE].tolist()
+    splits = sorted({-float("inf"), 0.0, *cuts, float("inf")})
     slicer = Bucketizer(splits=splits, inputCol="_value", outputCol="_slice")
     # Adding 0 turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     sliced = slicer.transform(rows.withColumn("_value", F.expr(f"double({value}) + 0")))

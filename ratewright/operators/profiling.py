@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.columns import named, quoted
 from ratewright.operators.levels import by_level
-from ratewright.session import for_sketching
+from ratewright.session import task_slots
 from ratewright.sources.scratch import small_table
 
 PREVIEW_ROWS = 5
@@ -40,7 +40,9 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
         f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS}))"
         for name in map(quoted, rows.columns)
     ]
-    estimates = dict(zip(rows.columns, for_sketching(rows).selectExpr(*sketches).collect()[0], strict=True))
+    # One task merges the sketches of all partitions, so their number must not grow with the data.
+    few_partitions = rows.coalesce(4 * task_slots(rows.sparkSession))
+    estimates = dict(zip(rows.columns, few_partitions.selectExpr(*sketches).collect()[0], strict=True))
     doubtful = [name for name, estimate in estimates.items() if 0 < estimate < 3]
     settled = [(name, estimate) for name, estimate in estimates.items() if name not in doubtful]
     profile = small_table(rows.sparkSession, settled, "column_name string, distinct_estimate bigint")

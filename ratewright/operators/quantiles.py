@@ -1,28 +1,37 @@
-"""Exact quantiles and rank cuts without sorting or shuffling the table.
+"""Quantiles and rank cuts without sorting or shuffling the table.
 
-Spark's exact `percentile` holds every distinct value in one task. Here a fixed-size sketch first
-finds two values that are sure to enclose the wanted rank. One more scan counts the rows below that
-bracket and gathers only those strictly inside it. While a bracket could still hold more than
-`MAX_GATHERED` values, it is sketched again. Ties on its ends are only counted, so they cost nothing.
+Spark's exact `percentile` holds every distinct value in one task. Here a bounded sample first finds
+two values that enclose the wanted rank. One more scan counts the rows below that bracket, gathers
+only those strictly inside it, and so arrives at the exact value. A bracket that holds too many is
+sampled again first. Ties on its ends are only counted, so a hot value costs nothing.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.columns import named, quoted
 from ratewright.operators.ordering import number_array, with_row_number
-from ratewright.session import for_sketching
+from ratewright.session import task_slots
 from ratewright.sources.scratch import materialize, small_table
 
-# A sketch cuts its values into this many equal steps and is off by at most one of them.
-SKETCH_STEPS = 2000
-_MARGIN_STEPS = 3
-_BRACKET_STEPS = 2 * (_MARGIN_STEPS + 2)
+# A task gathers about this many values per position at most, and a whole column only if it is far shorter still.
+MAX_GATHERED = 1_000_000
+MAX_UNSAMPLED = 10_000
+
+# A bracket reaches this many standard deviations beyond its rank in the sample. Fewer than one
+# in ten billion then misses, which the last scan would notice and report.
+MARGIN_DEVIATIONS = 7
+
+# Merging `approx_percentile` sketches takes time quadratic in their number, so a cluster with more cores
+# than this sketches a sample. Sketch and sample each move a rank by at most one part in SKETCH_ACCURACY.
+MAX_SKETCHES = 64
+SKETCH_ACCURACY = 2000
+SKETCHED_ROWS = (MARGIN_DEVIATIONS * SKETCH_ACCURACY // 2) ** 2
 
-MAX_GATHERED = 250_000
 MAX_BROADCAST_GROUPS = 10_000
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -52,7 +61,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per non-null group of `by`, with the linearly interpolated value at each named position.
 
-    The aggregates in `also` are computed in the same scan. `rows` is read at least twice.
+    The aggregates in `also` are computed in the same scan. `rows` is read three times, or more if huge.
     """
     found = _values_around(rows, positions, by, also)
     return found.withColumns(
@@ -60,6 +69,17 @@ def exact_quantiles(
     )
 
 
+def approximate_quantiles(rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact `size` and the `quantiles` of the non-null values, within 0.1% of their rank."""
+    rows, size = rows.select(*by, value).dropna(), "count(*)"
+    if task_slots(rows.sparkSession) > MAX_SKETCHES:
+        rows, size = materialize(rows), "bigint(coalesce(first(count), 0))"
+        counted = _GroupConstants(rows.groupBy(*by).count(), by).added_to(rows)
+        rows = counted.where(F.rand(0) * F.col("count") < SKETCHED_ROWS).repartition(MAX_SKETCHES)
+    sketch = f"approx_percentile({value}, {number_array(shares, 'DOUBLE')}, {SKETCH_ACCURACY})"
+    return rows.coalesce(MAX_SKETCHES).groupBy(*by).agg(F.expr(f"{size} AS size"), F.expr(f"{sketch} AS quantiles"))
+
+
 def rank_at_least(rows: DataFrame, positions: Sequence[Position], tiebreak: str) -> list[Column]:
     """For each position, the condition that a row ranks there or later, with ties ordered by `tiebreak`.
 
@@ -114,57 +134,69 @@ def describe(rows: DataFrame, value: str, prefix: str, also: Sequence[Column] =
 
 
 class _Bracket:
-    """The SQL that narrows in on one position. Its column `name` holds struct(low, high)."""
+    """The aggregates that close in on one position.
 
-    OPEN = "named_struct('low', double('-inf'), 'high', double('inf'))"
+    The column `name` holds struct(low, high, size), where size is about the number of values in between.
+    """
 
     def __init__(self, name: str, position: Position):
         self.name = name
-        value = f"double({quoted(position.column)})"
-        self._size = f"count({value})"
-        self._index = f"({position.index.format(n=self._size)})"
-        self._inside = f"IF({value} > {name}.low AND {value} < {name}.high, {value}, NULL)"
+        self._value = value = f"double({quoted(position.column)})"
+        self._count = f"count({value})"
+        self._index = f"({position.index.format(n=self._count)})"
+        self._is_inside = f"{value} > {name}.low AND {value} < {name}.high"
         self._rank_inside = f"(floor({self._index}) - count_if({value} <= {name}.low))"
         self._low, self._high = f"first({name}.low)", f"first({name}.high)"
-        self.population = f"count({self._inside})"
-
-    def narrowed(self) -> str:
-        steps = number_array([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)], "DOUBLE")
-        sketch = f"approx_percentile({self._inside}, {steps}, {SKETCH_STEPS})"
-        per_value = f"{SKETCH_STEPS}D / greatest({self.population}, 1)"
-        low = f"least(floor({self._rank_inside} * {per_value}) - {_MARGIN_STEPS}, {SKETCH_STEPS})"
-        high = f"greatest(ceil(({self._rank_inside} + 2) * {per_value}) + {_MARGIN_STEPS}, 0)"
-        return f"""named_struct(
-            'low', coalesce(get({sketch}, try_cast({low} AS INT)), {self._low}),
-            'high', coalesce(get({sketch}, try_cast({high} AS INT)), {self._high}))"""
-
-    def resolved(self) -> str:
+
+    def opened(self) -> Column:
+        return F.expr(f"named_struct('low', double('-inf'), 'high', double('inf'), 'size', double({self._count}))")
+
+    def narrowed(self) -> Column:
+        """A sample of about size^(2/3) values leaves about as many in the new bracket."""
+        wanted = f"least({MAX_GATHERED}, 4 * pow({self.name}.size, 2 / 3))"
+        is_drawn = f"_draw * {self.name}.size < {wanted} AND {self._is_inside}"
+        collected = f"collect_list(IF({is_drawn}, {self._value}, NULL))"
+        sample, drawn, inside = f"sort_array({collected})", f"size({collected})", f"count_if({self._is_inside})"
+        place = f"{self._rank_inside} / greatest({inside}, 1) * {drawn}"
+        margin = f"({MARGIN_DEVIATIONS} * sqrt({drawn}) / 2 + 2)"
+        low, high = f"least({place} - {margin}, {drawn} - 1)", f"greatest({place} + {margin}, 0)"
+        return F.expr(f"""named_struct(
+            'low', coalesce(get({sample}, try_cast(floor({low}) AS INT)), {self._low}),
+            'high', coalesce(get({sample}, try_cast(ceil({high}) AS INT)), {self._high}),
+            'size', {inside} * least(1D, 2 * {margin} / greatest({drawn}, 1)))""")
+
+    def resolved(self) -> Column:
         def value_at(rank: str) -> str:
-            gathered = f"get(sort_array(collect_list({self._inside})), try_cast({rank} AS INT))"
-            return f"IF({self._size} = 0, NULL, IF({rank} < 0, {self._low}, coalesce({gathered}, {self._high})))"
+            gathered = f"sort_array(collect_list(IF({self._is_inside}, {self._value}, NULL)))"
+            inside_or_high = f"coalesce(get({gathered}, try_cast({rank} AS INT)), {self._high})"
+            return f"IF({self._count} = 0, NULL, IF({rank} < 0, {self._low}, {inside_or_high}))"
 
-        next_rank = f"{self._rank_inside} + int(floor({self._index}) + 1 < {self._size})"
-        return f"""named_struct(
-            'size', {self._size}, 'rank', floor({self._index}), 'fraction', {self._index} - floor({self._index}),
-            'lower', {value_at(self._rank_inside)}, 'upper', {value_at(next_rank)})"""
+        rank = f"floor({self._index})"
+        encloses = f"""count_if({self._value} < {self.name}.low) <= greatest({rank}, 0)
+            AND count_if({self._value} <= {self.name}.high) >= least({rank} + 2, {self._count})"""
+        found = f"""named_struct(
+            'size', {self._count}, 'rank', {rank}, 'fraction', {self._index} - {rank},
+            'lower', {value_at(self._rank_inside)},
+            'upper', {value_at(f"{self._rank_inside} + int({rank} + 1 < {self._count})")})"""
+        return F.expr(f"IF({encloses}, {found}, raise_error('A quantile left its bracket; did the table change?'))")
 
 
 def _values_around(
     rows: DataFrame, positions: Mapping[str, Position], by: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
     """Per position, a struct with the values at (`lower`) and after (`upper`) the whole part of its index."""
-    rows = for_sketching(rows)
     brackets = {name: _Bracket(f"_bracket_{at}", position) for at, (name, position) in enumerate(positions.items())}
-    population = f"greatest(0, {', '.join(bracket.population for bracket in brackets.values())}) AS _population"
-    sketches = [F.expr(f"{bracket.narrowed()} AS {bracket.name}") for bracket in brackets.values()]
-    bracketed = rows.withColumns({bracket.name: F.expr(_Bracket.OPEN) for bracket in brackets.values()})
-    while True:
-        narrowed = _GroupConstants(bracketed.groupBy(*by).agg(F.expr(population), *sketches), by)
-        bracketed = narrowed.added_to(rows)
-        if narrowed.largest("_population") * _BRACKET_STEPS <= MAX_GATHERED * SKETCH_STEPS:
+    bracketed, next_step, limit = rows, _Bracket.opened, min(MAX_UNSAMPLED, MAX_GATHERED)
+    for seed in count():
+        aggregates = [next_step(bracket).alias(bracket.name) for bracket in brackets.values()]
+        largest = F.expr(f"greatest(0D, {', '.join(f'{bracket.name}.size' for bracket in brackets.values())})")
+        found = _GroupConstants(bracketed.groupBy(*by).agg(*aggregates).withColumn("_size", largest), by)
+        if found.largest("_size") <= limit:
             break
-    resolved = [F.expr(bracket.resolved()).alias(name) for name, bracket in brackets.items()]
-    return bracketed.groupBy(*by).agg(*also, *resolved)
+        bracketed = found.added_to(rows.withColumn("_draw", F.rand(seed << 32)))
+        next_step, limit = _Bracket.narrowed, MAX_GATHERED
+    resolved = [bracket.resolved().alias(name) for name, bracket in brackets.items()]
+    return found.added_to(rows).groupBy(*by).agg(*also, *resolved)
 
 
 class _GroupConstants:
@@ -176,7 +208,7 @@ class _GroupConstants:
         self._is_small = len(self._rows) <= MAX_BROADCAST_GROUPS
         self._table = table if self._is_small else materialize(table)
 
-    def largest(self, column: str) -> int:
+    def largest(self, column: str) -> float:
         if self._is_small:
             return max((row[column] for row in self._rows), default=0)
         return self._table.agg(F.max(column)).collect()[0][0]

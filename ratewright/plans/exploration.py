@@ -128,7 +128,7 @@ def severity_gamma_qq(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the quartiles and the large-claim threshold of claim amounts in one scan, overall and per region."""
+    """Estimate the quartiles and the large-claim threshold of claim amounts cheaply, overall and per region."""
     return studies.approximate_amount_quantiles(_claims_with_customers(Sources(spark, source_dir)))
 
 

@@ -19,6 +19,8 @@ from ratewright.sources.tables import Table
 from ratewright.streaming.feed import Arrivals, follow, read_feed
 
 CLAIM_FACTS = ("policy_id", "claim_date", "claim_amount", "claim_report_delay_days")
+POLICY_FACTS = ("customer_id", "vehicle_type", "annual_premium")
+CUSTOMER_FACTS = ("region", "bonus_malus")
 
 ENRICHED_COLUMNS = (
     "claim_id",
@@ -145,7 +147,8 @@ def stream_fraud_alerts(
     ids = ["update_id", "claim_id"]
 
     def process(arrivals: Arrivals) -> None:
-        updates = designs.fraud_features(_with_policy_and_customer(arrivals.new, Sources(spark, source_dir)), *ids)
+        master = _with_policy_and_customer(arrivals.new, Sources(spark, source_dir), *designs.FRAUD_POLICY_INPUTS)
+        updates = designs.fraud_features(master, *ids)
         alerts.add(forest.score(updates, ids).where(F.col("fraud_probability") >= threshold), arrivals.version)
 
     columns = ["claim_id", *CLAIM_FACTS]
@@ -158,10 +161,15 @@ def _progress(table: Table) -> Outputs:
     return Outputs(table.spark, storage.join(table.path, "progress"))
 
 
-def _with_policy_and_customer(claims: DataFrame, sources: Sources) -> DataFrame:
-    """For a small batch, the large tables are only scanned for its keys instead of being shuffled."""
-    policies = narrowed_to(sources.policies, claims, "policy_id")
-    return masters.build_claim_master(claims, policies, narrowed_to(sources.customers, policies, "customer_id"))
+def _with_policy_and_customer(claims: DataFrame, sources: Sources, *further_facts: str) -> DataFrame:
+    """For a small batch, the large tables are only scanned for its keys and facts instead of being shuffled."""
+    wanted = {*POLICY_FACTS, *CUSTOMER_FACTS, *further_facts}
+
+    def facts(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+        return narrowed_to(table.select(*[name for name in table.columns if name == key or name in wanted]), batch, key)
+
+    policies = facts(sources.policies, claims, "policy_id")
+    return masters.build_claim_master(claims, policies, facts(sources.customers, policies, "customer_id"))
 
 
 def _failing_updates(updates: DataFrame, sources: Sources) -> DataFrame:

@@ -44,35 +44,50 @@ def test_quantiles_of_a_few_values_match_numpy(spark, values):
     assert list(found) == (pytest.approx(np.quantile(known, SHARES), abs=1e-9) if known else [None] * len(SHARES))
 
 
-def test_quantiles_are_exact_where_the_sketch_is_not(spark):
+def test_quantiles_are_exact_although_a_sample_brackets_them(spark):
     groups = samples(60_000)
     assert_exact(stacked(spark, groups), groups)
 
 
 def test_brackets_are_narrowed_again_until_they_are_small(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "SKETCH_STEPS", 50)
-    monkeypatch.setattr(quantiles, "MAX_GATHERED", 40)
+    monkeypatch.setattr(quantiles, "MAX_GATHERED", 500)
     groups = samples(20_000)
     assert_exact(stacked(spark, groups), groups)
 
 
+def test_a_bracket_that_misses_is_an_error_and_never_a_wrong_value(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MARGIN_DEVIATIONS", 0)
+    with pytest.raises(Exception, match="left its bracket"):
+        exact_quantiles(stacked(spark, samples(60_000)), POSITIONS, ["name"]).collect()
+
+
+def test_a_large_cluster_sketches_a_sample_of_each_large_group(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "task_slots", lambda spark: 4000)
+    monkeypatch.setattr(quantiles, "SKETCHED_ROWS", 20_000)
+    rows = spark.range(100_003).selectExpr("id < 3 AS is_small", "double(id) AS x")
+    large, small = sorted(quantiles.approximate_quantiles(rows, "x", [0.5], ["is_small"]).collect())
+    assert small == (True, 3, [1.0])
+    assert (large.size, *large.quantiles) == (100_000, pytest.approx(50_000, rel=0.03))
+    assert quantiles.approximate_quantiles(rows, "x", [0.5]).first().size == 100_003
+
+
 def test_many_groups_are_joined_instead_of_collected(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_BROADCAST_GROUPS", 3)
     groups = samples(101)
     assert_exact(stacked(spark, groups), groups)
 
 
-@pytest.mark.parametrize("keys", [[2**60 + key for key in range(30)], [f"K{key:02}" for key in range(30)]])
-@pytest.mark.parametrize("small_tie", [10, 1000])
+@pytest.mark.parametrize("keys", [[2**60 + key for key in range(300)], [f"K{key:03}" for key in range(300)]])
+@pytest.mark.parametrize("small_tie", [100, 1000])
 def test_a_rank_cut_parts_ties_by_key(spark, monkeypatch, keys, small_tie):
     monkeypatch.setattr(quantiles, "MAX_GATHERED", small_tie)
-    values = [None, 1.0, 7.0] + [5.0] * 27
+    values = [None, 1.0, 7.0] + [5.0] * 297
     rows = spark.createDataFrame(list(zip(keys, values, strict=True)), ["key", "x"])
-    ranks = [0, 1, 2, 15, 28, 29]
+    ranks = [0, 1, 2, 150, 298, 299]
     cuts = rank_at_least(rows, [Position("x", str(rank)) for rank in ranks], "key")
     unranked, *ranked = rows.select("x", "key", *cuts).orderBy("x", "key").collect()
     assert set(unranked[2:]) == {None}
-    assert [list(row[2:]) for row in ranked] == [[place >= rank for rank in ranks] for place in range(29)]
+    assert [list(row[2:]) for row in ranked] == [[place >= rank for rank in ranks] for place in range(299)]
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
