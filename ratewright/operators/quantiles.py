@@ -151,10 +151,13 @@ class _Bracket:
     def opened(self) -> Column:
         return F.expr(f"named_struct('low', double('-inf'), 'high', double('inf'), 'size', double({self._count}))")
 
+    def sampled_share(self) -> Column:
+        """A sample of about size^(2/3) values leaves about as many in the next bracket."""
+        size = f"greatest({self.name}.size, 1)"
+        return F.expr(f"least({MAX_GATHERED}, 4 * pow({size}, 2 / 3)) / {size} AS {self.name}_share")
+
     def narrowed(self) -> Column:
-        """A sample of about size^(2/3) values leaves about as many in the new bracket."""
-        wanted = f"least({MAX_GATHERED}, 4 * pow({self.name}.size, 2 / 3))"
-        is_drawn = f"_draw * {self.name}.size < {wanted} AND {self._is_inside}"
+        is_drawn = f"_draw < {self.name}_share AND {self._is_inside}"
         collected = f"collect_list(IF({is_drawn}, {self._value}, NULL))"
         sample, drawn, inside = f"sort_array({collected})", f"size({collected})", f"count_if({self._is_inside})"
         place = f"{self._rank_inside} / greatest({inside}, 1) * {drawn}"
@@ -190,7 +193,8 @@ def _values_around(
     for seed in count():
         aggregates = [next_step(bracket).alias(bracket.name) for bracket in brackets.values()]
         largest = F.expr(f"greatest(0D, {', '.join(f'{bracket.name}.size' for bracket in brackets.values())})")
-        found = _GroupConstants(bracketed.groupBy(*by).agg(*aggregates).withColumn("_size", largest), by)
+        derived = [largest.alias("_size"), *(bracket.sampled_share() for bracket in brackets.values())]
+        found = _GroupConstants(bracketed.groupBy(*by).agg(*aggregates).select("*", *derived), by)
         if found.largest("_size") <= limit:
             break
         bracketed = found.added_to(rows.withColumn("_draw", F.rand(seed << 32)))
