@@ -1,6 +1,6 @@
 """The policy master and the claim master, from which all studies and models start."""
 
-from collections.abc import Collection
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewright.functions import rules
 from ratewright.functions.aggregates import total
 from ratewright.functions.columns import or_zero, ratio
-from ratewright.operators.joins import broadcast_if_small, hot_keys, lookup
+from ratewright.operators.joins import Shares, broadcast_if_small, hot_keys, lookup
 from ratewright.operators.quantiles import describe
 
 CLAIM_TOTALS = {
@@ -80,13 +80,15 @@ def build_claim_master(
     )
 
 
-def _hot_customers(policies: DataFrame, customers: DataFrame, blanket_policies: Collection = ()) -> list:
+def _hot_customers(policies: DataFrame, customers: DataFrame, blanket_policies: Shares | None = None) -> Shares:
     """The fleet accounts, with their many policies, and whoever holds a policy with many claims: maybe nobody."""
-    fleets = hot_keys(policies, customers, "customer_id")
-    if not blanket_policies:
-        return fleets
-    holders = policies.where(F.col("policy_id").isin(*blanket_policies)).select("customer_id")
-    return [*fleets, *(holder.customer_id for holder in holders.collect()), None]
+    shares = Counter(hot_keys(policies, customers, "customer_id"))
+    if blanket_policies:
+        held = policies.where(F.col("policy_id").isin(*blanket_policies)).select("policy_id", "customer_id")
+        holders = dict(held.collect())
+        for policy, share in blanket_policies.items():
+            shares[holders.get(policy)] += share
+    return shares
 
 
 def summarize(policy_master: DataFrame, claim_master: DataFrame) -> DataFrame:

@@ -1,39 +1,57 @@
 """Key lookups and the checks that keep them from dropping or multiplying rows."""
 
-from collections.abc import Collection, Mapping
+import math
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import lru_cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.errors import IntegrityError
 from ratewright.session import shuffle_width
 from ratewright.sources.scratch import materialize
 
-# A key is hot if it has this share of the rows.
-HOT_SHARE = 0.02
+# A key is hot if it alone would fill this part of a task's fair share of the rows.
+HOT_FILL = 0.25
 SAMPLED_SHARE = 0.01
 
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
-_SALTS_PER_TASK = 16
+_SALTS_PER_TASK = 32
 
 # A million keys make a hash table of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+# Hot keys, each with its share of all rows.
+Shares = Mapping[object, float]
 
-def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> tuple:
+
+def hot_keys(rows: DataFrame, parents: DataFrame, key: str) -> Shares:
     """The keys on which a lookup of `parents` would pile up `rows`; none if Spark broadcasts `parents` anyway."""
-    return () if _fits_a_broadcast(parents) else frequent_keys(rows, key)
+    return {} if _fits_a_broadcast(parents) else frequent_keys(rows, key)
 
 
 @lru_cache(maxsize=4)
-def frequent_keys(rows: DataFrame, key: str) -> tuple:
-    """The at most 1 / HOT_SHARE keys that have this share of a sample. They only ever steer how work is shared."""
-    is_total = F.grouping(key).alias("is_total")
-    counts = rows.select(key).sample(SAMPLED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("size"), is_total)
-    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + int(1 / HOT_SHARE))
-    return tuple(group[key] for group in largest[1:] if group.size >= max(2, HOT_SHARE * largest[0].size))
+def frequent_keys(rows: DataFrame, key: str) -> Shares:
+    """The keys that are hot in a sample, null included: at most 1 / HOT_FILL per task.
+
+    They only ever steer how work is shared.
+    """
+    most = math.ceil(shuffle_width(rows.sparkSession) / HOT_FILL)
+    is_total = F.grouping("key").alias("is_total")
+    sample = rows.select(F.col(key).alias("key")).sample(SAMPLED_SHARE, seed=0)
+    counts = sample.rollup("key").agg(F.count("*").alias("size"), is_total).where("size > 1")
+    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(1 + most)
+    return {group.key: group.size / largest[0].size for group in largest[1:] if group.size * most >= largest[0].size}
+
+
+def _salt_count(key: str, hot: Shares, width: int) -> Column:
+    """Salts in proportion to a key's share, so that all hot parents together are repeated a bounded number of times."""
+    tiers = defaultdict(list)
+    for value, share in hot.items():
+        tiers[2 ** math.ceil(math.log2(1 + share * width * _SALTS_PER_TASK))].append(value)
+    return F.coalesce(*[F.when(F.col(key).isin(*values), salts) for salts, values in tiers.items()], F.lit(1))
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -51,7 +69,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, parents: DataFrame, key: str, how: str = "left", hot: Collection = (), has_copies: bool = False
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: Shares | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Append the columns of the one parent that each row names; columns that `rows` has already win.
 
@@ -63,10 +86,10 @@ def lookup(
     added = [name for name in parents.columns if name not in own]
     parents, keys = parents.select(key, *added), [key]
     if hot:
-        salts, is_hot = _SALTS_PER_TASK * shuffle_width(rows.sparkSession), F.col(key).isin(*hot)
+        salts = _salt_count(key, hot, shuffle_width(rows.sparkSession))
         identity = F.hash(own[0], F.spark_partition_id()) if has_copies else F.hash(own[0])
-        salt = F.when(is_hot | F.isnull(key), F.pmod(identity, salts)).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        salt = F.when(F.isnull(key), identity).otherwise(F.pmod(identity, salts))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         rows, parents, keys = rows.withColumn("_salt", salt), parents.withColumn("_salt", every_salt), [key, "_salt"]
     return rows.join(parents, keys, how).select(*own, *added)
 
@@ -76,12 +99,6 @@ def matched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return lookup(rows, parents, key, "inner", hot_keys(rows, parents, key), has_copies=True)
 
 
-def strict_lookup(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Like `matched`, but stops if any row has no parent."""
-    require_parents(rows, parents, key)
-    return matched(rows, parents, key)
-
-
 def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Keep only those rows of `large` that can match a small `batch`, so that a join need not shuffle it.
 

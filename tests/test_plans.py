@@ -57,6 +57,14 @@ def test_fleet_accounts_blanket_policies_and_null_keys_are_shared_between_tasks(
         assert rows["task"].value_counts().max() < 1.6 * 40_000 / 16
 
 
+def test_the_more_tasks_the_smaller_the_share_that_makes_a_key_hot(spark, spark_settings):
+    def hot(partitions: int) -> set:
+        spark_settings({"spark.sql.shuffle.partitions": str(partitions)})
+        return set(joins.frequent_keys(spark.range(1_000_000).selectExpr("if(id % 250 = 0, -1, id) AS id"), "id"))
+
+    assert hot(8) == set() and hot(150) == {-1}
+
+
 def test_copies_of_one_row_are_shared_between_tasks(spark, spark_settings):
     spark_settings(AS_IF_LARGE)
     copies = spark.range(20_000, numPartitions=40).selectExpr("7L AS id")

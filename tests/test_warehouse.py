@@ -4,7 +4,7 @@ import pytest
 
 from ratewright.errors import IntegrityError, MissingColumnError, MissingSourceError
 from ratewright.insurance import studies
-from ratewright.operators.joins import strict_lookup
+from ratewright.operators.joins import matched, require_parents
 from ratewright.plans import exploration, rating, rating_sql, warehouse, warehouse_sql
 from ratewright.sources.readers import Sources
 from tests import books
@@ -71,9 +71,10 @@ def test_strict_mode_stops_on_an_unknown_key(spark, odd_book):
 
 def test_a_strict_lookup_needs_a_parent_for_every_row(spark):
     parents = spark.range(3).selectExpr("id", "2 * id AS twice")
-    assert sorted(strict_lookup(spark.range(2), parents, "id").collect()) == [(0, 0), (1, 2)]
+    require_parents(spark.range(2), parents, "id")
+    assert sorted(matched(spark.range(2), parents, "id").collect()) == [(0, 0), (1, 2)]
     with pytest.raises(IntegrityError, match="2 rows"):
-        strict_lookup(spark.range(5), parents, "id")
+        require_parents(spark.range(5), parents, "id")
 
 
 def test_the_profile_writes_a_preview_of_each_source(spark, odd_book, tmp_path):
