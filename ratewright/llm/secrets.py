@@ -1,0 +1,226 @@
+"""Finding and redacting credentials: fixed patterns for the sure cases, and a learned tagger for the rest.
+
+The tagger is a linear-chain conditional random field. It tags each token as the beginning of a secret, inside one or
+outside, from the token's shape, the words around it and the make-up of the whole file.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratewright.llm import crf
+from ratewright.llm.batches import text_function
+from ratewright.llm.characters import SpanHasher, classified, code_points
+from ratewright.llm.samples import sample_per_class
+from ratewright.llm.secret_examples import tagged_examples
+
+# Per kind, its pattern, whose last group is the secret itself, and the fewest characters that this must have.
+PATTERNS = {
+    "assign": (
+        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
+        6,
+    ),
+    "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
+    "hex": (re.compile(r"([0-9a-f]{24,})"), 24),
+}
+TAGGED = "tagged"
+KINDS = (*PATTERNS, TAGGED)
+PLACEHOLDER = "[SECRET]"
+
+# The classes of a character, as bits so that those of a token can be united.
+_LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _FOREIGN, _MARK = (1 << bit for bit in range(6))
+_FEATURE_BITS = 14
+_TEMPLATES = 17
+_CHAIN_TOKENS = 64
+_PASSAGE_CHARS = 2000
+
+
+class Secret(NamedTuple):
+    """A span in code points, end exclusive. An assignment starts at its name, and its value at `value_start`."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
+
+def matched_secrets(text: str) -> list[Secret]:
+    """The leftmost non-overlapping matches of each pattern, without those that are too short."""
+    return [
+        Secret(kind, match.start(), match.end(), match.start(pattern.groups))
+        for kind, (pattern, fewest) in PATTERNS.items()
+        for match in pattern.finditer(text)
+        if len(match[pattern.groups]) >= fewest
+    ]
+
+
+def _character_class(character: str) -> int:
+    if not character.isalnum():
+        return 0 if character.isspace() else _MARK
+    case = _DIGIT if character.isdigit() else _UPPER if character.isupper() else _LOWER
+    return case | _BEYOND_HEX * (character.lower() > "f") | _FOREIGN * (not character.isascii())
+
+
+class Tokens:
+    """The tokens of many texts in one chain: runs of letters and digits, single marks, and an end after each text."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.points, self.offsets = code_points(texts)
+        self.classes = classified(self.points, _character_class)
+        self.classes[self.offsets[1:] - 1] = _MARK
+        in_word = (self.classes != 0) & (self.classes != _MARK)
+        continues = np.concatenate([[False], in_word[1:] & in_word[:-1], [False]])
+        self.starts = np.flatnonzero((self.classes != 0) & ~continues[:-1])
+        self.ends = np.flatnonzero((self.classes != 0) & ~continues[1:]) + 1
+        self.text_ends = np.searchsorted(self.ends, self.offsets[1:])
+        self.text_starts = np.concatenate([[0], self.text_ends[:-1] + 1])
+
+    def _neighbour(self, values: np.ndarray, step: int) -> np.ndarray:
+        """The values of the tokens `step` further on; 0 beyond the text, so that texts never affect each other."""
+        shifted = np.roll(values, -step)
+        for distance in range(abs(step)):
+            inward = self.text_ends - distance if step > 0 else self.text_starts + distance
+            shifted[np.clip(inward, self.text_starts, self.text_ends)] = 0
+        return shifted
+
+    def features(self) -> Iterator[np.ndarray]:
+        """One array of feature numbers per template; each template has a range of numbers to itself."""
+        united = np.bitwise_or.reduceat(self.classes, self.starts).astype(np.int32)
+        cases = self.classes & (_LOWER | _UPPER | _DIGIT)
+        switches = np.cumsum((cases != np.roll(cases, 1)) & (cases != 0) & (np.roll(cases, 1) != 0), dtype=np.int32)
+
+        def shape_of(classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            """The character classes, the length, and how often case and digits alternate, as in random strings."""
+            length = _grade(ends - starts, (2, 4, 6, 9, 14, 20, 32))
+            return classes << 5 | length << 2 | _grade(switches.take(ends - 1) - switches.take(starts), (2, 4, 8))
+
+        shape = shape_of(united, self.starts, self.ends)
+        is_attached = self.starts == np.roll(self.ends, 1)
+        is_attached[self.text_starts] = is_attached[self.text_ends] = False
+        # A chunk is what stands between white space.
+        firsts = np.flatnonzero(~is_attached)
+        sizes = np.diff(firsts, append=len(shape))
+        chunk = shape_of(np.bitwise_or.reduceat(united, firsts), self.starts[firsts], self.ends[firsts + sizes - 1])
+        chunk = np.repeat(chunk, sizes) << 1 | is_attached
+        folded = np.where(self.classes & _UPPER, self.points | 32, self.points)
+        word = SpanHasher(folded).buckets(self.starts, self.ends, _FEATURE_BITS - 1)
+        placed = shape << 1 | is_attached
+        lead = self._neighbour(word, -1)[firsts]
+        templates = (
+            placed,
+            chunk << 1 | self._neighbour(is_attached, 1),
+            self._neighbour(placed, -1) << 1 | is_attached,
+            self._neighbour(placed, 1),
+            self._neighbour(placed, 2),
+            word << 1 | self._neighbour(is_attached, 1),
+            *(self._neighbour(word, step) << 1 | (shape & 3 > 0) for step in (-4, -3, -2, -1, 1, 2)),
+            self._neighbour(word, -1) << 1 | is_attached,
+            np.repeat(word[firsts], sizes) << 1 | is_attached,
+            np.repeat(lead, sizes) << 1 | is_attached,
+            (self._neighbour(word, -2) * 31 + self._neighbour(word, -1)) & (2**_FEATURE_BITS - 1),
+            shape << 3 | self._file_kinds(united),
+        )
+        return (numbers + (index << _FEATURE_BITS) for index, numbers in zip(range(_TEMPLATES), templates, strict=True))
+
+    def _file_kinds(self, united: np.ndarray) -> np.ndarray:
+        """For each token, how much its text looks like code or data: its shares of marks and of tokens with digits."""
+        sizes = self.text_ends - self.text_starts + 1
+        marks, digits = (np.add.reduceat(united & bit != 0, self.text_starts, dtype=int) for bit in (_MARK, _DIGIT))
+        return np.repeat(_grade(100 * marks // sizes, (20, 35, 50)) << 1 | (10 * digits > sizes), sizes)
+
+
+def _grade(values: np.ndarray, edges: Sequence[int]) -> np.ndarray:
+    """How many of the ascending `edges` each value reaches."""
+    return np.searchsorted(edges, range(edges[-1] + 1), side="right").astype(np.int32).take(values, mode="clip")
+
+
+@dataclass(frozen=True)
+class SecretScanner:
+    field: crf.ChainField
+
+    def tagged_spans(self, texts: Sequence[str]) -> list[list[tuple[int, int]]]:
+        """The spans that the tagger finds in each text."""
+        tokens = Tokens(texts)
+        emissions = self.field.emissions(tokens.features())
+        emissions[tokens.text_ends] = -np.inf
+        tags = self.field.decode(emissions)
+        opens = (tags == crf.BEGIN) | ((tags == crf.INSIDE) & (np.roll(tags, 1) == crf.OUTSIDE))
+        closes = (tags != crf.OUTSIDE) & (np.roll(tags, -1) != crf.INSIDE)
+        spans = [[] for _ in texts]
+        for start, end in zip(tokens.starts[opens], tokens.ends[closes], strict=True):
+            text = np.searchsorted(tokens.offsets, start, side="right") - 1
+            spans[text].append((int(start - tokens.offsets[text]), int(end - tokens.offsets[text])))
+        return spans
+
+    def scan(self, texts: Sequence[str]) -> list[list[Secret]]:
+        """Per text, the matches and the tagged spans that reach beyond them, by start and then as in KINDS."""
+        found = []
+        for text, spans in zip(texts, self.tagged_spans(texts), strict=True):
+            secrets = matched_secrets(text)
+            is_matched = np.zeros(len(text), bool)
+            for secret in secrets:
+                is_matched[secret.start : secret.end] = True
+            secrets += [Secret(TAGGED, start, end, start) for start, end in spans if not is_matched[start:end].all()]
+            found.append(sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind))))
+        return found
+
+
+def train_scanner(texts: Sequence[str], examples: int = 8000, epochs: int = 6, seed: int = 0) -> SecretScanner:
+    """Train on `examples` passages of `texts` with made-up secrets. What the patterns match is taken out before."""
+    clean = [
+        redact(text, [secret._replace(value_start=secret.start) for secret in matched_secrets(text)], " ")
+        for text in texts
+    ]
+    passages, spans = zip(*tagged_examples(clean, examples, seed), strict=True)
+    tokens = Tokens(passages)
+    tags = np.zeros(len(tokens.starts), np.int64)
+    for offset, own in zip(tokens.offsets, spans, strict=False):
+        for span in own:
+            first, stop = np.searchsorted(tokens.starts, offset + np.array(span))
+            tags[first:stop], tags[first] = crf.INSIDE, crf.BEGIN
+    # Chains start at passages and run on into the next ones, which gives them equal lengths without padding.
+    chains = (tokens.text_starts[::2, None] + np.arange(_CHAIN_TOKENS)) % len(tags)
+    features = np.stack([numbers[chains] for numbers in tokens.features()])
+    return SecretScanner(crf.train_field(features, tags[chains], _TEMPLATES << _FEATURE_BITS, epochs, seed))
+
+
+def fit(documents: DataFrame, sample_size: int = 1000, seed: int = 0) -> SecretScanner:
+    """A scanner that knows what is ordinary in this corpus, from one passage each of `sample_size` documents."""
+    sample = sample_per_class(documents.select("doc_id", F.lit(0).alias("label"), "text"), sample_size, 1, seed)
+    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int")
+    passages = sample.select("draw", F.substring("text", start, _PASSAGE_CHARS)).collect()
+    return train_scanner([passage for _, passage in sorted(passages)], seed=seed)
+
+
+def redact(text: str, secrets: Sequence[Secret], placeholder: str = PLACEHOLDER) -> str:
+    """The text with one placeholder for each stretch of secret values."""
+    pieces, position = [], 0
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start > position or not pieces:
+            pieces += [text[position:start], placeholder]
+        position = max(position, end)
+    return "".join([*pieces, text[position:]])
+
+
+def with_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
+    """Add `secrets`, the sorted spans (kind, start, end, value_start) of the whole text; none for a null text.
+
+    Each row is scanned by itself, without a shuffle.
+    """
+    scan = text_function(scanner.scan, "array<struct<kind: string, start: int, end: int, value_start: int>>")
+    return documents.withColumn("secrets", scan("text"))
+
+
+def redact_secrets(documents: DataFrame, scanner: SecretScanner, placeholder: str = PLACEHOLDER) -> DataFrame:
+    """The documents with every secret in `text` replaced. Other texts are untouched, and a null stays null."""
+
+    def changed(texts: list[str]) -> list[str | None]:
+        scanned = zip(texts, scanner.scan(texts), strict=True)
+        return [redact(text, secrets, placeholder) if secrets else None for text, secrets in scanned]
+
+    return documents.withColumn("text", F.coalesce(text_function(changed, "string")("text"), "text"))
