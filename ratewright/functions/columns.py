@@ -1,6 +1,6 @@
 """Null-safe arithmetic and other small expressions. An undefined result is null, never NaN or an error."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,6 +16,14 @@ def named(column: ColumnOrName) -> Column:
     return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of `rows` has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, null where the denominator is zero."""
     return F.try_divide(named(numerator), named(denominator))

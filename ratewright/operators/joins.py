@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.errors import IntegrityError
+from ratewright.functions.columns import named, quoted, unused_name
 from ratewright.session import shuffle_width
 from ratewright.sources.scratch import materialize
 
@@ -87,11 +88,12 @@ def lookup(
     parents, keys = parents.select(key, *added), [key]
     if hot:
         salts = _salt_count(key, hot, shuffle_width(rows.sparkSession))
-        identity = F.hash(own[0], F.spark_partition_id()) if has_copies else F.hash(own[0])
+        identity = F.hash(named(own[0]), *[F.spark_partition_id()] * has_copies)
         salt = F.when(F.isnull(key), identity).otherwise(F.pmod(identity, salts))
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        rows, parents, keys = rows.withColumn("_salt", salt), parents.withColumn("_salt", every_salt), [key, "_salt"]
-    return rows.join(parents, keys, how).select(*own, *added)
+        name = unused_name(rows, "_salt")
+        rows, parents, keys = rows.withColumn(name, salt), parents.withColumn(name, every_salt), [key, name]
+    return rows.join(parents, keys, how).select(*map(quoted, own + added))
 
 
 def matched(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
