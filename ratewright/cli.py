@@ -90,7 +90,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         with cleaned_up(spark):
             result = job(spark, **settings)
             if result_path:
-                result = Table(spark, result_path, file_format=result_format).replace(result)
+                table = Table(spark, result_path, file_format=result_format)
+                result = table.replace(result)
+                print("The result is in", *table.folders())
             result.show(SHOWN_ROWS)
     except RatewrightError as error:
         print(f"ratewright: {error}", file=sys.stderr)

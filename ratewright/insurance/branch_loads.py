@@ -7,6 +7,7 @@ from ratewright.functions.parsing import strict_value
 from ratewright.operators.joins import union_all
 from ratewright.sources import aliases, schemas
 from ratewright.sources.branch_files import Delivery
+from ratewright.sources.scratch import small_table
 
 LINE = ("file_name", "line_no")
 
@@ -68,6 +69,11 @@ def refused_policy_files(delivery: Delivery) -> DataFrame:
     )
 
 
+def skipped_files(delivery: Delivery) -> DataFrame:
+    """One row per file that was not opened at all. Under a name that does not mark it as hidden, it would be."""
+    return small_table(delivery.files.sparkSession, zip(delivery.hidden), "file_name string")
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("status = 'ok'").drop("status", "raw_line")
 

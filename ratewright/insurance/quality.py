@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewright.functions.aggregates import correlation
 from ratewright.functions.columns import or_zero
 from ratewright.insurance.masters import build_policy_master
-from ratewright.operators.joins import count_orphans, count_repeats, matched, union_all
+from ratewright.operators.joins import count_orphans, matched, union_all
 from ratewright.operators.quantiles import describe
 
 log = logging.getLogger(__name__)
@@ -21,23 +21,28 @@ VALID_CLAIM_AMOUNT = "claim_amount >= 0"
 
 def check_integrity(customers: DataFrame, policies: DataFrame, claims: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per check of foreign keys, primary keys and value ranges, with the rows that violate it."""
+    tallies = [
+        count_orphans(policies, customers, "customer_id").toDF("unknown_customer"),
+        count_orphans(claims, policies, "policy_id").toDF("unknown_policy"),
+        _own_checks(customers, "customer_id", invalid_age=VALID_AGE, invalid_bonus_malus=VALID_BONUS_MALUS),
+        _own_checks(policies, "policy_id"),
+        _own_checks(claims, "claim_id", negative_claim_amount=VALID_CLAIM_AMOUNT),
+        _own_checks(regions, "region"),
+    ]
+    checks = union_all(*[tally.unpivot([], None, "check_name", "violations") for tally in tallies])
+    return checks.withColumn("passed", F.expr("violations = 0"))
 
-    def count_invalid(rows: DataFrame, valid: str) -> DataFrame:
-        return rows.where(f"NOT ({valid})").selectExpr("count(*) AS violations")
-
-    checks = {
-        "unknown_customer": count_orphans(policies, customers, "customer_id"),
-        "unknown_policy": count_orphans(claims, policies, "policy_id"),
-        "duplicate_customer_id": count_repeats(customers, "customer_id"),
-        "duplicate_policy_id": count_repeats(policies, "policy_id"),
-        "duplicate_claim_id": count_repeats(claims, "claim_id"),
-        "duplicate_region": count_repeats(regions, "region"),
-        "invalid_age": count_invalid(customers, VALID_AGE),
-        "invalid_bonus_malus": count_invalid(customers, VALID_BONUS_MALUS),
-        "negative_claim_amount": count_invalid(claims, VALID_CLAIM_AMOUNT),
-    }
-    named = [count.selectExpr(f"'{name}' AS check_name", "violations") for name, count in checks.items()]
-    return union_all(*named).withColumn("passed", F.expr("violations = 0"))
+
+def _own_checks(rows: DataFrame, key: str, **valid: str) -> DataFrame:
+    """One row, from one scan: the repeats of `key`, and the rows that break each of the `valid` conditions."""
+    broken = [F.expr(f"count_if(NOT ({condition})) AS {name}") for name, condition in valid.items()]
+    per_key = rows.groupBy(key).agg(F.expr(f"count(*) - 1 AS duplicate_{key}"), *broken)
+    return per_key.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in per_key.columns[1:]])
+
+
+def warn_of_unreadable(report: DataFrame) -> None:
+    for table, column, count in report.collect():
+        log.warning("%d values of %s.%s do not fit its type and were read as null.", count, table, column)
 
 
 def warn_of_violations(report: DataFrame) -> None:

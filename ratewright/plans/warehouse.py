@@ -16,7 +16,8 @@ from ratewright.sources.readers import Sources
 def warehouse_build(spark: SparkSession, source_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Check the sources, write both master tables and return a one-row summary of the load.
 
-    A key that repeats in a lookup table stops the load. Other violations are reported and logged.
+    A key that repeats in a lookup table stops the load. Other violations, and values that do not fit their
+    column's type, are reported and logged.
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     tables = sources.warehouse()
@@ -26,10 +27,12 @@ def warehouse_build(spark: SparkSession, source_dir: str, *, output_dir: str | N
             "policy_master": lambda: full_policy_master(sources),
             "claim_master": lambda: full_claim_master(sources),
             "source_profile": lambda: _null_profiles(tables),
+            "unreadable_values": sources.unreadable_values,
             "integrity_report": lambda: quality.check_integrity(*tables.values()),
         }
     )
     quality.warn_of_violations(written["integrity_report"])
+    quality.warn_of_unreadable(written["unreadable_values"])
     return outputs.write("load_summary", masters.summarize(written["policy_master"], written["claim_master"]))
 
 

@@ -34,6 +34,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str, default: object) -> str:
+    """The session's value of `spark.ratewright.<name>`, for what applies to all jobs alike."""
+    return spark.conf.get(f"spark.ratewright.{name}", str(default))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -36,6 +36,7 @@ KNOWN_NAMES = {
     "claim_report_delay_days": ("delay", "report_delay", "claim_report_delay_days", "days_to_report"),
     "fraud_label": ("fraud_flag", "fraud_label", "is_fraud", "fraud_indicator", "fraudulent"),
     "total_claims_per_policy": ("total_claims_per_policy", "claims_count", "num_claims", "total_claims"),
+    "claim_count": ("number_of_claims", "total_claims_per_policy", "claims_count", "num_claims", "total_claims"),
     "total_claim_amount_per_policy": (
         "total_claim_amount_per_policy",
         "total_claim_amount",

@@ -5,8 +5,9 @@ every file has its own header, and every line keeps its file name and number, so
 can be set aside and traced back.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,18 +15,24 @@ from pyspark.sql import functions as F
 from ratewright.errors import MissingSourceError
 from ratewright.functions.parsing import csv_fields, without_missing_markers
 from ratewright.sources import storage
-from ratewright.sources.scratch import materialize
+from ratewright.sources.scratch import materialize, small_table
 
 # Lines travel in runs of this length, so that one long file is parsed by many tasks.
 LINES_PER_RUN = 256
 
+_HIDDEN_FILE = re.compile(r"(^|/)[_.][^/]*$|\._COPYING_$")
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """`files` has a row per file, with file_name and header; `to_lines` expands such rows by line_no and raw_line."""
+    """`files` has a row per file, with file_name and header; `to_lines` expands such rows by line_no and raw_line.
+
+    `hidden` names the files that cannot be loaded: Spark opens none whose name starts with an underscore or a dot.
+    """
 
     files: DataFrame
     to_lines: Callable[[DataFrame], DataFrame]
+    hidden: Sequence[str] = ()
 
     @classmethod
     def from_texts(cls, files: DataFrame) -> "Delivery":
@@ -38,7 +45,14 @@ class Delivery:
         """From all files below `folder`, named by their relative paths. A large file is read in splits."""
         if not storage.is_folder(spark, folder):
             raise MissingSourceError(f"No folder of CSV files at {folder}.")
-        text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(str(folder))
+        names = storage.list_files(spark, folder)
+        hidden = sorted(name for name in names if _HIDDEN_FILE.search(name))
+        names = sorted(set(names) - set(hidden))
+        files = small_table(spark, zip(names), "file_name string")
+        if not names:
+            return replace(cls.from_texts(files.withColumn("file_text", F.lit(""))), hidden=hidden)
+        paths = [storage.literal(storage.join(folder, name)) for name in names]
+        text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(paths)
         lines = materialize(
             text.select(
                 _relative_name(storage.absolute_path(spark, folder)).alias("file_name"),
@@ -53,7 +67,8 @@ class Delivery:
             "file_name", "CAST(counter - first + earlier + 1 AS INT) AS line_no", "raw_line"
         )
         headers = numbered.where("line_no = 1").selectExpr("file_name", "raw_line AS header")
-        return cls(headers, lambda files: numbered.join(files, "file_name"))
+        headed = files.join(headers, "file_name", "left").fillna("")
+        return cls(headed, lambda chosen: numbered.join(chosen, "file_name"), hidden)
 
     def layouts(self, names: Mapping[str, Sequence[str]]) -> DataFrame:
         """Per file, its number of fields (`width`) and where each wanted column stands (`at_<column>`).

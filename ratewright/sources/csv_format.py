@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that keeps line breaks inside quotes, and tells `""` (empty text) from nothing (null).
+def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    """A reader that tells `""` (empty text) from nothing (null).
 
-    Quoted line breaks make a file unsplittable, so a large table should arrive as many files.
+    With `multi_line` it keeps line breaks inside quotes, at the price of reading each file in one task.
     """
-    return spark.read.format("csv").options(**_DIALECT, multiLine=True, nullValue="\0")
+    return spark.read.format("csv").options(**_DIALECT, multiLine=multi_line, nullValue="\0")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -6,8 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.errors import SettingsError
 from ratewright.session import run_together
 from ratewright.sources import scratch, storage
+from ratewright.sources.csv_format import csv_reader, write_csv
 from ratewright.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -27,9 +29,19 @@ class Outputs:
         """Replace the table `name` and return its stored rows, so that later steps do not recompute them."""
         table = self.table(name, file_format=file_format)
         stored = table.replace(rows)
-        log.info("Wrote %s", table.path)
+        log.info("Wrote %s to %s", name, *table.folders())
         return stored
 
+    def export(self, name: str, rows: DataFrame, folder: str | None = None) -> DataFrame:
+        """Write headed CSV and return it as stored: straight into the new `folder`, or else as the table `name`."""
+        if folder is None:
+            return self.write(name, rows, file_format="csv")
+        if storage.exists(self.spark, folder):
+            raise SettingsError(f"{folder} exists already, and an export never overwrites anything.")
+        write_csv(rows, str(folder))
+        log.info("Exported %s to %s", name, folder)
+        return csv_reader(self.spark).schema(rows.schema).load(storage.literal(folder))
+
     def write_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and write independent tables side by side."""
 

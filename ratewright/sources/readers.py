@@ -1,17 +1,21 @@
 """Reading sources from Parquet, headed CSV or a table that another job has published."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from ratewright.errors import MissingSourceError
 from ratewright.functions.columns import named
 from ratewright.functions.parsing import lenient_value, without_missing_markers
+from ratewright.session import run_together, setting
 from ratewright.sources import aliases, schemas, storage
 from ratewright.sources.csv_format import csv_reader
+from ratewright.sources.scratch import small_table
 from ratewright.sources.tables import Table
 
 SUFFIXES = (".parquet", "", ".csv")
@@ -37,36 +41,81 @@ def read_dataset(spark: SparkSession, *locations: str, declared: Mapping[str, st
     """Read the first dataset that exists among `locations`.
 
     Columns that are `declared` get their standard name and type, whichever known name they came
-    under. Other columns pass through. An absent column stays absent, so that each job can decide
-    between a default and a clear error.
+    under; if the standard name is there too, it wins. Other columns pass through. An absent column
+    stays absent, so that each job can decide between a default and a clear error.
     """
-    path = locate(spark, locations)
     declared = declared or {}
+    parts = [_conform(part, declared) for part in _delivered_parts(spark, locate(spark, locations), declared)]
+    return reduce(_stacked, parts)
+
+
+def count_unreadable(spark: SparkSession, location: str, declared: Mapping[str, str]) -> dict[str, int]:
+    """For each declared column that has any, the delivered values that `read_dataset` turns into null.
+
+    It costs a scan only where the delivered types are not the declared ones.
+    """
+    counts = defaultdict(int)
+    for part in _delivered_parts(spark, locate(spark, [location]), declared):
+        types, losses = dict(part.dtypes), []
+        for column, name in _delivered_names(part.columns, declared).items():
+            if types[name] != declared[column]:
+                given = without_missing_markers(named(name)) if types[name] == "string" else named(name)
+                is_lost = given.isNotNull() & _typed(name, types[name], declared[column]).isNull()
+                losses.append(F.count_if(is_lost).alias(column))
+        for column, count in part.agg(*losses).first().asDict().items() if losses else ():
+            counts[column] += count
+    return {column: count for column, count in counts.items() if count}
+
+
+def _delivered_parts(spark: SparkSession, path: str, declared: Mapping[str, str]) -> list[DataFrame]:
+    """The dataset as it came. CSV files are read in groups of equal header, since Spark goes by position alone."""
     is_folder = storage.is_folder(spark, path)
     if is_folder and Table(spark, path).exists():
-        rows = Table(spark, path).read()
-    elif path.endswith(".csv") or (is_folder and storage.has_match(spark, path, "*.{csv,csv.gz}")):
-        rows = _read_csv(spark, path, declared)
-    else:
-        rows = spark.read.parquet(path)
-    return _conform(rows, declared)
+        return [Table(spark, path).read()]
+    if not (path.endswith(".csv") or (is_folder and storage.has_match(spark, path, "*.{csv,csv.gz}"))):
+        return [spark.read.parquet(path)]
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    groups = defaultdict(list)
+    for file, header in run_together(spark, {file: partial(storage.first_line, spark, file) for file in files}).items():
+        if header is not None:
+            groups[header].append(storage.literal(file))
+    if len(groups) < 2:
+        return [_read_csv(spark, [path], declared)]
+    return [_read_csv(spark, group, declared, basePath=path) for group in groups.values()]
+
+
+def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """The rows of both by column name. An undeclared column whose inferred types disagree becomes text."""
+    kinds = [
+        {field.name: isinstance(field.dataType, NumericType) or field.dataType for field in rows.schema}
+        for rows in (upper, lower)
+    ]
+    texts = {name: named(name).cast("string") for name, kind in kinds[0].items() if kinds[1].get(name, kind) != kind}
+    return upper.withColumns(texts).unionByName(lower.withColumns(texts), allowMissingColumns=True)
 
 
 def _delivered_names(columns: Sequence[str], declared: Mapping[str, str]) -> dict[str, str]:
     """The delivered name of each declared column. A key under another name is often text, and is left as it is."""
-    found = {column: column if column.endswith("_id") else aliases.find(columns, column) for column in declared}
+    found = {
+        column: column if column in columns or column.endswith("_id") else aliases.find(columns, column)
+        for column in declared
+    }
     return {column: name for column, name in found.items() if name in columns}
 
 
-def _read_csv(spark: SparkSession, path: str, declared: Mapping[str, str]) -> DataFrame:
-    """Declared columns as text, to be typed by name; only undeclared ones cost a pass to infer theirs."""
-    rows = csv_reader(spark).load(path)
+def _read_csv(spark: SparkSession, paths: list[str], declared: Mapping[str, str], **options: str) -> DataFrame:
+    """Declared columns as text, to be typed by name; only undeclared ones cost a pass to infer theirs.
+
+    If no field holds a line break, spark.ratewright.csv.multiLine=false lets many tasks share one large file.
+    """
+    reader = partial(csv_reader, spark, setting(spark, "csv.multiLine", True).lower() == "true")
+    rows = reader().load(paths, **options)
     known = set(_delivered_names(rows.columns, declared).values())
     if known.issuperset(rows.columns):
         return rows
-    inferred = csv_reader(spark).option("inferSchema", True).load(path).schema
+    inferred = reader().load(paths, inferSchema=True, **options).schema
     fields = [StructField(field.name, StringType()) if field.name in known else field for field in inferred]
-    return csv_reader(spark).schema(StructType(fields)).load(path)
+    return reader().schema(StructType(fields)).load(paths, **options)
 
 
 def _conform(rows: DataFrame, declared: Mapping[str, str]) -> DataFrame:
@@ -123,7 +172,23 @@ class Sources:
     def scored_book(self, locations: Sequence[str] = BOOK_LOCATIONS) -> DataFrame:
         """The first of `locations` that exists; relative ones lie in this folder."""
         paths = [location if "://" in location else storage.join(self.folder, location) for location in locations]
-        return read_dataset(self.spark, *paths, declared=schemas.SCORED_PORTFOLIO)
+        book = read_dataset(self.spark, *paths, declared=schemas.SCORED_PORTFOLIO)
+        if "fraud_label" not in book.columns and "fraud_count_per_policy" in book.columns:
+            return book.withColumn("fraud_label", F.expr("int(fraud_count_per_policy > 0)"))
+        return book
+
+    def book_with(self, *columns: str) -> DataFrame:
+        """The scored book with `columns` under their standard names; it is refused if one is missing."""
+        return aliases.standardize(self.scored_book(), *columns)
+
+    def unreadable_values(self) -> DataFrame:
+        """Per warehouse source and column, how many values did not fit their type and were read as null."""
+        counts = [
+            (name, *found)
+            for name in self.warehouse()
+            for found in count_unreadable(self.spark, storage.join(self.folder, name), schemas.DECLARED[name]).items()
+        ]
+        return small_table(self.spark, counts, "table_name string, column_name string, unreadable bigint")
 
     def warehouse(self) -> dict[str, DataFrame]:
         """The four sources of the warehouse, by name."""

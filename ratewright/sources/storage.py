@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import posixpath
+import re
 
 from pyspark.sql import SparkSession
 
@@ -32,10 +33,38 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The entries of `folder` under which the glob `pattern` finds something."""
-    file_system, location = _locate(spark, join(folder, pattern))
-    depth = pattern.count("/") + 1
-    return [status.getPath().toString().split("/")[-depth] for status in file_system.globStatus(location) or ()]
+    """The entries of `folder` that match the glob `pattern`. They cross from the JVM at once, however many they are."""
+    file_system, location = _locate(spark, join(literal(folder), pattern))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("//\n") if paths else ""
+    return [posixpath.basename(path) for path in listing.split("//\n") if path]
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The relative paths of all files below `folder`, also of those that Spark's readers take for hidden."""
+    file_system, location = _locate(spark, folder)
+    files, names, root = file_system.listFiles(location, True), [], absolute_path(spark, folder)
+    while files.hasNext():
+        names.append(posixpath.relpath(files.next().getPath().toUri().getPath(), root))
+    return names
+
+
+def literal(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file that is not blank; the file may be compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        java_io = spark._jvm.java.io
+        lines = java_io.BufferedReader(java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream))
+        return next((line for line in iter(lines.readLine, None) if line.strip()), None)
+    finally:
+        stream.close()
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:

@@ -6,7 +6,9 @@ at any moment therefore leaves the previous state readable, and nothing is delet
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from ratewright.sources.csv_format import csv_reader, write_csv
 
 MARKER = "_COMPLETE"
 FULL, CHANGES = "full", "changes"
+_PART_NAMES = f"v{'[0-9]' * 10}-*-????????"
 
 # Reading a keyed table merges its change sets; after this many they are folded into a full version.
 MAX_CHANGE_SETS = 32
@@ -41,8 +44,11 @@ class Table:
 
     def version(self) -> int | None:
         """The number of the last complete write, or None if there is none."""
-        parts = self._parts()
-        return parts[-1].version if parts else None
+        return next((part.version for part in self._newest_first()), None)
+
+    def folders(self) -> list[str]:
+        """Where the current content lies. After `replace` or `compact` it is one folder that any reader can open."""
+        return [part.path for part in self._current_parts()]
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -54,51 +60,64 @@ class Table:
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Append `rows`, or upsert them by key, at a cost that does not depend on the table's size."""
         stored = self._write(rows, CHANGES, version)
-        if self.key and len(self._current_parts()) > MAX_CHANGE_SETS:
+        if self.key and self.is_fragmented():
             self.compact()
         return stored
 
+    def is_fragmented(self) -> bool:
+        return len(self._current_parts()) > MAX_CHANGE_SETS
+
     def compact(self) -> None:
         """Rewrite the content as one full version, so that readers no longer open every addition."""
         self.replace(self.read(), self.version())
 
-    def read(self) -> DataFrame:
-        """The current content. Key, format and schema are taken from the marker, so a reader needs only the path."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current content. Key, format and schema are taken from the marker, so a reader needs only the path.
+
+        `narrow` may pick rows by their key before the versions are merged, which then costs only as much as they do.
+        """
         parts = self._current_parts()
         if not parts:
             raise MissingSourceError(f"No complete version of {self.path}.")
         key = self._description(parts[-1])["key"]
         if key is None or len(parts) == 1:
-            return self._scan(parts)
-        changes = self._newest_rows(parts[1:], key)
-        return self._scan(parts[:1]).join(changes, key, "left_anti").select(changes.columns).union(changes)
+            return narrow(self._scan(parts))
+        changes = self._newest_rows(parts[1:], key, narrow)
+        return narrow(self._scan(parts[:1])).join(changes, key, "left_anti").select(changes.columns).union(changes)
 
     def changes_after(self, version: int) -> DataFrame | None:
         """All rows added since `version`, for derived tables; None if expiry or a rewrite has left a gap in them."""
-        parts = [part for part in self._parts() if part.kind == CHANGES and part.version > version]
+        parts = [part for part in self._parts_from(version + 1) if part.kind == CHANGES]
         return self._scan(parts) if parts and len(parts) == self.version() - version else None
 
     def superseded(self) -> list[str]:
         """The subfolders that the current content no longer needs, for a retention job to expire."""
         current = self._current_parts()
-        return [part.path for part in self._parts() if part < current[0]]
+        return [part.path for part in self._parts_from(0) if part < current[0]]
 
-    def _parts(self) -> list[_Part]:
-        parts = []
-        for name in storage.list_names(self.spark, self.path, f"v[0-9]*-*-*/{MARKER}"):
-            number, kind, _ = name.split("-")
-            parts.append(_Part(int(number[1:]), kind, storage.join(self.path, name)))
-        return sorted(parts)
+    def _newest_first(self) -> Iterator[_Part]:
+        """The complete parts. Only those that are asked for are opened, so old ones cost no more than their names."""
+        names = (name.split("-") for name in storage.list_names(self.spark, self.path, _PART_NAMES))
+        parts = [_Part(int(name[0][1:]), name[1], storage.join(self.path, "-".join(name))) for name in names]
+        for part in sorted(parts, reverse=True):
+            if storage.exists(self.spark, storage.join(part.path, MARKER)):
+                yield part
+
+    def _parts_from(self, version: int) -> list[_Part]:
+        return sorted(takewhile(lambda part: part.version >= version, self._newest_first()))
 
     def _current_parts(self) -> list[_Part]:
-        parts = self._parts()
-        return parts[max((index for index, part in enumerate(parts) if part.kind == FULL), default=0) :]
+        parts = []
+        for part in self._newest_first():
+            parts.append(part)
+            if part.kind == FULL:
+                break
+        return parts[::-1]
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
-        parts = self._parts()
         if version is None:
-            version = parts[-1].version + 1 if parts else 0
-        written = [part for part in parts if (part.version, part.kind) == (version, kind)]
+            version = next((part.version + 1 for part in self._newest_first()), 0)
+        written = [part for part in self._parts_from(version) if (part.version, part.kind) == (version, kind)]
         if written:
             return self._scan(written)
         path = storage.join(self.path, f"v{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
@@ -120,10 +139,10 @@ class Table:
         reader = csv_reader(self.spark) if description["format"] == "csv" else self.spark.read.format("parquet")
         return reader.schema(StructType.fromJson(description["schema"])).load(paths)
 
-    def _newest_rows(self, parts: list[_Part], key: str) -> DataFrame:
+    def _newest_rows(self, parts: list[_Part], key: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = self._scan(parts)
         if len(parts) == 1:
-            return rows
+            return narrow(rows)
         newest_first = Window.partitionBy(key).orderBy(F.desc("_file"))
-        ranked = rows.withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", F.rank().over(newest_first))
-        return ranked.where("_age = 1").select(rows.columns)
+        traced = narrow(rows.withColumn("_file", F.col("_metadata.file_path")))
+        return traced.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").select(rows.columns)
