@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.insurance.masters import CLAIM_TOTALS, distinct_claims, with_claim_totals
+from ratewright.insurance.masters import CLAIM_TOTALS, claim_totals, distinct_claims, with_totals
 from ratewright.operators.joins import narrowed_to
 from ratewright.sources.outputs import Outputs
 
@@ -20,7 +20,8 @@ class ClaimStore:
     """Two tables in an output folder: `current_claims` by claim and `policy_totals` by policy.
 
     The totals carry the version number of the claims from which they were computed. A refresh
-    catches up on all changes after it, so a stop between the two writes loses nothing.
+    catches up on all changes after it, so a stop between the two writes loses nothing. They hold
+    nothing of the policies themselves, so no change to those can make them stale.
     """
 
     def __init__(self, outputs: Outputs):
@@ -54,19 +55,20 @@ class ClaimStore:
         }
         self.claims.add(newer.withColumns(history).select(stored.columns))
 
-    def refresh_totals(self, policies: DataFrame) -> DataFrame:
-        """Bring the totals up to the stored claims and return them. Only touched policies are recomputed."""
+    def refresh_totals(self) -> None:
+        """Bring the totals up to the stored claims. Only touched policies are recomputed."""
         version, done = self.claims.version(), self.totals.version()
         if done == version:
-            return self.totals.read()
+            return
+        costs = self.claims.read().select("policy_id", "claim_amount", "fraud_label").where("policy_id IS NOT NULL")
         changes = None if done is None else self.claims.changes_after(done)
         if changes is None:
-            return self.totals.replace(_totals(policies, self.claims.read()), version)
-        touched = changes.selectExpr("explode(array(policy_id, previous_policy_id)) AS policy_id")
-        costs = narrowed_to(self.claims.read().select("policy_id", "claim_amount", "fraud_label"), touched, "policy_id")
-        self.totals.add(_totals(policies.join(touched.distinct(), "policy_id", "left_semi"), costs), version)
-        return self.totals.read()
+            self.totals.replace(claim_totals(costs).fillna(0), version)
+            return
+        touched = changes.selectExpr("explode(array(policy_id, previous_policy_id)) AS policy_id").dropna()
+        totals = claim_totals(narrowed_to(costs, touched, "policy_id"))
+        self.totals.add(touched.distinct().join(totals, "policy_id", "left").fillna(0), version)
 
-
-def _totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
-    return with_claim_totals(policies, claims).select("policy_id", *CLAIM_TOTALS, "loss_ratio")
+    def totals_of(self, policies: DataFrame) -> DataFrame:
+        """The stored totals of each of today's `policies`, with the loss ratio at today's premium."""
+        return with_totals(policies, self.totals.read()).select("policy_id", *CLAIM_TOTALS, "loss_ratio")

@@ -29,9 +29,18 @@ def with_claim_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
     Claims are added up before the join, so a policy with millions of them is still one row in it.
     """
+    return with_totals(policies, claim_totals(claims))
+
+
+def claim_totals(claims: DataFrame) -> DataFrame:
+    """The totals of each policy_id that has claims."""
     if "fraud_label" not in claims.columns:
         claims = claims.withColumn("fraud_label", F.lit(None).cast("int"))
-    totals = claims.groupBy("policy_id").agg(*[F.expr(f"{sql} AS {name}") for name, sql in CLAIM_TOTALS.items()])
+    return claims.groupBy("policy_id").agg(*[F.expr(f"{sql} AS {name}") for name, sql in CLAIM_TOTALS.items()])
+
+
+def with_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:
+    """Like `with_claim_totals`, from totals that are added up already."""
     joined = lookup(policies, totals, "policy_id").fillna(0, list(CLAIM_TOTALS))
     return joined.withColumn("loss_ratio", ratio("total_claim_amount_per_policy", "annual_premium"))
 

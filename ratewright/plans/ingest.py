@@ -22,10 +22,12 @@ def claim_files_ingest(
 
     The files come from the table `csv_files`, or with `loose_files` are all files below `source_dir`.
     """
-    parsed = materialize(branch_loads.parse_claims(_delivery(spark, source_dir, "claims", loose_files)))
+    delivery = _delivery(spark, source_dir, "claims", loose_files)
+    parsed = materialize(branch_loads.parse_claims(delivery))
     Outputs(spark, output_dir).write_all(
         {
             "branch_claims": lambda: branch_loads.good_rows(parsed),
+            "skipped_claim_files": lambda: branch_loads.skipped_files(delivery),
             "quarantined_claim_lines": lambda: branch_loads.bad_lines(parsed),
         }
     )
@@ -45,6 +47,7 @@ def policy_files_ingest(
         {
             "branch_policies": lambda: branch_loads.good_rows(parsed),
             "quarantined_policy_lines": lambda: branch_loads.bad_lines(parsed),
+            "skipped_policy_files": lambda: branch_loads.skipped_files(delivery),
             "refused_policy_files": lambda: branch_loads.refused_policy_files(delivery),
         }
     )
@@ -65,12 +68,16 @@ def policy_master_refresh(spark: SparkSession, source_dir: str, *, output_dir: s
     """Merge the claim updates, and recompute the stored totals of the policies that claims came to or left."""
     sources, store = Sources(spark, source_dir), ClaimStore(Outputs(spark, output_dir))
     store.load_if_empty(sources.claims)
-    store.refresh_totals(sources.policies)
+    store.refresh_totals()
     store.merge(sources.read("claim_updates"))
-    return store.refresh_totals(sources.policies)
+    store.refresh_totals()
+    return store.totals_of(sources.policies)
 
 
 def _delivery(spark: SparkSession, source_dir: str, kind: str, loose_files: bool) -> Delivery:
     if loose_files:
-        return Delivery.from_folder(spark, source_dir)
+        delivery = Delivery.from_folder(spark, source_dir)
+        if delivery.hidden:
+            log.warning("%d hidden files were skipped, such as %s.", len(delivery.hidden), delivery.hidden[0])
+        return delivery
     return Delivery.from_texts(Sources(spark, source_dir).read("csv_files").where(F.col("file_kind") == kind))
