@@ -76,7 +76,8 @@ def stream_policy_totals(
         parts = claims.selectExpr("policy_id", *addends, "claim_date AS last_claim_date")
         if totals.exists():
             touched = claims.select("policy_id").distinct()
-            parts = parts.union(totals.read().join(touched, "policy_id", "left_semi").select(parts.columns))
+            stored = totals.read(lambda rows: narrowed_to(rows, claims, "policy_id"))
+            parts = parts.union(stored.join(touched, "policy_id", "left_semi").select(parts.columns))
         merged = parts.groupBy("policy_id").agg(
             *[F.sum(name).alias(name) for name in POLICY_SUMS], F.max("last_claim_date").alias("last_claim_date")
         )

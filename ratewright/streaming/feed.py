@@ -1,8 +1,8 @@
 """Following a feed of files so that every record counts exactly once, however often or late it is delivered.
 
 No lateness is too great, so a watermark cannot bound the state that `dropDuplicates` would need.
-Each micro-batch is instead checked against a table of the records received so far. That table lives
-in shared storage rather than on the executors, and copies are added up before they are shuffled.
+Each micro-batch is instead checked against a table of the keys received so far. That table lives in
+shared storage rather than on the executors, is compacted as it grows, and is scanned but not shuffled.
 
 All tables are written under the number of the micro-batch. When Spark replays a batch after a stop,
 the writes that had completed are skipped and the others are made up for.
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.operators.joins import narrowed_to
 from ratewright.sources import schemas, storage
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import locate
@@ -23,6 +24,9 @@ from ratewright.sources.tables import Table
 
 MAX_FILES_PER_BATCH = 1000
 
+# A batch's keys are described to the scan of the history as at most this many ranges.
+KEY_RANGES = 16
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -61,13 +65,12 @@ def follow(
     Without `interval`, this returns once the files that are there have been processed. With one, such
     as "1 minute", it keeps looking for new files until the query is stopped.
     """
-    spark, received = feed.sparkSession, progress.table("received")
+    spark, latest, received = feed.sparkSession, progress.table("latest_batch"), progress.table("received_keys")
     records = feed.select(key, *columns)
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         with cleaned_up(spark):
-            process(Arrivals(received.add(_marked(batch, key, received), version), version))
+            process(take_in(batch, key, latest, received, batch_id + 1))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = records.writeStream.foreachBatch(process_batch).trigger(**trigger)
@@ -77,11 +80,31 @@ def follow(
         process_batch(small_table(spark, [], records.schema), -1)
 
 
-def _marked(batch: DataFrame, key: str, received: Table) -> DataFrame:
+def take_in(batch: DataFrame, key: str, latest: Table, received: Table, version: int) -> Arrivals:
+    """Store the batch's distinct records in `latest`, marked as new or not, and add the new keys to `received`."""
     distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
-    if not received.exists():
-        return distinct.withColumn("is_new", F.lit(True))
-    # Keys rise over time, so the batch's range lets Parquet statistics skip most of the history.
-    first, last = batch.agg(F.min(key), F.max(key)).collect()[0]
-    known = received.read().where(F.col("is_new") & F.col(key).between(first, last)).selectExpr(key, "false AS is_new")
-    return distinct.join(known, key, "left").fillna(True, ["is_new"])
+    if received.exists():
+        known = known_keys(batch, key, received).withColumn("is_new", F.lit(False))
+        marked = distinct.join(known, key, "left").fillna(True, ["is_new"])
+    else:
+        marked = distinct.withColumn("is_new", F.lit(True))
+    arrivals = Arrivals(latest.replace(marked, version), version)
+    received.add(arrivals.new.select(key).sortWithinPartitions(key), version)
+    if received.is_fragmented():
+        received.compact()
+    return arrivals
+
+
+def known_keys(batch: DataFrame, key: str, received: Table) -> DataFrame:
+    """The part of the history that holds the batch's keys.
+
+    Keys rise over time, so Parquet statistics can skip most of it. The batch's keys are given as several ranges,
+    since a single one would span the whole history as soon as one old record is delivered again.
+    """
+    first, last = batch.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        return received.read().limit(0)
+    step = (last - first) // KEY_RANGES + 1
+    ranges = batch.groupBy(F.expr(f"{key} DIV {step}")).agg(F.min(key), F.max(key)).dropna().collect()
+    is_near = " OR ".join(f"{key} BETWEEN {low} AND {high}" for _, low, high in ranges)
+    return narrowed_to(received.read().where(is_near), batch, key)

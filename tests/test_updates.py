@@ -6,6 +6,7 @@ import pytest
 
 from ratewright.plans import ingest, ingest_sql
 from ratewright.sources import storage
+from ratewright.sources.tables import MAX_CHANGE_SETS, Table
 from ratewright.streaming import claims, claims_sql, feed
 from tests import books
 from tests.compare import assert_same_rows, frame, output, run_sql
@@ -47,6 +48,31 @@ def test_batched_late_repeated_and_interrupted_updates_equal_a_rebuild(spark, od
     assert_same_rows(merged, run_sql(odd_book, ingest_sql.CLAIM_UPDATES_UPSERT))
 
 
+def test_refreshed_totals_follow_added_removed_and_repriced_policies(spark, tmp_path):
+    tables = books.odd_tables()
+    repriced = [policy | {"annual_premium": 123.0} for policy in tables["policies"][50:]]
+    for name, policies in {"before": tables["policies"][:-50], "after": repriced}.items():
+        folder = books.write(tmp_path / name, **tables | {"policies": policies})
+        totals = ingest.policy_master_refresh(spark, folder, output_dir=tmp_path / "store")
+    assert_same_rows(totals, run_sql(folder, ingest_sql.POLICY_MASTER_REFRESH))
+
+
+def test_an_old_stream_opens_few_folders_and_does_not_shuffle_its_history(spark, spark_settings, tmp_path):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    latest, received = Table(spark, tmp_path / "latest"), Table(spark, tmp_path / "received")
+    for version in range(1, 101):
+        batch = spark.range(100 * version, 100 * version + 100, numPartitions=1)
+        if version % 11:
+            received.add(batch, version)
+        else:
+            feed.take_in(batch, "id", latest, received, version)
+    assert len(received.folders()) <= MAX_CHANGE_SETS and received.read().count() == 10_000
+    with_old_key = spark.range(10_100, 10_200).union(spark.range(107, 108))
+    known = feed.known_keys(with_old_key, "id", received)
+    assert known.collect() == [(107,)] and not any(str(tmp_path) in path for path in known.inputFiles())
+    assert feed.take_in(with_old_key, "id", latest, received, 101).new.count() == 100
+
+
 @pytest.mark.parametrize(
     ("name", "source", "table"),
     [
