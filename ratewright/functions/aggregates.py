@@ -65,3 +65,8 @@ def poisson_deviance(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     actual, predicted = named(actual), named(predicted)
     log_term = F.when(actual > 0, actual * F.ln(actual / predicted)).otherwise(0.0)
     return F.avg(2 * (log_term - actual + predicted))
+
+
+def merge_batch(batches: int = 1024) -> Column:
+    """A key to merge the sketches of many tasks in two levels, so that no task gets those of all the others."""
+    return F.spark_partition_id() % batches

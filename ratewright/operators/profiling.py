@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.aggregates import merge_batch
 from ratewright.functions.columns import named, quoted
 from ratewright.operators.levels import by_level
-from ratewright.session import task_slots
 from ratewright.sources.scratch import small_table
 
 PREVIEW_ROWS = 5
@@ -37,12 +37,11 @@ def distinct_profile(rows: DataFrame) -> DataFrame:
     fewer are counted again exactly, which is cheap just because they have so few.
     """
     sketches = [
-        f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS}))"
+        F.expr(f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS}) AS {name}")
         for name in map(quoted, rows.columns)
     ]
-    # One task merges the sketches of all partitions, so their number must not grow with the data.
-    few_partitions = rows.coalesce(4 * task_slots(rows.sparkSession))
-    estimates = dict(zip(rows.columns, few_partitions.selectExpr(*sketches).collect()[0], strict=True))
+    merged = [F.hll_sketch_estimate(F.hll_union_agg(named(name))).alias(name) for name in rows.columns]
+    estimates = rows.withColumn("_batch", merge_batch()).groupBy("_batch").agg(*sketches).agg(*merged).first().asDict()
     doubtful = [name for name, estimate in estimates.items() if 0 < estimate < 3]
     settled = [(name, estimate) for name, estimate in estimates.items() if name not in doubtful]
     profile = small_table(rows.sparkSession, settled, "column_name string, distinct_estimate bigint")

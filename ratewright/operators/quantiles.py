@@ -13,9 +13,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.aggregates import merge_batch
 from ratewright.functions.columns import named, quoted
-from ratewright.operators.ordering import number_array, with_row_number
-from ratewright.session import task_slots
+from ratewright.operators.ordering import with_row_number
 from ratewright.sources.scratch import materialize, small_table
 
 # A task gathers about this many values per position at most, and a whole column only if it is far shorter still.
@@ -26,11 +26,8 @@ MAX_UNSAMPLED = 10_000
 # in ten billion then misses, which the last scan would notice and report.
 MARGIN_DEVIATIONS = 7
 
-# Merging `approx_percentile` sketches takes time quadratic in their number, so a cluster with more cores
-# than this sketches a sample. Sketch and sample each move a rank by at most one part in SKETCH_ACCURACY.
-MAX_SKETCHES = 64
-SKETCH_ACCURACY = 2000
-SKETCHED_ROWS = (MARGIN_DEVIATIONS * SKETCH_ACCURACY // 2) ** 2
+# A KLL sketch of this size moves a rank by under 0.04% in 99 cases of 100, and by 0.1% next to never.
+SKETCH_SIZE = 8192
 
 MAX_BROADCAST_GROUPS = 10_000
 
@@ -71,13 +68,15 @@ def exact_quantiles(
 
 def approximate_quantiles(rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact `size` and the `quantiles` of the non-null values, within 0.1% of their rank."""
-    rows, size = rows.select(*by, value).dropna(), "count(*)"
-    if task_slots(rows.sparkSession) > MAX_SKETCHES:
-        rows, size = materialize(rows), "bigint(coalesce(first(count), 0))"
-        counted = _GroupConstants(rows.groupBy(*by).count(), by).added_to(rows)
-        rows = counted.where(F.rand(0) * F.col("count") < SKETCHED_ROWS).repartition(MAX_SKETCHES)
-    sketch = f"approx_percentile({value}, {number_array(shares, 'DOUBLE')}, {SKETCH_ACCURACY})"
-    return rows.coalesce(MAX_SKETCHES).groupBy(*by).agg(F.expr(f"{size} AS size"), F.expr(f"{sketch} AS quantiles"))
+    batches = rows.select(*by, value).dropna().withColumn("_batch", merge_batch()).groupBy(*by, "_batch")
+    sketched = batches.agg(
+        F.count("*").alias("size"), F.expr(f"kll_sketch_agg_double(double({value}), {SKETCH_SIZE}) AS sketch")
+    )
+    merged = sketched.groupBy(*by).agg(
+        F.expr("coalesce(sum(size), 0) AS size"), F.expr(f"kll_merge_agg_double(sketch, {SKETCH_SIZE}) AS sketch")
+    )
+    quantiles = f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{share!r}D' for share in shares)}))"
+    return merged.selectExpr(*by, "size", f"IF(size > 0, {quantiles}, NULL) AS quantiles")
 
 
 def rank_at_least(rows: DataFrame, positions: Sequence[Position], tiebreak: str) -> list[Column]:

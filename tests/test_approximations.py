@@ -4,6 +4,7 @@ import pytest
 
 from ratewright.insurance.pricing import RISK_SEGMENTS
 from ratewright.operators.classification import approximate_auc_by_group
+from ratewright.operators.quantiles import approximate_quantiles
 from ratewright.plans import exploration, fraud, pricing, warehouse, warehouse_sql
 from tests import books, brute_force
 from tests.compare import frame, run_sql
@@ -64,3 +65,9 @@ def test_crowded_scores_get_their_exact_auc(spark):
     found = frame(approximate_auc_by_group(spark.createDataFrame(rows), "label", "score", "name"), "name")
     assert found["auc"][0] == pytest.approx(brute_force.auc(labels, scores["crowded"]), abs=1e-12)
     assert found["auc"][1] == pytest.approx(brute_force.auc(labels, scores["spread"]), abs=0.005)
+
+
+def test_sketches_of_a_thousand_tasks_keep_their_rank_error(spark):
+    size, shares = 3_000_000, [0.001, 0.25, 0.5, 0.9]
+    found = approximate_quantiles(spark.range(size, numPartitions=1100), "id", shares).first()
+    assert found["size"] == size and np.divide(found.quantiles, size) == pytest.approx(shares, abs=0.001)
