@@ -5,7 +5,8 @@ of its digits in the upper tail of a very large table.
 """
 
 import math
-from statistics import NormalDist
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,15 +16,43 @@ from pyspark.sql import functions as F
 # Above this shape, the cube of a normal variable (Wilson and Hilferty, 1931) matches the gamma to nine digits.
 _NEARLY_NORMAL_SHAPE = 1e6
 
+# The numerators and denominators of Wichura's (1988) algorithm AS 241, from the highest power down: for the centre
+# of the normal distribution, for its tails, and for tails beyond exp(-25).
+_CENTRE = (
+    (2509.0809287301227, 33430.57558358813, 67265.7709270087, 45921.95393154987,
+     13731.69376550946, 1971.5909503065513, 133.14166789178438, 3.3871328727963665),
+    (5226.495278852854, 28729.085735721943, 39307.89580009271, 21213.794301586597,
+     5394.196021424751, 687.1870074920579, 42.31333070160091, 1.0),
+)
+_TAIL = (
+    (7.745450142783414e-4, 0.022723844989269184, 0.2417807251774506, 1.2704582524523684,
+     3.6478483247632045, 5.769497221460691, 4.630337846156546, 1.4234371107496835),
+    (1.0507500716444169e-9, 5.475938084995345e-4, 0.015198666563616457, 0.14810397642748008,
+     0.6897673349851, 1.6763848301838038, 2.053191626637759, 1.0),
+)
+_FAR_TAIL = (
+    (2.0103343992922881e-7, 2.7115555687434876e-5, 0.0012426609473880784, 0.026532189526576124,
+     0.29656057182850487, 1.7848265399172913, 5.463784911164114, 6.657904643501103),
+    (2.0442631033899397e-15, 1.421511758316446e-7, 1.8463183175100548e-5, 7.868691311456133e-4,
+     0.014875361290850615, 0.1369298809227358, 0.599832206555888, 1.0),
+)
+_CENTRE_REACH = 0.425
+
+
+def _rational(coefficients: Sequence[Sequence[float]], x: Column | np.ndarray) -> Column | np.ndarray:
+    numerator, denominator = (reduce(lambda total, term: x * total + term, terms) for terms in coefficients)
+    return numerator / denominator
 
-def normal_quantile(tail: Column, upper: Column) -> Column:
-    """The standard normal value beyond which lies the probability `tail`."""
-
-    @F.pandas_udf("double")
-    def quantile(tails: pd.Series, uppers: pd.Series) -> pd.Series:
-        return pd.Series(normal_quantiles(tails.to_numpy(), uppers.to_numpy()))
 
-    return quantile(tail, upper)
+def normal_quantile(tail: Column, upper: Column) -> Column:
+    """The standard normal value beyond which lies the probability `tail`, which should be a plain column."""
+    inward, depth = 0.5 - tail, F.sqrt(-F.log(tail))
+    distance = (
+        F.when(inward <= _CENTRE_REACH, inward * _rational(_CENTRE, _CENTRE_REACH**2 - inward * inward))
+        .when(depth <= 5, _rational(_TAIL, depth - 1.6))
+        .otherwise(_rational(_FAR_TAIL, depth - 5))
+    )
+    return distance * F.when(upper, 1).otherwise(-1) + 0
 
 
 def gamma_quantile(tail: Column, upper: Column, shape: float, scale: float) -> Column:
@@ -37,8 +66,10 @@ def gamma_quantile(tail: Column, upper: Column, shape: float, scale: float) -> C
 
 
 def normal_quantiles(tail: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    lower = np.fromiter(map(NormalDist().inv_cdf, tail.tolist()), float, len(tail))
-    return np.where(upper, -lower, lower)
+    inward, depth = 0.5 - tail, np.sqrt(-np.log(tail))
+    in_tails = np.where(depth <= 5, _rational(_TAIL, depth - 1.6), _rational(_FAR_TAIL, depth - 5))
+    distance = np.where(inward <= _CENTRE_REACH, inward * _rational(_CENTRE, _CENTRE_REACH**2 - inward**2), in_tails)
+    return np.where(upper, distance, -distance)
 
 
 def gamma_quantiles(tail: np.ndarray, upper: np.ndarray, shape: float) -> np.ndarray:

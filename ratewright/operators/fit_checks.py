@@ -69,7 +69,7 @@ def _qq_points(rows: DataFrame, value: str, quantile: Callable[[Column, Column],
                  WHEN {from_end} = 1 THEN -expm1(ln(0.5D) / n_total)
                  ELSE ({from_end} - 0.3175D) / (n_total + 0.365D) END"""
     )
-    theoretical = quantile(tail, F.expr("2 * position > n_total + 1")).alias("theoretical_quantile")
-    points = materialize(ranked.select("position", value, theoretical))
+    theoretical = quantile(F.col("tail"), F.expr("2 * position > n_total + 1")).alias("theoretical_quantile")
+    points = materialize(ranked.withColumn("tail", tail).select("position", value, theoretical))
     line = points.agg(*trend_line("theoretical_quantile", value)).collect()[0]
     return points.withColumns({name: F.lit(number).cast("double") for name, number in line.asDict().items()})

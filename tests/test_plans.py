@@ -1,10 +1,12 @@
 """The physical plans have the shape on which the jobs' behaviour at scale depends."""
 
 import re
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright.functions.distributions import normal_quantile
 from ratewright.insurance import designs, masters
 from ratewright.operators import joins
 from ratewright.plans import (
@@ -137,3 +139,10 @@ def test_a_batch_is_broadcast_only_while_it_is_small(spark, spark_settings, monk
     large = spark.range(100)
     assert joins.narrowed_to(large, spark.range(3), "id").count() == 3
     assert joins.narrowed_to(large, spark.range(4), "id") is large
+
+
+def test_normal_quantiles_are_exact_and_need_no_python(spark):
+    tails = [0.5, 0.3, 0.075, 0.07, 1e-5, 1e-11, 1e-12, 1e-200]
+    quantiles = spark.range(1).select(F.explode(F.lit(tails))).select(normal_quantile(F.col("col"), F.lit(False)))
+    assert [row[0] for row in quantiles.collect()] == pytest.approx(list(map(NormalDist().inv_cdf, tails)), rel=1e-14)
+    assert "Python" not in final_plan(quantiles)
