@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.columns import uniform
 from ratewright.functions.matrices import to_arrays, to_matrix
+from ratewright.operators.joins import matched
 from ratewright.session import shuffle_width
 from ratewright.sources.scratch import materialize
 
@@ -25,6 +26,9 @@ POINTS_PER_CELL = 100_000
 MIN_POINTS_PER_CELL = 500
 CELLS_PER_TASK = 4
 
+# The visitors of a cell come in parties of about this size, each of which meets its own copy of the residents.
+VISITORS_PER_PARTY = 200_000
+
 # The cuts come from a sample of this many points per cell, which bounds what is collected and broadcast.
 SAMPLE_PER_CELL = 32
 MAX_CELLS = 32_768
@@ -97,8 +101,9 @@ def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
     if most_copies != count + 1:
         return found
     groups = stand_ins.groupBy("features").agg(F.sort_array(F.collect_list("id")).alias("first"))
-    crowds = materialize(groups.where(F.size("first") > count))
-    left_out = points.join(crowds, "features").where("id > array_max(first)")
+    crowds = groups.where(F.size("first") > count).selectExpr("xxhash64(features) AS spot", "features AS at", "first")
+    in_crowds = matched(points.withColumn("spot", F.xxhash64("features")), materialize(crowds), "spot")
+    left_out = in_crowds.where("features = at AND id > array_max(first)")
     listed = left_out.select("id", F.posexplode(F.slice("first", 1, count)).alias("index", "neighbour"))
     return found.union(listed.selectExpr("id", "index + 1 AS rank", "neighbour", "0D AS distance"))
 
@@ -123,11 +128,16 @@ def _search(points: DataFrame, size: int, count: int) -> DataFrame:
         )
     )
     visitors = at_home.selectExpr("explode(visits) AS cell", "id", "features", "element_at(distances, -1) AS radius")
-    residents = at_home.selectExpr("cell AS host", "id AS resident", "features AS place")
+    # One row per cell, so it is as bounded as the cuts are.
+    parties = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_PARTY).alias("parties")))
+    visitors = visitors.join(parties, "cell").withColumn("party", F.expr("pmod(xxhash64(id), parties)"))
+    residents = at_home.join(parties, "cell").selectExpr(
+        "cell AS host", "explode(sequence(0, parties - 1)) AS copy", "id AS resident", "features AS place"
+    )
     abroad = (
-        visitors.repartition(tasks, "cell")
-        .groupBy("cell")
-        .cogroup(residents.repartition(tasks, "host").groupBy("host"))
+        visitors.repartition(tasks, "cell", "party")
+        .groupBy("cell", "party")
+        .cogroup(residents.repartition(tasks, "host", "copy").groupBy("host", "copy"))
         .applyInArrow(lambda guests, hosts: _search_abroad(count, guests, hosts), lists)
     )
     candidates = abroad.union(at_home.select(abroad.columns)).selectExpr(
@@ -147,14 +157,15 @@ def _search_home(cuts: Broadcast, count: int, residents: pa.Table) -> pa.Table:
     residents = residents.sort_by("id")
     ids, points = residents["id"].to_numpy(), to_matrix(residents["features"])
     neighbours, distances = _nearest(ids, points, np.full(len(ids), np.inf), ids, points, count)
-    visits = [[] for _ in ids]
-    for cell, members in Cells(cuts.value).within(points, distances[:, -1]):
-        if cell != residents["cell"][0].as_py():
-            for member in members:
-                visits[member].append(cell)
+    in_reach = dict(Cells(cuts.value).within(points, distances[:, -1]))
+    in_reach[residents["cell"][0].as_py()] = np.empty(0, np.intp)
+    visitor = np.concatenate(list(in_reach.values()))
+    visited = np.repeat(np.fromiter(in_reach, np.int64), [len(members) for members in in_reach.values()])
+    order = np.argsort(visitor)
+    visits = pa.ListArray.from_arrays(np.searchsorted(visitor[order], np.arange(len(ids) + 1)), visited[order])
     lists = {"id": ids, "neighbours": to_arrays(neighbours), "distances": to_arrays(distances)}
     place = {"features": residents["features"], "cell": residents["cell"]}
-    return pa.table({**lists, **place, "visits": pa.array(visits, pa.list_(pa.int64()))})
+    return pa.table({**lists, **place, "visits": visits})
 
 
 def _search_abroad(count: int, guests: pa.Table, hosts: pa.Table) -> pa.Table:
