@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.columns import ColumnOrName, named, quoted
-from ratewright.models.newton import LOGISTIC, Family, maximise_likelihood
+from ratewright.models.newton import LOGISTIC, Course, Family, maximise_likelihood
 from ratewright.operators.encoding import FeatureLayout
 from ratewright.sources.scratch import small_table
 
@@ -16,7 +16,8 @@ INTERCEPT = "const"
 TOP_TERMS = 10
 
 _SAVED_COLUMNS = """
-    family string, position int, term string, category string, level string, coefficient double, std_error double
+    family string, position int, term string, category string, level string, coefficient double, std_error double,
+    rank int, steps int, converged boolean
 """
 
 
@@ -28,6 +29,7 @@ class LinearModel:
     layout: FeatureLayout
     coefficients: tuple[float, ...]
     std_errors: tuple[float | None, ...]
+    course: Course
 
     @classmethod
     def fit(
@@ -52,9 +54,10 @@ class LinearModel:
             *[layout.level_number(category).alias(f"level_{index}") for index, category in enumerate(levels)],
         )
         level_counts = [len(names) for names in levels.values()]
-        coefficients, errors = maximise_likelihood(examples, family, len(layout.names) + 1, level_counts, penalty)
+        terms = len(layout.names) + 1
+        coefficients, errors, course = maximise_likelihood(examples, family, terms, level_counts, penalty)
         known_errors = [None if math.isnan(error) else error for error in errors.tolist()]
-        return cls(family.name, layout, tuple(coefficients.tolist()), tuple(known_errors))
+        return cls(family.name, layout, tuple(coefficients.tolist()), tuple(known_errors), course)
 
     @property
     def terms(self) -> list[str]:
@@ -99,7 +102,7 @@ class LinearModel:
             (self.family, position, term, *origins[position], self.coefficients[position], self.std_errors[position])
             for position, term in enumerate(self.terms)
         ]
-        return small_table(spark, rows, _SAVED_COLUMNS)
+        return small_table(spark, [(*row, *self.course) for row in rows], _SAVED_COLUMNS)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
@@ -110,4 +113,4 @@ class LinearModel:
                 levels[term.category] = (*levels.get(term.category, ()), term.level)
         layout = FeatureLayout(tuple(term.term for term in terms[1:] if term.category is None), levels)
         coefficients, errors = zip(*((term.coefficient, term.std_error) for term in terms), strict=True)
-        return cls(terms[0].family, layout, coefficients, errors)
+        return cls(terms[0].family, layout, coefficients, errors, Course(*(terms[0][name] for name in Course._fields)))

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from ratewright.errors import UnsuitableDataError
 from ratewright.functions.matrices import to_arrays, to_matrix
+from ratewright.session import setting
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +71,14 @@ GAMMA = Family("gamma", _gamma, np.log, has_dispersion=True)
 LOGISTIC = Family("logistic", _logistic, np.zeros_like)
 
 
+class Course(NamedTuple):
+    """How a fit went: its number of independent terms, its steps, and whether they reached the maximum."""
+
+    rank: int
+    steps: int
+    converged: bool
+
+
 @dataclass(frozen=True)
 class _Sums:
     rows: float
@@ -80,7 +90,7 @@ class _Sums:
 
 def maximise_likelihood(
     examples: DataFrame, family: Family, terms: int, level_counts: Sequence[int] = (), penalty: float = 0.0
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, Course]:
     """Coefficients and standard errors, intercept first, for the stored table `examples`.
 
     Its columns are target, offset, weight, the array `numbers`, and then one per category of
@@ -89,8 +99,8 @@ def maximise_likelihood(
     `penalty` times half the sum of all squared coefficients is added to the loss. A term that is
     constant or follows from earlier ones gets the coefficient 0 and the standard error NaN.
     """
-    if terms > MAX_TERMS:
-        raise UnsuitableDataError(f"A regression can have {MAX_TERMS} terms, but this one would have {terms}.")
+    if terms > int(setting(examples.sparkSession, "maxTerms", MAX_TERMS)):
+        raise UnsuitableDataError(f"This regression would have {terms} terms, more than spark.ratewright.maxTerms.")
     partitions = examples.rdd.getNumPartitions()
 
     def scan(at: np.ndarray | None) -> _Sums:
@@ -102,8 +112,9 @@ def maximise_likelihood(
     used = _independent_terms(first.curvature + ridge)
     accepted, accepted_loss = np.zeros(terms), first.loss
     step = _inverse(first.curvature + ridge, used) @ first.gradient
-    best = first
-    for _ in range(MAX_STEPS):
+    best, steps, converged = first, 0, False
+    while steps < MAX_STEPS and not converged:
+        steps += 1
         trial = accepted + step
         sums = scan(trial)
         loss = sums.loss + penalty * (trial @ trial) / 2
@@ -113,9 +124,9 @@ def maximise_likelihood(
         accepted, accepted_loss, best = trial, loss, sums
         gradient = sums.gradient - penalty * trial
         step = _inverse(sums.curvature + ridge, used) @ gradient
-        if gradient @ step < _CONVERGED:
-            accepted = accepted + step
-            break
+        converged = bool(gradient @ step < _CONVERGED)
+    if converged:
+        accepted = accepted + step
     else:
         log.warning("The %s model has not converged after %d steps.", family.name, MAX_STEPS)
 
@@ -125,7 +136,8 @@ def maximise_likelihood(
         covariance = _inverse(first.curvature, used) * (best.squared_residuals / spare_rows if spare_rows else np.nan)
     else:
         covariance = _inverse(best.curvature + ridge, used)
-    return accepted, np.where(used, np.sqrt(np.abs(covariance.diagonal())), np.nan)
+    errors = np.where(used, np.sqrt(np.abs(covariance.diagonal())), np.nan)
+    return accepted, errors, Course(int(used.sum()), steps, converged)
 
 
 def _collected(partials: DataFrame, partitions: int, terms: int) -> _Sums:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.errors import UnsuitableDataError
 from ratewright.functions.columns import named, quoted
 from ratewright.operators.levels import by_level
+from ratewright.session import setting
 
 # Every level becomes an entry in every row, so more than this is an identifier, not a category.
 MAX_LEVELS = 10_000
@@ -30,9 +31,12 @@ class FeatureLayout:
         cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str], drop_first: bool = True
     ) -> "FeatureLayout":
         """Find each category's levels in code point order. The first is the baseline and has no indicator."""
-        found = by_level(rows, categories).distinct().take(MAX_LEVELS + 1) if categories else []
-        if len(found) > MAX_LEVELS:
-            raise UnsuitableDataError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels to encode.")
+        most = int(setting(rows.sparkSession, "maxLevels", MAX_LEVELS))
+        found = by_level(rows, categories).distinct().take(most + 1) if categories else []
+        if len(found) > most:
+            raise UnsuitableDataError(
+                f"{', '.join(categories)} have more than {most} levels to encode; see spark.ratewright.maxLevels."
+            )
         levels = {name: sorted(row.level for row in found if row.dimension == name) for name in categories}
         return cls(tuple(numeric), {name: tuple(values[drop_first:]) for name, values in levels.items()})
 
@@ -98,12 +102,6 @@ def text_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string" and name not in exclude]
 
 
-def one_hot(rows: DataFrame, categories: Sequence[str] | None = None, drop_first: bool = True) -> DataFrame:
-    """Replace `categories`, by default all text columns, with indicator columns."""
-    categories = text_columns(rows) if categories is None else categories
-    return FeatureLayout.fit(rows, (), categories, drop_first).one_hot(rows)
-
-
 def decoded(rows: DataFrame, category: str, default: str) -> Column:
     """The level named by a row's first set `<category>_<level>` column, or `default` if none is set."""
     prefix = f"{category}_"

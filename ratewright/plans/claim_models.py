@@ -5,11 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.insurance import claim_models, designs, masters, studies
-from ratewright.models.linear import TOP_TERMS
+from ratewright.models import fit_statistics
+from ratewright.models.linear import TOP_TERMS, LinearModel
 from ratewright.operators.fit_checks import normal_qq
 from ratewright.operators.sampling import SEED, TEST_SHARE, falls_in_test
+from ratewright.session import run_together
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources
+from ratewright.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +47,7 @@ def frequency_model_run(
             "frequency_model": lambda: model.to_table(spark),
             "frequency_top_terms": lambda: model.coefficient_table(spark, TOP_TERMS),
             "frequency_significance": lambda: model.significance_table(spark),
+            "frequency_fit": lambda: _fit_table(spark, [_frequency_fit(training, model)]),
             "frequency_test_metrics": lambda: claim_models.frequency_metrics(scored.where("is_test")),
             "frequency_training_dispersion": lambda: studies.claim_count_dispersion(training, "claim_count"),
         }
@@ -55,8 +59,8 @@ def frequency_model_run(
 
 def frequency_score_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how well a scored book's predicted claim counts match the real ones."""
-    book = Sources(spark, source_dir).scored_book()
-    return claim_models.frequency_metrics(book, "number_of_claims", "expected_claim_frequency")
+    book = Sources(spark, source_dir).book_with("claim_count", "expected_claim_frequency")
+    return claim_models.frequency_metrics(book, "claim_count", "expected_claim_frequency")
 
 
 def severity_design(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,15 +84,15 @@ def severity_model_run(
 ) -> DataFrame:
     """Train, test and save the claim severity model, and return each claim's expected amount and residual."""
     design = read_severity_design(Sources(spark, source_dir))
-    rows = design.rows.withColumn("is_test", falls_in_test("claim_id", test_share, seed))
-    model = claim_models.fit_severity(rows.where("NOT is_test"), design.layout)
-    scored = claim_models.with_residuals(rows, model)
+    model, scored = _severity_with_holdout(design, test_share, seed)
     test = scored.where("is_test")
     Outputs(spark, output_dir).write_all(
         {
             "severity_model": lambda: model.to_table(spark),
             "severity_top_terms": lambda: model.coefficient_table(spark, TOP_TERMS),
             "severity_significance": lambda: model.significance_table(spark),
+            "severity_fit": lambda: _fit_table(spark, [_severity_fit(scored.where("NOT is_test"), model)]),
+            "severity_test_residual_qq": lambda: normal_qq(test, "residual"),
             "severity_test_metrics": lambda: claim_models.severity_metrics(test),
             "severity_test_residual_tails": lambda: claim_models.residual_tails(test),
             "severity_test_residual_histogram": lambda: claim_models.residual_histogram(test),
@@ -113,11 +117,66 @@ def severity_residual_diagnostics(spark: SparkSession, source_dir: str, *, outpu
 
 def severity_score_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how well a scored book's predicted severity matches the real average cost per claim."""
-    with_losses = Sources(spark, source_dir).scored_book().where("number_of_claims > 0 AND total_claim_amount > 0")
-    rows = with_losses.selectExpr("total_claim_amount / number_of_claims AS severity", "expected_claim_severity")
+    loss = "total_claim_amount_per_policy"
+    book = Sources(spark, source_dir).book_with("claim_count", loss, "expected_claim_severity")
+    rows = book.where(f"claim_count > 0 AND {loss} > 0").withColumn("severity", book[loss] / book.claim_count)
     return claim_models.severity_metrics(rows, "severity", "expected_claim_severity", "policy_count")
 
 
+def claim_model_fit_summary(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Judge both regressions over the whole book before pricing with them: deviance, likelihood and convergence.
+
+    Also written are the significance of each term, and the Q-Q points of a severity model's held-out residuals.
+    """
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    readers = {"frequency": lambda: read_frequency_design(sources), "severity": lambda: read_severity_design(sources)}
+    policies, claims = run_together(spark, readers).values()
+
+    def frequency() -> tuple:
+        model = claim_models.fit_frequency(policies.rows, policies.layout)
+        outputs.write("frequency_significance", model.significance_table(spark))
+        return _frequency_fit(policies.rows, model)
+
+    def severity() -> tuple:
+        model = claim_models.fit_severity(claims.rows, claims.layout)
+        outputs.write("severity_significance", model.significance_table(spark))
+        return _severity_fit(claims.rows, model)
+
+    def held_out() -> None:
+        _, scored = _severity_with_holdout(claims, test_share, seed)
+        outputs.write("severity_test_residual_qq", normal_qq(scored.where("is_test"), "residual"))
+
+    fits = run_together(spark, {"frequency": frequency, "severity": severity, "held_out": held_out})
+    return outputs.write("claim_model_fits", _fit_table(spark, [fits["frequency"], fits["severity"]]))
+
+
+def _severity_with_holdout(design: designs.Design, test_share: float, seed: int) -> tuple[LinearModel, DataFrame]:
+    rows = design.rows.withColumn("is_test", falls_in_test("claim_id", test_share, seed))
+    model = claim_models.fit_severity(rows.where("NOT is_test"), design.layout)
+    return model, claim_models.with_residuals(rows, model)
+
+
+def _frequency_fit(rows: DataFrame, model: LinearModel) -> tuple:
+    figures = fit_statistics.poisson_statistics(rows, model, "claim_count", "log_exposure")
+    return "frequency", *figures, model.course.steps, model.course.converged
+
+
+def _severity_fit(rows: DataFrame, model: LinearModel) -> tuple:
+    figures = fit_statistics.gamma_statistics(rows, model, "claim_amount")
+    return "severity", *figures, model.course.steps, model.course.converged
+
+
+def _fit_table(spark: SparkSession, fits: list[tuple]) -> DataFrame:
+    return small_table(spark, fits, f"model string, {fit_statistics.COLUMNS}, iterations int, converged boolean")
+
+
 def read_frequency_design(sources: Sources) -> designs.Design:
     master = masters.build_policy_master(sources.policies, sources.claims, sources.customers)
     return designs.frequency_design(master)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.errors import UnsuitableDataError
 from ratewright.insurance import claim_models, dashboard, masters, pricing
 from ratewright.models.linear import LinearModel
 from ratewright.plans.claim_models import read_frequency_design, read_severity_design
@@ -15,14 +16,20 @@ from ratewright.sources.scratch import materialize
 
 
 def pricing_run(
-    spark: SparkSession, source_dir: str, *, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    allow_unconverged: bool = False,
 ) -> DataFrame:
     """Price every policy with the frequency and severity models, and sort the book into four risk segments.
 
     The models are fitted to the whole book, unless `model_dir` names the output folder of their training runs.
+    A model whose fit has not converged is refused, unless `allow_unconverged` is set.
     """
     outputs = Outputs(spark, output_dir)
-    priced = outputs.write("priced_policies", _priced_master(Sources(spark, source_dir), model_dir))
+    priced = outputs.write("priced_policies", _priced_master(Sources(spark, source_dir), model_dir, allow_unconverged))
     outputs.write_all(
         {
             "price_histograms": lambda: pricing.price_histograms(priced),
@@ -57,11 +64,13 @@ def own_book_business_case(
     source_dir: str,
     *,
     model_dir: str | None = None,
+    allow_unconverged: bool = False,
     fraud_model_cost: float = pricing.FRAUD_MODEL_COST,
     price_rise: float = pricing.PRICE_RISE,
 ) -> DataFrame:
     """Price the insurer's own policies and give their business case, with proven fraud standing in for alerts."""
-    return pricing.business_case(_priced_master(Sources(spark, source_dir), model_dir), fraud_model_cost, price_rise)
+    priced = _priced_master(Sources(spark, source_dir), model_dir, allow_unconverged)
+    return pricing.business_case(priced, fraud_model_cost, price_rise)
 
 
 def policy_risk_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +93,8 @@ def segment_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pure_premium_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank regions and vehicle types by mean pure premium."""
-    return pricing.pure_premium_by_group(dashboard.with_vehicle_type(_priced_book(spark, source_dir)))
+    book = aliases.standardize(_priced_book(spark, source_dir), "region")
+    return pricing.pure_premium_by_group(dashboard.with_vehicle_type(book))
 
 
 def pricing_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +112,7 @@ def fraud_savings_by_signal(
 ) -> DataFrame:
     """Estimate the losses that fraud screening avoids, and its return, under each way of flagging policies."""
     signals = {"probability": "fraud_probability", "prediction": "fraud_probability", "observed": "fraud_label"}
-    return pricing.fraud_savings(Sources(spark, source_dir).scored_book(), signals, fraud_model_cost)
+    return pricing.fraud_savings(Sources(spark, source_dir).book_with(*signals.values()), signals, fraud_model_cost)
 
 
 def premium_adjustment_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,9 +140,12 @@ def _price_reports(segmented: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _priced_master(sources: Sources, model_dir: str | None) -> DataFrame:
+def _priced_master(sources: Sources, model_dir: str | None, allow_unconverged: bool) -> DataFrame:
     master = masters.build_policy_master(sources.policies, sources.claims, sources.customers)
     frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources)
+    for name, model in {"frequency": frequency, "severity": severity}.items():
+        if not (model.course.converged or allow_unconverged):
+            raise UnsuitableDataError(f"The {name} model has not converged in {model.course.steps} steps.")
 
     def priced(policies: DataFrame) -> DataFrame:
         with_frequency = claim_models.with_expected_frequency(policies, frequency)

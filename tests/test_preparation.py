@@ -4,9 +4,8 @@ import pytest
 
 from ratewright.errors import UnsuitableDataError
 from ratewright.insurance.modeling import build_dataset
-from ratewright.operators import encoding
 from ratewright.operators.cleaning import clean
-from ratewright.operators.encoding import FeatureLayout, one_hot
+from ratewright.operators.encoding import FeatureLayout
 from ratewright.plans import preparation
 from tests.compare import frame, output
 
@@ -30,10 +29,10 @@ def test_a_placeholder_date_can_be_the_commonest(spark):
 
 def test_levels_that_differ_only_in_case_get_their_own_columns(spark):
     rows = spark.createDataFrame([(1, "Audi"), (2, "SUV"), (3, "suv"), (4, None), (5, "v.a`n")], "id int, type string")
-    encoded = one_hot(rows)
+    encoded = FeatureLayout.fit(rows, (), ["type"]).one_hot(rows)
     assert encoded.columns == ["id", "type_SUV", "type_suv_2", "type_v.a`n"]
     assert sorted(encoded.collect()) == [(1, 0, 0, 0), (2, 1, 0, 0), (3, 0, 1, 0), (4, 0, 0, 0), (5, 0, 0, 1)]
-    assert one_hot(rows, drop_first=False).columns[1] == "type_Audi"
+    assert FeatureLayout.fit(rows, (), ["type"], drop_first=False).one_hot(rows).columns[1] == "type_Audi"
 
 
 def test_any_table_is_laid_out_in_the_trained_features(spark):
@@ -43,10 +42,10 @@ def test_any_table_is_laid_out_in_the_trained_features(spark):
     assert [row[0] for row in rows.select(layout.features(rows)).collect()] == [[1, 2.5, 0, 0, 1, 0], [0] * 6]
 
 
-def test_an_identifier_is_not_encoded(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+def test_an_identifier_is_not_encoded(spark, spark_settings):
+    spark_settings({"spark.ratewright.maxLevels": "10"})
     with pytest.raises(UnsuitableDataError, match="more than 10 levels"):
-        one_hot(spark.range(11).selectExpr("string(id) AS name"))
+        FeatureLayout.fit(spark.range(11).selectExpr("string(id) AS name"), (), ["name"])
 
 
 def test_indicator_names_are_saved_in_order(spark, odd_book, tmp_path):
