@@ -4,7 +4,7 @@ Feeds differ in their key names and in which columns they have at all, so every
 what is there and falls back to a stated default.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ratewright.functions import rules
 from ratewright.functions.columns import clip, flag, named, or_zero, ratio_or_zero
 from ratewright.functions.parsing import strict_value
-from ratewright.operators.cleaning import fill_missing
+from ratewright.operators.cleaning import fill_missing, usual_values
 from ratewright.operators.encoding import FeatureLayout, text_columns
 from ratewright.operators.joins import frequent_keys, lookup
 from ratewright.operators.ordering import with_surrogate_key
-from ratewright.operators.quantiles import exact_quantiles, quantile
+from ratewright.operators.quantiles import quantile
 from ratewright.operators.sampling import SEED, with_random_parent
 from ratewright.sources import aliases
 from ratewright.sources.scratch import materialize
@@ -49,35 +49,73 @@ CLAIM_FEATURES = (
 NOT_FEATURES = ("total_claim_amount",)
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """What preparing a feed has learned from it, and another book needs in order to get the same features.
+
+    That is the name of its premium, the values that fill gaps, and the amount above which a claim is large.
+    """
+
+    premium: str
+    fills: Mapping[str, object]
+    large_amount: float | None
+
+
 @dataclass(frozen=True)
 class ModelingDataset:
-    """The prepared `rows`, with the names that the feed gave to its policy key and its premium."""
+    """The prepared `rows`, the name of their policy key, how they were prepared, and a table with all their levels."""
 
     rows: DataFrame
     key: str
-    premium: str
+    preparation: Preparation
+    levels: DataFrame
+
+    @property
+    def premium(self) -> str:
+        return self.preparation.premium
 
     def layout(self, exclude: Sequence[str] = ()) -> FeatureLayout:
         """The features of the batch models: all other numbers, booleans and one-hot encoded texts."""
         skipped = (self.key, *TARGETS, *NOT_FEATURES, *exclude)
         categories = text_columns(self.rows, skipped)
         numeric = [name for name in self.rows.columns if name not in skipped and name not in categories]
-        return FeatureLayout.fit(self.rows, numeric, categories)
+        return FeatureLayout.fit(self.levels, numeric, categories)
 
 
 def build_dataset(policies: DataFrame, claims: DataFrame, as_of: date = rules.AS_OF) -> ModelingDataset:
     """Total the claims per distinct policy row, fill the gaps, and add the engineered features."""
+    merged, key, premium = _merged(policies, claims)
+    merged, unfilled = materialize(merged), [key, "number_of_claims"]
+    filled = [name for name in merged.columns if name not in (*unfilled, "claim_amount", "total_claim_amount")]
+    usual = usual_values(merged, filled, {"_large": quantile("claim_amount", LARGE_CLAIM_QUANTILE)})
+    rows, fills = _with_vehicle_age(fill_missing(merged, usual.fills, unfilled), as_of), usual.fills
+    if "vehicle_year" in rows.columns:
+        fills = fills | usual_values(rows, ["vehicle_age"]).fills
+    preparation = Preparation(premium, fills, usual.quantiles["_large"])
+    rows = _with_features(rows, preparation)
+    if "fraud_label" not in rows.columns:
+        by_rule = F.expr(f"large_and_fast_flag = 1 OR claim_to_premium_ratio > {FRAUD_RULE_RATIO}")
+        rows = rows.withColumn("fraud_label", flag(by_rule))
+    return ModelingDataset(rows, key, preparation, usual.distinct)
+
+
+def prepare_like(
+    preparation: Preparation, policies: DataFrame, claims: DataFrame, as_of: date = rules.AS_OF
+) -> ModelingDataset:
+    """Prepare another book with what was learned before, so that no row depends on the book's other policies."""
+    merged, key, premium = _merged(policies, claims)
+    merged = merged.withColumn(preparation.premium, named(premium))
+    rows = _with_vehicle_age(fill_missing(merged, preparation.fills, [key, "number_of_claims"]), as_of)
+    return ModelingDataset(_with_features(rows, preparation), key, preparation, rows)
+
+
+def _merged(policies: DataFrame, claims: DataFrame) -> tuple[DataFrame, str, str]:
+    """The distinct policies with the summary of their claims, and the names of their key and their premium."""
     policies, claims, key = align_keys(policies, claims)
     if aliases.find(policies.columns, "annual_premium") is None:
         policies = policies.withColumn("annual_premium", F.lit(DEFAULT_PREMIUM))
     premium = aliases.require(policies, "annual_premium")
-    merged = _with_claim_summary(policies, claims, key).drop("customer_id")
-    rows = add_features(fill_missing(materialize(merged), keep=[key, "number_of_claims"]), premium, as_of)
-    if "fraud_label" not in rows.columns:
-        by_rule = F.expr(f"large_and_fast_flag = 1 OR claim_to_premium_ratio > {FRAUD_RULE_RATIO}")
-        rows = rows.withColumn("fraud_label", flag(by_rule))
-    dates = [name for name, kind in rows.dtypes if kind.startswith(("date", "timestamp"))]
-    return ModelingDataset(rows.drop("vehicle_year", *dates, *sum(DELAY_DATES, ())), key, premium)
+    return _with_claim_summary(policies, claims, key).drop("customer_id"), key, premium
 
 
 def align_keys(policies: DataFrame, claims: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame, str]:
@@ -98,26 +136,29 @@ def assign_unkeyed_claims(claims: DataFrame, policies: DataFrame, name: str, see
     return keyed.unionByName(with_random_parent(claims.where(F.isnull(claim_key)), policies, key, name, seed))
 
 
-def add_features(rows: DataFrame, premium: str, as_of: date = rules.AS_OF) -> DataFrame:
-    """Add cost ratio, log amount, vehicle age, days to report and the two warning flags."""
-    statistics = {"large": quantile("claim_amount", LARGE_CLAIM_QUANTILE)}
+def _with_vehicle_age(rows: DataFrame, as_of: date) -> DataFrame:
     if "vehicle_year" in rows.columns:
-        rows = rows.withColumn("vehicle_age", clip(as_of.year - _model_year(rows), 0.0))
-        statistics["usual_age"] = quantile("vehicle_age", 0.5)
-    elif "vehicle_age" not in rows.columns:
-        rows = rows.withColumn("vehicle_age", F.lit(0.0))
-    found = exact_quantiles(rows, statistics).collect()[0].asDict()
+        return rows.withColumn("vehicle_age", clip(as_of.year - _model_year(rows), 0.0))
+    return rows if "vehicle_age" in rows.columns else rows.withColumn("vehicle_age", F.lit(0.0))
+
+
+def _with_features(rows: DataFrame, preparation: Preparation) -> DataFrame:
+    """Add cost ratio, log amount, days to report and the two warning flags, and drop the dates behind them."""
     rows = rows.withColumns(
         {
-            "vehicle_age": F.coalesce("vehicle_age", F.lit(found.get("usual_age"))),
-            "claim_to_premium_ratio": ratio_or_zero("claim_amount", premium),
+            "vehicle_age": F.coalesce("vehicle_age", F.lit(preparation.fills.get("vehicle_age"))),
+            "claim_to_premium_ratio": ratio_or_zero("claim_amount", preparation.premium),
             "log_claim_amount": F.log1p(clip("claim_amount", 0.0)),
             "days_to_report": _days_to_report(rows),
         }
     )
-    suspicious = rules.late_report_flag("days_to_report", SUSPICIOUS_DELAY_DAYS)
-    large_and_fast = rules.large_and_fast_flag("claim_amount", "days_to_report", found["large"], FAST_REPORT_DAYS)
-    return rows.withColumns({"suspicious_delay_flag": suspicious, "large_and_fast_flag": large_and_fast})
+    large = preparation.large_amount
+    flags = {
+        "suspicious_delay_flag": rules.late_report_flag("days_to_report", SUSPICIOUS_DELAY_DAYS),
+        "large_and_fast_flag": rules.large_and_fast_flag("claim_amount", "days_to_report", large, FAST_REPORT_DAYS),
+    }
+    dates = [name for name, kind in rows.dtypes if kind.startswith(("date", "timestamp"))]
+    return rows.withColumns(flags).drop("vehicle_year", *dates, *sum(DELAY_DATES, ()))
 
 
 def _with_claim_summary(policies: DataFrame, claims: DataFrame, key: str) -> DataFrame:

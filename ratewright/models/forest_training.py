@@ -1,91 +1,77 @@
-"""Training a fraud forest with MLlib.
-
-MLlib keeps a weight and a node for every row in every tree, which for 300 trees is ten times the
-size of the row. A training set that is far larger than one tree can make use of is therefore dealt
-at random into shards, and each shard trains its part of the trees. Every row is used either way.
-"""
+"""Training a fraud forest with MLlib, in the same way at every data size and on every cluster."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.operators.joins import union_all
 from ratewright.operators.sampling import SEED
-from ratewright.session import run_together, task_slots
 from ratewright.sources import scratch, storage
 
 TREE_COUNT = 300
 TREE_DEPTH = 10
 TOP_FEATURES = 15
 
-# A shard has at least this many rows for every leaf that a tree could have: 65,536 at depth 10.
-MIN_ROWS_PER_LEAF = 64
-MAX_SHARDS = 16
+# MLlib keeps a weight and a node for every row in every tree, ten times the row's own size, while a tree of depth 10
+# gains next to nothing from more than a hundred rows per leaf.
+MAX_TRAINING_ROWS = 100_000
 
-# Every task sends statistics for every node, so tasks are kept few: one per core, within these sizes.
-MIN_TASK_ROWS = 5_000
-MAX_TASK_ROWS = 1_000_000
+# Every task sends statistics for every node, so tasks must not be tiny.
+ROWS_PER_TASK = 13_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """With `max_shards` 1, every tree draws its rows from the whole training set, however large."""
+    """`max_training_rows` bounds the balanced training set; see `oversample`."""
 
     tree_count: int = TREE_COUNT
     tree_depth: int = TREE_DEPTH
-    max_shards: int = MAX_SHARDS
+    max_training_rows: int = MAX_TRAINING_ROWS
     seed: int = SEED
 
-    def trees_per_shard(self, rows: int) -> list[int]:
-        shards = max(1, min(self.max_shards, self.tree_count, rows // (MIN_ROWS_PER_LEAF * 2**self.tree_depth)))
-        return [len(range(shard, self.tree_count, shards)) for shard in range(shards)]
-
 
 @dataclass(frozen=True)
 class TrainedForest:
-    """The trees of each shard as MLlib returns them, with the names of their input features."""
+    """The trees as MLlib returns them, with the names of their input features."""
 
     spark: SparkSession
-    models: tuple[RandomForestClassificationModel, ...]
+    model: RandomForestClassificationModel
     names: tuple[str, ...]
 
     @classmethod
     def fit(cls, examples: DataFrame, size: int, names: Sequence[str], settings: ForestSettings) -> "TrainedForest":
-        """Train on the `size` rows of `examples` (features, label, and a repeatable random `draw` in [0, 1))."""
-        spark, tree_counts = examples.sparkSession, settings.trees_per_shard(size)
-        all_tasks = max(size / MAX_TASK_ROWS, min(task_slots(spark), size / MIN_TASK_ROWS))
-        tasks = math.ceil(all_tasks / len(tree_counts))
-        stored = _dealt(examples, len(tree_counts), tasks)
-
-        def train(shard: int) -> RandomForestClassificationModel:
-            rows = stored.where(F.col("shard") == shard).coalesce(tasks)
-            # Remembering each row's node halves the time, since rows need not be routed anew on every level.
-            learner = RandomForestClassifier(
-                numTrees=tree_counts[shard], maxDepth=settings.tree_depth, seed=settings.seed + shard, cacheNodeIds=True
-            )
-            return learner.fit(rows.select(array_to_vector("features").alias("features"), "label"))
-
-        models = run_together(spark, {shard: partial(train, shard) for shard in range(len(tree_counts))})
-        return cls(spark, tuple(models.values()), tuple(names))
+        """Train on the `size` rows of `examples` (features, label, and a repeatable random `draw` in [0, 1)).
+
+        MLlib samples rows by their partition and position. Both follow from the draws alone, so a rerun, another
+        cluster and a partition that is recomputed after the loss of an executor all sample the same rows.
+        """
+        tasks = math.ceil(size / ROWS_PER_TASK)
+        dealt = examples.withColumn("task", F.expr(f"int(draw * {tasks})")).repartitionById(tasks, "task")
+        rows = dealt.sortWithinPartitions("draw", "label", "features")
+        # Remembering each row's node halves the time, since rows need not be routed anew on every level.
+        learner = RandomForestClassifier(
+            numTrees=settings.tree_count, maxDepth=settings.tree_depth, seed=settings.seed, cacheNodeIds=True
+        )
+        model = learner.fit(rows.select(array_to_vector("features").alias("features"), "label"))
+        return cls(examples.sparkSession, model, tuple(names))
 
     def importances(self, top: int = TOP_FEATURES) -> DataFrame:
         """The `top` features by their share of the forest's decrease in impurity."""
-        per_shard = [model.featureImportances.toArray() for model in self.models]
-        shares = np.average(per_shard, axis=0, weights=[model.getNumTrees for model in self.models])
+        shares = self.model.featureImportances.toArray()
         ranked = sorted(zip(self.names, shares.tolist(), strict=True), key=lambda feature: (-feature[1], feature[0]))
         rows = [(*feature, rank) for rank, feature in enumerate(ranked[:top], start=1)]
         return scratch.small_table(self.spark, rows, "feature string, importance double, importance_rank int")
 
     def to_table(self) -> DataFrame:
         """The trees in the form that `Forest.from_table` loads, converted from MLlib's saved nodes."""
-        saved = run_together(self.spark, {shard: partial(self._nodes, shard) for shard in range(len(self.models))})
+        path = scratch.new_path(self.spark, "forest")
+        self.model.write().session(self.spark).save(path)
+        saved = self.spark.read.parquet(storage.join(path, "data"))
+        nodes = saved.selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
         parts = {
             "feature": F.coalesce(F.get(F.lit(list(self.names)), "split.featureIndex"), F.lit("")),
             "threshold": F.expr("coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)"),
@@ -95,23 +81,5 @@ class TrainedForest:
             "fraud_share": F.expr("impurityStats[1] / (impurityStats[0] + impurityStats[1])"),
         }
         node = F.struct("id", *[column.alias(name) for name, column in parts.items()])
-        trees = union_all(*saved.values()).groupBy("tree_id").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+        trees = nodes.groupBy("tree_id").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         return trees.select("tree_id", *[f"nodes.{name}" for name in parts])
-
-    def _nodes(self, shard: int) -> DataFrame:
-        path = scratch.new_path(self.spark, "forest")
-        self.models[shard].write().session(self.spark).save(path)
-        tree_id = f"bigint(treeID) * {len(self.models)} + {shard} AS tree_id"
-        return self.spark.read.parquet(storage.join(path, "data")).selectExpr(tree_id, "nodeData.*")
-
-
-def _dealt(examples: DataFrame, shards: int, files_per_shard: int) -> DataFrame:
-    """Store the rows by shard, in the order of their draws.
-
-    MLlib samples rows by their position. A fixed, stored order lets a rerun, and a partition that is
-    recomputed after the loss of an executor, sample the same ones.
-    """
-    files = shards * files_per_shard
-    rows = examples.withColumn("file", F.expr(f"int(draw * {files})")).repartitionById(files, "file")
-    rows = rows.withColumn("shard", F.expr(f"int(file DIV {files_per_shard})")).sortWithinPartitions("shard", "draw")
-    return scratch.materialize(rows.select("features", "label", "draw", "shard"), partition_by=["shard"])

@@ -7,7 +7,8 @@ to 1, of the other factors each blended t of the way from unknown to known. That
 polynomial, which a few Gauss-Legendre points integrate exactly.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from itertools import starmap
 
@@ -23,13 +24,14 @@ from ratewright.models.forest import Forest, Tree
 
 # Contributions depend on a row only through its decisions. For many rows they are therefore worked out once
 # per combination of up to this many splits and then looked up, as long as the tables take at most 128 MB.
+# A larger forest gets a table per leaf instead, which is built, applied to all rows of a batch and dropped.
 TABLE_SPLITS = 10
 MAX_TABLE_ENTRIES = 2**24
 MIN_TABLE_ROWS = 300
 
 # Rows are taken in blocks that keep the working arrays in the processor's cache.
 _LOOKED_UP_ROWS = 2000
-_COMPUTED_ROWS = 64
+_LEAF_ROWS = 256
 
 
 def base_value(forest: Forest) -> float:
@@ -38,14 +40,14 @@ def base_value(forest: Forest) -> float:
     return float(np.mean(leaf_means))
 
 
-def explain(rows: DataFrame, forest: Forest, key: str) -> DataFrame:
-    """Per row: its `key`, and as arrays in the order of the forest's features, `values` and `contributions`."""
-    inputs = rows.select(key, forest.feature_values(rows).alias("values"))
+def explain(rows: DataFrame, forest: Forest, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Per row: `key` and `keep`, and as arrays in the order of the forest's features, `values` and `contributions`."""
+    inputs = rows.select(key, *keep, forest.feature_values(rows).alias("values"))
     schema = StructType([*inputs.schema, StructField("contributions", ArrayType(DoubleType()))])
     return inputs.mapInArrow(partial(_explain, forest.broadcast(rows.sparkSession)), schema)
 
 
-def per_feature(explained: DataFrame, forest: Forest) -> DataFrame:
+def per_feature(explained: DataFrame, forest: Forest, keep: Sequence[str] = ()) -> DataFrame:
     """The result of `explain` with one row per key and feature, and the `base_value` that they add to."""
     key = explained.columns[0]
     listed = explained.select("*", F.posexplode(_names(forest)).alias("index", "feature"))
@@ -55,6 +57,7 @@ def per_feature(explained: DataFrame, forest: Forest) -> DataFrame:
         "values[index] AS feature_value",
         "contributions[index] AS contribution",
         f"{base_value(forest)!r}D AS base_value",
+        *keep,
     )
 
 
@@ -74,23 +77,34 @@ def _names(forest: Forest) -> Column:
 def _explain(forest: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trees = [Tree(*arrays) for arrays in forest.value]
     routed = [(tree, _routes(tree)) for tree in trees if tree.left[0] >= 0]
-    whole_trees = cache(lambda: [_Leaves(tree, routes) for tree, routes in routed])
+    leaf_groups = cache(lambda: [leaves for tree, routes in routed for leaves in _by_feature_count(tree, routes)])
     lookup_tables = cache(partial(_lookup_tables, routed))
     for batch in batches:
         values = to_matrix(batch["values"])
         tables = lookup_tables(values.shape[1]) if len(values) >= MIN_TABLE_ROWS else None
-        contributions, block = np.zeros(values.shape), _LOOKED_UP_ROWS if tables else _COMPUTED_ROWS
-        for start in range(0, len(values), block):
-            columns, total = values[start : start + block].T.copy(), contributions[start : start + block]
-            if tables:
+        contributions, block = np.zeros(values.shape), _LOOKED_UP_ROWS if tables else _LEAF_ROWS
+        starts = range(0, len(values), block)
+        blocks = [(values[start : start + block].T.copy(), contributions[start : start + block]) for start in starts]
+        if tables:
+            for columns, total in blocks:
                 for leaves, table in tables:
                     total += table.take(_as_number(leaves.decisions(columns)), axis=0)
-            else:
-                for leaves in whole_trees():
-                    total += leaves.contributions(leaves.decisions(columns), len(columns))
+        else:
+            for leaves in leaf_groups():
+                contribute = leaves.looked_up() if leaves.is_worth_tables(len(values)) else leaves.contributions
+                for columns, total in blocks:
+                    total += contribute(leaves.decisions(columns), len(columns))
         yield batch.append_column("contributions", to_arrays(contributions / len(trees)))
 
 
+def _by_feature_count(tree: Tree, routes: list[list[int]]) -> list["_Leaves"]:
+    """The leaves of a tree, grouped by how many different features their routes ask about."""
+    feature, groups = tree.feature.tolist(), defaultdict(list)
+    for route in routes:
+        groups[len({feature[node] for node in route[:-1]})].append(route)
+    return [_Leaves(tree, group) for group in groups.values()]
+
+
 def _routes(tree: Tree) -> list[list[int]]:
     """The nodes from the root to each leaf, neighbouring leaves next to each other."""
     left, right = tree.left.tolist(), tree.right.tolist()
@@ -107,8 +121,8 @@ def _routes(tree: Tree) -> list[list[int]]:
 class _Leaves:
     """Some leaves of one tree, as matrices of leaves by steps from the root.
 
-    The factor of a feature sits in the `slot` of the first step that asks about it. Short routes are
-    padded with steps that every row follows, and that thus contribute nothing.
+    Each feature on a route has one `slot` for its factor. Short routes are padded with steps and slots
+    that every row follows, and that thus contribute nothing.
     """
 
     def __init__(self, tree: Tree, routes: list[list[int]]):
@@ -119,9 +133,12 @@ class _Leaves:
         asking = np.where(self.is_padding, 0, parent)
         splits = np.unique(asking)
         self.split_feature, self.split_threshold = tree.feature[splits], tree.threshold[splits, None]
-        self.split, self.feature = np.searchsorted(splits, asking), tree.feature[asking]
-        self.slot = (self.feature[:, :, None] == self.feature[:, None, :]).argmax(axis=2)
-        self.share = np.ones(self.slot.shape)
+        self.split, asked = np.searchsorted(splits, asking), tree.feature[asking]
+        first_step = (asked[:, :, None] == asked[:, None, :]).argmax(axis=2)
+        self.slot = np.take_along_axis((first_step == np.arange(length - 1)).cumsum(axis=1) - 1, first_step, axis=1)
+        self.share = np.ones((len(routes), self.slot.max() + 1))
+        self.feature = np.zeros(self.share.shape, int)
+        np.put_along_axis(self.feature, self.slot, asked, axis=1)
         np.multiply.at(self.share, (np.arange(len(routes))[:, None], self.slot), tree.cover[child] / tree.cover[parent])
         self.value = tree.fraud_share[nodes[:, -1]]
 
@@ -131,13 +148,38 @@ class _Leaves:
 
     def contributions(self, decisions: np.ndarray, feature_count: int) -> np.ndarray:
         """Rows by features: what these leaves add to the Shapley values of rows that decide so."""
-        leaves, steps = self.slot.shape
-        follows = np.ones((leaves, steps, decisions.shape[1]), bool)
-        agrees = (decisions[self.split] == self.goes_right[..., None]) | self.is_padding[..., None]
-        for step in range(steps):
-            follows[np.arange(leaves), self.slot[:, step]] &= agrees[:, step]
-
-        t, weight = _quadrature((steps + 1) // 2)
+        follows = np.ones((*self.share.shape, decisions.shape[1]), bool)
+        for slot, agrees in zip(self.slot.T, ~self._strays(decisions).transpose(1, 0, 2), strict=True):
+            follows[np.arange(len(slot)), slot] &= agrees
+        return self._per_slot(follows).reshape(self.share.size, -1).T @ self._slot_features(feature_count)
+
+    def is_worth_tables(self, rows: int) -> bool:
+        return 2 ** self.share.shape[1] <= min(rows, 2**TABLE_SPLITS)
+
+    def looked_up(self) -> Callable[[np.ndarray, int], np.ndarray]:
+        """`contributions`, from a table per leaf with an entry for every set of slots in which a row can stray."""
+        leaves, slots = self.share.shape
+        every_way = (np.arange(2**slots) >> np.arange(slots)[:, None]) & 1 == 0
+        table = self._per_slot(every_way[None]).transpose(0, 2, 1).reshape(-1, slots)
+        bits, firsts = (1 << self.slot[..., None]).astype(np.uint16), np.arange(leaves) << slots
+        slot_features = cache(self._slot_features)
+
+        def contributions(decisions: np.ndarray, feature_count: int) -> np.ndarray:
+            entries = np.bitwise_or.reduce(self._strays(decisions) * bits, axis=1).T + firsts
+            return table.take(entries, axis=0).reshape(len(entries), -1) @ slot_features(feature_count)
+
+        return contributions
+
+    def _strays(self, decisions: np.ndarray) -> np.ndarray:
+        """Leaves by steps by rows: whether the row leaves the route there."""
+        return (decisions[self.split] != self.goes_right[..., None]) & ~self.is_padding[..., None]
+
+    def _slot_features(self, feature_count: int) -> np.ndarray:
+        return (self.feature.reshape(-1, 1) == np.arange(feature_count)).astype(float)
+
+    def _per_slot(self, follows: np.ndarray) -> np.ndarray:
+        """Leaves by slots by rows: the Shapley value of each slot, given in which of them a row `follows` the route."""
+        t, weight = _quadrature((self.share.shape[1] + 1) // 2)
         unknown, value = self.share[..., None], self.value[:, None, None]
         off_route = unknown * (1 - t)
         on_route = off_route + t
@@ -146,8 +188,7 @@ class _Leaves:
         products = np.exp(gains @ follows.astype(float) + np.log(off_route).sum(axis=1)[..., None])
         if_on_route = (value * weight * (1 - unknown) / on_route) @ products
         if_off_route = (-value * weight / (1 - t)) @ products
-        per_slot = np.where(follows, if_on_route, if_off_route).reshape(leaves * steps, -1)
-        return per_slot.T @ (self.feature.reshape(-1, 1) == np.arange(feature_count))
+        return np.where(follows, if_on_route, if_off_route)
 
 
 def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Dropping repeated rows and filling missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,66 +9,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ratewright.functions.columns import named, quoted
-from ratewright.operators.quantiles import exact_quantiles, quantile
+from ratewright.operators.quantiles import Position, exact_quantiles, quantile
 from ratewright.session import run_together
 from ratewright.sources.scratch import materialize
 
 UNKNOWN_TEXT = "Unknown"
 
 
+@dataclass(frozen=True)
+class UsualValues:
+    """The `fills` of a table's columns, any further `quantiles`, and each distinct non-numeric value as a row."""
+
+    fills: dict[str, object]
+    quantiles: dict[str, float | None]
+    distinct: DataFrame
+
+
 def clean(rows: DataFrame) -> DataFrame:
-    """The distinct rows, with their missing values filled from those distinct rows."""
-    return fill_missing(materialize(rows.distinct()))
+    """The distinct rows, with their missing values filled from those distinct rows.
+
+    Only columns that have a gap get a fill value, which spares keys and other wide columns a count of their values.
+    """
+    rows = materialize(rows.distinct())
+    has_gap = rows.selectExpr(*[f"any({quoted(name)} IS NULL)" for name in rows.columns]).first()
+    gappy = [name for name, gap in zip(rows.columns, has_gap, strict=True) if gap]
+    return fill_missing(rows, usual_values(rows, gappy).fills)
 
 
-def fill_missing(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Fill numbers with their exact median, as doubles, and all else with its commonest value.
+def usual_values(rows: DataFrame, columns: Sequence[str], also: Mapping[str, Position] | None = None) -> UsualValues:
+    """The exact median of each number among `columns`, and the commonest value of the others, the smallest on ties.
 
-    Text without any value becomes 'Unknown'; other empty columns stay null. The columns in `keep`
-    are left as they are. Fill values are only worked out for columns that have a gap, which spares
-    keys and other wide columns a count of their values. `rows` is read several times.
+    Text without any value gets 'Unknown', and other empty columns get none. The quantiles in `also` share the three
+    scans of the stored `rows` that the medians take. All other columns are counted in one more.
     """
-    fields = [field for field in rows.schema if field.name not in keep]
-    if not fields:
-        return rows
-    numbers = [field.name for field in fields if isinstance(field.dataType, NumericType)]
-    has_gap = rows.selectExpr(*[f"any({quoted(field.name)} IS NULL)" for field in fields]).collect()[0]
-    gappy = [field.name for field, gap in zip(fields, has_gap, strict=True) if gap]
-    found = run_together(
+    numbers = [name for name in _numbers(rows) if name in columns]
+    others = [name for name in columns if name not in numbers]
+    positions = {name: quantile(name, 0.5) for name in numbers} | dict(also or {})
+    quantiles, (commonest, distinct) = run_together(
         rows.sparkSession,
         {
-            "medians": lambda: medians(rows, [name for name in gappy if name in numbers]),
-            "commonest": lambda: commonest_values(rows, [name for name in gappy if name not in numbers]),
+            "quantiles": lambda: exact_quantiles(rows, positions).first().asDict() if positions else {},
+            "commonest": lambda: _commonest_values(rows, others) if others else ({}, rows.limit(0)),
         },
-    )
-    fills = {name: UNKNOWN_TEXT for name, kind in rows.dtypes if kind == "string" and name in gappy}
-    fills |= found["commonest"] | found["medians"]
-    as_doubles = rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in numbers})
-    return as_doubles.withColumns({name: F.coalesce(named(name), _literal(fill)) for name, fill in fills.items()})
+    ).values()
+    fills = {name: UNKNOWN_TEXT for name, kind in rows.dtypes if kind == "string" and name in others} | commonest
+    fills |= {name: quantiles[name] for name in numbers if quantiles[name] is not None}
+    return UsualValues(fills, {name: quantiles[name] for name in also or ()}, distinct)
 
 
-def _literal(value) -> Column:
+def fill_missing(rows: DataFrame, fills: Mapping[str, object], keep: Sequence[str] = ()) -> DataFrame:
+    """Put in the `fills` of those columns that `rows` has. Numbers become doubles, unless they are named in `keep`."""
+    as_doubles = rows.withColumns({name: named(name).cast("double") for name in _numbers(rows) if name not in keep})
+    present = [name for name in fills if name in rows.columns]
+    return as_doubles.withColumns({name: F.coalesce(named(name), literal(fills[name])) for name in present})
+
+
+def literal(value) -> Column:
     """`lit` cannot pass a date before the year 1000, such as the placeholder 0001-01-01."""
     return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column."""
-    if not columns:
-        return {}
-    return exact_quantiles(rows, {name: quantile(name, 0.5) for name in columns}).collect()[0].asDict()
+def _numbers(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def commonest_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, object]:
-    """The most frequent value of each column that has one; the smallest on ties.
-
-    Spark's `mode` keeps all distinct values in one task, so the counts are taken by a shuffle.
-    """
-    if not columns:
-        return {}
+def _commonest_values(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, object], DataFrame]:
+    """Spark's `mode` keeps all distinct values in one task, so the counts are taken by a shuffle."""
     slots = [f"value_{index}" for index in range(len(columns))]
     values = rows.select(*map(named, columns)).toDF(*slots)
-    counts = values.groupingSets([[slot] for slot in slots], *slots).agg(F.count("*").alias("count"))
+    counts = materialize(values.groupingSets([[slot] for slot in slots], *slots).agg(F.count("*").alias("count")))
     column = F.expr(f"array_position(array({', '.join(f'{slot} IS NOT NULL' for slot in slots)}), true) - 1 AS column")
     winners = counts.groupBy(column).agg(F.expr(f"min(struct(-count, {', '.join(slots)})) AS winner"))
-    return {columns[index]: winner[slots[index]] for index, winner in winners.collect() if index >= 0}
+    commonest = {columns[index]: winner[slots[index]] for index, winner in winners.collect() if index >= 0}
+    return commonest, counts.select(slots).toDF(*columns)

@@ -1,5 +1,6 @@
 """The modelling batch: from raw policies and claims to three saved models and a fully scored book."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,11 +11,12 @@ from ratewright.functions.aggregates import prediction_errors
 from ratewright.functions.columns import clip
 from ratewright.functions.rules import AS_OF
 from ratewright.insurance import modeling, pricing
+from ratewright.insurance.batch_models import MODEL_TABLES, BatchModels, seal
 from ratewright.insurance.claim_models import MIN_AMOUNT
 from ratewright.insurance.fraud import as_examples
 from ratewright.models import shapley
 from ratewright.models.forest import Forest
-from ratewright.models.forest_training import MAX_SHARDS, TREE_COUNT, TREE_DEPTH, ForestSettings, TrainedForest
+from ratewright.models.forest_training import MAX_TRAINING_ROWS, TREE_COUNT, TREE_DEPTH, ForestSettings, TrainedForest
 from ratewright.models.linear import LinearModel
 from ratewright.models.newton import GAMMA, POISSON
 from ratewright.operators.classification import classification_metrics
@@ -27,6 +29,8 @@ from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources
 from ratewright.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A severity model needs more policies with a cost than this.
 TOO_FEW_COSTS = 10
 
@@ -34,6 +38,9 @@ EXPLAINED_POLICIES = 500
 
 HOLDOUTS = ("frequency_test", "severity_test", "fraud_test")
 
+# What is shown of a new book beside its scores.
+SHOWN_INPUTS = ("vehicle_type", "coverage_type", "vehicle_age", "annual_mileage", "annual_premium", "claim_amount")
+
 
 def risk_models_batch(
     spark: SparkSession,
@@ -41,9 +48,10 @@ def risk_models_batch(
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    export_dir: str | None = None,
     tree_count: int = TREE_COUNT,
     tree_depth: int = TREE_DEPTH,
-    max_shards: int = MAX_SHARDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     exclude: Sequence[str] = (),
     as_of: date = AS_OF,
     seed: int = SEED,
@@ -52,47 +60,70 @@ def risk_models_batch(
 
     The models go to `model_dir`, by default the output folder. The engineered features stem from the
     claims themselves; name them in `exclude` for models that must work before any claim is known.
+    The forest learns from about `max_training_rows` balanced rows at most, the regressions from all.
+    """
+    outputs = Outputs(spark, output_dir)
+    settings = ForestSettings(tree_count, tree_depth, max_training_rows, seed)
+    folder = Outputs(spark, model_dir) if model_dir else outputs
+    rows, key, models = _train(Sources(spark, source_dir), folder, settings, exclude, as_of)
+    scored = outputs.write("scored_policies", models.score(rows))
+    reports = {"regression_test_metrics": lambda: _regression_metrics(scored)}
+    if models.fraud is not None:
+        test = scored.where("fraud_test")
+        reports["fraud_test_metrics"] = lambda: classification_metrics(test, "fraud_label", "fraud_probability")
+        reports["policy_contributions"] = lambda: _explained_sample(scored, models.fraud, key, seed)
+    outputs.write_all(reports)
+    outputs.export("modeling_dataset", models.frequency.layout.one_hot(scored.drop(*HOLDOUTS)), export_dir)
+    return scored.select(key, *modeling.TARGETS, *HOLDOUTS, *pricing.PRICE_COLUMNS, "fraud_probability")
+
+
+def new_book_scoring(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    export_dir: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Price and score a broker's book with the batch models saved in `model_dir`, learning nothing from that book.
+
+    Without `model_dir`, they are first trained on the insurer's own book and saved in the output folder.
+    The scored book is also written as CSV, straight into the new folder `export_dir` if one is named.
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    models = Outputs(spark, model_dir) if model_dir else outputs
+    if model_dir is None:
+        _train(sources, outputs, ForestSettings(), (), as_of)
+    models = BatchModels.load(outputs if model_dir is None else Outputs(spark, model_dir))
+    policies, claims = sources.read("broker_policies"), sources.read("broker_claims")
+    book = modeling.prepare_like(models.preparation, policies, claims, as_of)
+    for name in models.lacking_columns(book.rows):
+        log.warning("The new book has no column %s, which therefore counts as 0.", name)
+    scored = models.score(book.rows)
+    shown = [book.key, *[name for name in SHOWN_INPUTS if name in scored.columns], *modeling.CLAIM_FEATURES]
+    stored = outputs.write("new_book_scores", scored.select(*shown, *pricing.PRICE_COLUMNS, "fraud_probability"))
+    outputs.export("new_book_export", stored, export_dir)
+    return stored
+
+
+def _train(
+    sources: Sources, folder: Outputs, settings: ForestSettings, exclude: Sequence[str], as_of: date
+) -> tuple[DataFrame, str, BatchModels]:
+    """Train and save the models. Also returns the prepared rows with their holdouts, and the name of their key."""
     dataset = modeling.build_dataset(sources.read("policies"), sources.read("claims"), as_of)
     layout = dataset.layout(exclude)
     has_severity, has_fraud = dataset.rows.selectExpr(
         f"count_if(claim_amount > 0) > {TOO_FEW_COSTS}", "(min(int(fraud_label)) < max(int(fraud_label))) IS TRUE"
     ).collect()[0]
-    rows = materialize(_with_holdouts(dataset, layout, has_severity, has_fraud, seed))
-
-    trainings = {"frequency": lambda: _train_frequency(rows, layout, models)}
+    rows = materialize(_with_holdouts(dataset, layout, has_severity, has_fraud, settings.seed))
+    trainings = {"frequency": lambda: _train_frequency(rows, layout, folder)}
     if has_severity:
-        trainings["severity"] = lambda: _train_severity(rows, layout, models)
-    if has_fraud:
-        settings = ForestSettings(tree_count, tree_depth, max_shards, seed)
-        trainings["fraud"] = lambda: _train_forest(rows, layout, models, settings)
-    trained = run_together(spark, trainings)
-
-    scored = outputs.write("scored_policies", score_policies(rows.drop("_row"), **trained))
-    reports = {"regression_test_metrics": lambda: _regression_metrics(scored)}
+        trainings["severity"] = lambda: _train_severity(rows, layout, folder)
     if has_fraud:
-        test = scored.where("fraud_test")
-        reports["fraud_test_metrics"] = lambda: classification_metrics(test, "fraud_label", "fraud_probability")
-        reports["policy_contributions"] = lambda: _explained_sample(scored, trained["fraud"], dataset.key, seed)
-    outputs.write_all(reports)
-    outputs.write("modeling_dataset", layout.one_hot(scored.drop(*HOLDOUTS)), file_format="csv")
-    return scored.select(dataset.key, *modeling.TARGETS, *HOLDOUTS, *pricing.PRICE_COLUMNS, "fraud_probability")
-
-
-def score_policies(
-    rows: DataFrame, frequency: LinearModel, severity: LinearModel | None = None, fraud: Forest | None = None
-) -> DataFrame:
-    """Price and score rows of a modelling dataset. Without their model, severity is 0 and fraud unknown."""
-    expected = {
-        "expected_claim_frequency": frequency.predict(),
-        "expected_claim_severity": F.lit(0.0) if severity is None else severity.predict(),
-    }
-    priced = pricing.with_pure_premium(rows.withColumns(expected), undefined_ratio_is_zero=True)
-    if fraud is None:
-        return priced.withColumn("fraud_probability", F.lit(None).cast("double"))
-    return fraud.score(priced, priced.columns)
+        trainings["fraud"] = lambda: _train_forest(rows, layout, folder, settings)
+    trained = run_together(sources.spark, trainings)
+    seal(folder, dataset.preparation, trained)
+    return rows.drop("_row"), dataset.key, BatchModels(dataset.preparation, **trained)
 
 
 def _with_holdouts(
@@ -113,21 +144,22 @@ def _with_holdouts(
 
 def _train_frequency(rows: DataFrame, layout: FeatureLayout, models: Outputs) -> LinearModel:
     model = LinearModel.fit(rows.where("NOT frequency_test"), POISSON, layout, "number_of_claims")
-    models.write("batch_frequency_model", model.to_table(rows.sparkSession))
+    models.write(MODEL_TABLES["frequency"], model.to_table(rows.sparkSession))
     return model
 
 
 def _train_severity(rows: DataFrame, layout: FeatureLayout, models: Outputs) -> LinearModel:
     training = rows.where("claim_amount > 0 AND NOT severity_test")
     model = LinearModel.fit(training, GAMMA, layout, clip("claim_amount", MIN_AMOUNT))
-    models.write("batch_severity_model", model.to_table(rows.sparkSession))
+    models.write(MODEL_TABLES["severity"], model.to_table(rows.sparkSession))
     return model
 
 
 def _train_forest(rows: DataFrame, layout: FeatureLayout, models: Outputs, settings: ForestSettings) -> Forest:
-    training = oversample(as_examples(rows.where("NOT fraud_test"), layout, "_row"), seed=settings.seed)
+    examples = as_examples(rows.where("NOT fraud_test"), layout, "_row")
+    training = oversample(examples, seed=settings.seed, max_rows=settings.max_training_rows)
     forest = TrainedForest.fit(training.balanced(), training.balanced_size, layout.names, settings)
-    return Forest.from_table(models.write("batch_fraud_trees", forest.to_table()))
+    return Forest.from_table(models.write(MODEL_TABLES["fraud"], forest.to_table()))
 
 
 def _regression_metrics(scored: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from ratewright.functions.rules import ALERT_PROBABILITY
 from ratewright.insurance import designs, fraud, masters
 from ratewright.models import shapley
 from ratewright.models.forest import Forest
-from ratewright.models.forest_training import MAX_SHARDS, TREE_COUNT, TREE_DEPTH, ForestSettings, TrainedForest
+from ratewright.models.forest_training import MAX_TRAINING_ROWS, TREE_COUNT, TREE_DEPTH, ForestSettings, TrainedForest
 from ratewright.operators.classification import approximate_auc_by_group, classification_metrics, roc_curve
 from ratewright.operators.neighbours import nearest_neighbours
-from ratewright.operators.oversampling import NEIGHBOURS, oversample
+from ratewright.operators.oversampling import NEIGHBOURS, Oversampling, oversample
 from ratewright.operators.sampling import SEED, TEST_SHARE, sample_rows, with_holdout
-from ratewright.session import run_together
+from ratewright.session import run_together, shuffle_width
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources
 from ratewright.sources.scratch import materialize
@@ -59,12 +59,12 @@ def fraud_forest_importance(
     *,
     tree_count: int = TREE_COUNT,
     tree_depth: int = TREE_DEPTH,
-    max_shards: int = MAX_SHARDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train the fraud forest on all claims, balanced, and rank its 15 most important features."""
-    design, settings = _design(spark, source_dir), ForestSettings(tree_count, tree_depth, max_shards, seed)
-    training = oversample(fraud.as_examples(design.rows, design.layout), seed=seed)
+    """Train the fraud forest on up to `max_training_rows` balanced claims, and rank its 15 most important features."""
+    design, settings = _design(spark, source_dir), ForestSettings(tree_count, tree_depth, max_training_rows, seed)
+    training = oversample(fraud.as_examples(design.rows, design.layout), seed=seed, max_rows=max_training_rows)
     return TrainedForest.fit(training.balanced(), training.balanced_size, design.layout.names, settings).importances()
 
 
@@ -75,18 +75,19 @@ def fraud_model_run(
     output_dir: str | None = None,
     tree_count: int = TREE_COUNT,
     tree_depth: int = TREE_DEPTH,
-    max_shards: int = MAX_SHARDS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, compare and save a logistic and a forest fraud model, and score every labelled claim with both.
 
-    Only the training claims are balanced, so no test claim has a part in a synthetic row.
+    Only the training claims are balanced, so no test claim has a part in a synthetic row. The balanced set
+    has about `max_training_rows` at most, drawn from both classes at random.
     """
     design, outputs = _design(spark, source_dir), Outputs(spark, output_dir)
-    rows = with_holdout(design.rows, "claim_id", test_share, seed, stratify="fraud_label")
-    training = oversample(fraud.as_examples(rows.where("NOT is_test"), design.layout), seed=seed)
-    balanced, settings = materialize(training.balanced()), ForestSettings(tree_count, tree_depth, max_shards, seed)
+    settings = ForestSettings(tree_count, tree_depth, max_training_rows, seed)
+    rows, training = _split_and_balance(design, test_share, settings)
+    balanced = materialize(training.balanced())
     logistic, forest = run_together(
         spark,
         {
@@ -119,6 +120,40 @@ def fraud_model_run(
     return scores
 
 
+def trained_forest_explanations(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    output_dir: str | None = None,
+    tree_count: int = TREE_COUNT,
+    tree_depth: int = TREE_DEPTH,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train and save the forest of `fraud_model_run`, and explain its score of every test claim, feature by feature.
+
+    Also written are the features' ranking, one random claim's explanation, and the points of five dependence plots.
+    """
+    design, outputs = _design(spark, source_dir), Outputs(spark, output_dir)
+    settings = ForestSettings(tree_count, tree_depth, max_training_rows, seed)
+    rows, training = _split_and_balance(design, test_share, settings)
+    trained = TrainedForest.fit(training.balanced(), training.balanced_size, design.layout.names, settings)
+    forest = Forest.from_table(outputs.write("fraud_trees", trained.to_table())).including(design.layout.names)
+    # A claim takes milliseconds to explain, so the sizes of files say nothing about how to share the work.
+    test = rows.where("is_test").repartition(shuffle_width(spark), "claim_id")
+    scored, kept = forest.score(test, test.columns, "forest_probability"), ["forest_probability", "fraud_label"]
+    explained = materialize(shapley.explain(scored, forest, "claim_id", kept))
+    return outputs.write_all(
+        {
+            "fraud_contributions": lambda: shapley.per_feature(explained, forest, kept),
+            "fraud_contribution_ranking": lambda: shapley.global_importance(explained, forest),
+            "explained_claim": lambda: shapley.per_feature(sample_rows(explained, "claim_id", 1, seed), forest, kept),
+            "fraud_dependence": lambda: _dependence(explained, forest),
+        }
+    )["fraud_contributions"]
+
+
 def saved_forest_scores(
     spark: SparkSession, source_dir: str, *, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -160,26 +195,24 @@ def shapley_single_claim(
 def shapley_dependence(spark: SparkSession, source_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give each claim's value and contribution for five key features, to plot one against the other."""
     forest = read_forest(spark, model_dir or source_dir).including(fraud.KEY_FEATURES)
-    explained = materialize(shapley.explain(_claim_features(spark, source_dir), forest, "claim_id"))
-    ranking = sorted(shapley.global_importance(explained, forest).collect(), key=lambda row: row.importance_rank)
-    shown = fraud.dependence_features([row.feature for row in ranking])
-    return shapley.per_feature(explained, forest).where(F.col("feature").isin(shown)).drop("base_value")
+    return _dependence(materialize(shapley.explain(_claim_features(spark, source_dir), forest, "claim_id")), forest)
 
 
 def fraud_score_metrics(spark: SparkSession, source_dir: str, *, threshold: float = ALERT_PROBABILITY) -> DataFrame:
     """Measure a scored book's fraud probabilities: confusion matrix, accuracy, precision, recall, F1 and exact AUC."""
-    book = Sources(spark, source_dir).scored_book()
+    book = Sources(spark, source_dir).book_with("fraud_label", "fraud_probability")
     return classification_metrics(book, "fraud_label", "fraud_probability", threshold)
 
 
 def fraud_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the full ROC curve of a scored book's fraud probabilities, to choose an investigation threshold."""
-    return roc_curve(Sources(spark, source_dir).scored_book(), "fraud_label", "fraud_probability")
+    book = Sources(spark, source_dir).book_with("fraud_label", "fraud_probability")
+    return roc_curve(book, "fraud_label", "fraud_probability")
 
 
 def approx_fraud_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track how well the fraud probabilities rank policies in each region, to within 0.005 of the exact AUC."""
-    book = Sources(spark, source_dir).scored_book()
+    book = Sources(spark, source_dir).book_with("fraud_label", "fraud_probability", "region")
     per_region = approximate_auc_by_group(book, "fraud_label", "fraud_probability", "region")
     return per_region.toDF("region", "fraud_policies", "honest_policies", "auc_estimate")
 
@@ -188,6 +221,20 @@ def read_forest(spark: SparkSession, folder: str) -> Forest:
     return Forest.from_table(Sources(spark, folder).read("fraud_trees"))
 
 
+def _split_and_balance(
+    design: designs.Design, test_share: float, settings: ForestSettings
+) -> tuple[DataFrame, Oversampling]:
+    rows = with_holdout(design.rows, "claim_id", test_share, settings.seed, stratify="fraud_label")
+    examples = fraud.as_examples(rows.where("NOT is_test"), design.layout)
+    return rows, oversample(examples, seed=settings.seed, max_rows=settings.max_training_rows)
+
+
+def _dependence(explained: DataFrame, forest: Forest) -> DataFrame:
+    ranking = sorted(shapley.global_importance(explained, forest).collect(), key=lambda row: row.importance_rank)
+    shown = fraud.dependence_features([row.feature for row in ranking])
+    return shapley.per_feature(explained, forest).where(F.col("feature").isin(shown)).drop("base_value")
+
+
 def _claims(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     return masters.build_claim_master(sources.claims, sources.policies, sources.customers, each_once=True)

@@ -1,4 +1,5 @@
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -6,9 +7,9 @@ import pytest
 
 from ratewright.errors import MissingSourceError
 from ratewright.insurance import modeling
-from ratewright.models.forest import Forest
-from ratewright.models.linear import LinearModel
+from ratewright.insurance.batch_models import BatchModels
 from ratewright.plans import batch, dashboards, preparation, preparation_sql
+from ratewright.sources.outputs import Outputs
 from tests import books, brute_force
 from tests.compare import assert_same_rows, frame, output, run_sql
 
@@ -66,18 +67,45 @@ def test_the_explained_sample_adds_up_to_its_scores(spark, run):
 
 def test_reloaded_models_give_the_exported_scores(spark, run, medium_book):
     folder, models = run[0], run[0] / "models"
-    again = batch.score_policies(
-        preparation.modeling_dataset(spark, medium_book),
-        LinearModel.from_table(output(spark, models, "batch_frequency_model")),
-        LinearModel.from_table(output(spark, models, "batch_severity_model")),
-        Forest.from_table(output(spark, models, "batch_fraud_trees")),
-    )
+    again = BatchModels.load(Outputs(spark, models)).score(preparation.modeling_dataset(spark, medium_book))
     exported, columns = output(spark, folder, "modeling_dataset"), ["policy_id", "pure_premium", "fraud_probability"]
     assert_same_rows(again.select(columns), exported.select(columns))
     assert "vehicle_type_sedan" in exported.columns
     assert next(folder.glob("modeling_dataset/*/*.csv")).read_text().startswith("policy_id,")
 
 
+def test_a_new_book_is_prepared_and_scored_with_what_the_batch_learned(spark, run, medium_book, tmp_path, caplog):
+    own = frame(run_sql(medium_book, preparation_sql.MODELING_DATASET))
+    large = own["claim_amount"].quantile(0.9)
+    free_bus = {"policy_number": "B", "vehicle_type": "bus", "vehicle_year": "2020", "premium": 0}
+    policies = [{"policy_number": "A"}, free_bus]
+    dates = {"incident_date": "2025-01-01", "claim_report_date": "2025-01-08"}
+    claims = [{"policy_no": key, "claim_amount": large + step, **dates} for key, step in (("A", 1), ("B", -1))]
+    folder = books.write(tmp_path, broker_policies=policies * 2, broker_claims=claims)
+    scored = batch.new_book_scoring(spark, folder, model_dir=run[0] / "models", export_dir=tmp_path / "export")
+    gappy, unseen = (row.asDict() for row in sorted(scored.collect()))
+    assert "no column vehicle_power" in caplog.text
+    for name in ("vehicle_age", "annual_mileage", "annual_premium"):
+        assert gappy[name] == pytest.approx(own[name].median())
+    assert (gappy["vehicle_type"], gappy["large_and_fast_flag"]) == (own["vehicle_type"].mode()[0], 1)
+    shown = ("vehicle_type", "vehicle_age", "days_to_report", "large_and_fast_flag", "expected_loss_ratio")
+    assert [unseen[name] for name in shown] == ["bus", 6, 7, 0, 0]
+
+    terms = output(spark, run[0] / "models", "batch_frequency_model").collect()
+    values = unseen | {"const": 1, f"coverage_type_{unseen['coverage_type']}": 1}
+    linear = sum(term.coefficient * values.get(term.term, 0) for term in terms)
+    assert unseen["expected_claim_frequency"] == pytest.approx(math.exp(linear))
+    exported = pd.concat(map(pd.read_csv, (tmp_path / "export").glob("*.csv"))).set_index("policy_number")
+    assert exported["fraud_probability"]["A"] == pytest.approx(gappy["fraud_probability"])
+
+
+def test_an_incomplete_model_folder_is_refused(spark, run, small_book, tmp_path):
+    shutil.copytree(run[0] / "models", tmp_path / "partial", ignore=shutil.ignore_patterns("batch_fraud_trees"))
+    for folder, missing in (("partial", "batch_fraud_trees"), ("absent", "batch_preparation")):
+        with pytest.raises(MissingSourceError, match=missing):
+            batch.new_book_scoring(spark, small_book, model_dir=tmp_path / folder)
+
+
 def test_the_dashboard_reads_what_the_batch_exports(spark, run):
     folder, scored = run
     headline = dashboards.pricing_dashboard_refresh(spark, folder, locations=["modeling_dataset"]).first()

@@ -12,6 +12,7 @@ from ratewright.models import forest_training, shapley
 from ratewright.models.forest import Forest
 from ratewright.models.forest_training import ForestSettings, TrainedForest
 from ratewright.models.linear import LinearModel
+from ratewright.operators.oversampling import oversample
 from ratewright.plans import fraud, fraud_sql
 from tests import books, brute_force
 from tests.compare import assert_same_rows, frame, output, run_sql
@@ -79,18 +80,21 @@ def test_the_forest_finds_the_feature_that_decides(spark, tmp_path):
     assert ranked["importance"].is_monotonic_decreasing and ranked["importance"].sum() <= 1 + 1e-9
 
 
-@pytest.mark.parametrize("tree_counts", [[7], [4, 3]])
-def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monkeypatch, tree_counts):
-    monkeypatch.setattr(forest_training, "MIN_ROWS_PER_LEAF", 1)
-    rows = spark.range(600).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 5) AS c")
-    rows = rows.selectExpr("*", "id / 600 AS draw")
-    rows = rows.selectExpr("*", "array(a, b, c) AS features", "int(a * b + c / 9 > sin(7 * id) / 2) AS label")
-    trained = TrainedForest.fit(rows, 600, ["a", "b", "c"], ForestSettings(7, 8, max_shards=len(tree_counts)))
-    vectors = rows.withColumn("features", array_to_vector("features"))
-    scores = [model.transform(vectors).select("id", vector_to_array("probability")[1]) for model in trained.models]
+def made_up_examples(spark, size: int):
+    rows = spark.range(size).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "double(id % 5) AS c")
+    label = "int(a * b + c / 9 > sin(7 * id) / 2) AS label"
+    return rows.selectExpr("*", f"id / {size} AS draw", "array(a, b, c) AS features", label)
+
+
+@pytest.mark.parametrize("table_entries", [shapley.MAX_TABLE_ENTRIES, 0], ids=["tables by split", "tables by leaf"])
+def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monkeypatch, table_entries):
+    monkeypatch.setattr(shapley, "MAX_TABLE_ENTRIES", table_entries)
+    rows = made_up_examples(spark, 600)
+    trained = TrainedForest.fit(rows, 600, ["a", "b", "c"], ForestSettings(7, 8))
+    scores = trained.model.transform(rows.withColumn("features", array_to_vector("features")))
     saved = trained.to_table()
     forest = Forest.from_table(saved)
-    expected = np.average([frame(shard, "id") for shard in scores], axis=0, weights=tree_counts)
+    expected = frame(scores.select("id", vector_to_array("probability")[1]), "id")
     np.testing.assert_allclose(frame(forest.score(rows, ["id"]), "id"), expected)
     assert frame(saved, "tree_id")["tree_id"].tolist() == list(range(7))
     for few_or_many in (rows.where("id < 3"), rows.union(rows).coalesce(1)):
@@ -100,11 +104,38 @@ def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monk
         assert explained.contributions == pytest.approx(list(exact.values()), abs=1e-12)
 
 
-def test_only_a_large_training_set_is_dealt_into_shards():
-    assert ForestSettings().trees_per_shard(130_000) == [300]
-    assert ForestSettings().trees_per_shard(200_000) == [100] * 3
-    assert sum(ForestSettings().trees_per_shard(10**11)) == 300
-    assert ForestSettings(max_shards=1).trees_per_shard(10**11) == [300]
+def test_the_bounded_forest_is_the_same_on_any_cluster(spark, spark_settings, monkeypatch):
+    monkeypatch.setattr(forest_training, "ROWS_PER_TASK", 700)
+    rows, trees = made_up_examples(spark, 3000), []
+    for slots in (2, 11):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", slots)
+        spark_settings({"spark.sql.shuffle.partitions": str(slots)})
+        training = oversample(rows.select("id", "features", "label").repartition(slots), max_rows=2400)
+        assert sum(training.class_sizes.values()) == 3000 and training.balanced_size == pytest.approx(2400, rel=0.1)
+        trained = TrainedForest.fit(training.balanced(), training.balanced_size, ["a", "b", "c"], ForestSettings(5, 6))
+        trees.append(trained.to_table().toArrow())
+    assert_same_rows(*trees, tolerance=0)
+
+
+def test_the_trained_forest_explains_each_of_its_test_claims(spark, small_book, tmp_path, caplog):
+    caplog.set_level("INFO", "ratewright")
+    found = frame(fraud.trained_forest_explanations(spark, small_book, output_dir=tmp_path, tree_count=20))
+    reported = dict(record.args for record in caplog.records if record.msg.startswith("Wrote"))
+    test = frame(fraud.fraud_model_run(spark, small_book, tree_count=20).where("is_test"), "claim_id")
+    claims, features = found.groupby("claim_id"), found["feature"].nunique()
+    assert list(claims.groups) == test["claim_id"].tolist() and len(found) == len(test) * features
+    totals = claims["contribution"].sum() + found["base_value"][0]
+    np.testing.assert_allclose(totals, test["forest_probability"], atol=1e-9)
+    kept = ["forest_probability", "fraud_label"]
+    np.testing.assert_array_equal(claims[kept].first(), test[kept])
+    sizes = {name: spark.read.parquet(path).count() for name, path in reported.items()}
+    assert sizes == {
+        "fraud_trees": 20,
+        "fraud_contributions": len(found),
+        "fraud_contribution_ranking": features,
+        "explained_claim": features,
+        "fraud_dependence": 5 * len(test),
+    }
 
 
 def test_an_oversized_forest_is_not_broadcast(spark, odd_book, monkeypatch):
