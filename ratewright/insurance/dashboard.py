@@ -14,7 +14,6 @@ from ratewright.operators.levels import by_level, with_position
 from ratewright.operators.ordering import with_surrogate_key
 from ratewright.operators.profiling import has_distinct_values
 from ratewright.operators.quantiles import Position, box_statistics, rank_at_least
-from ratewright.operators.sampling import sample_rows
 from ratewright.sources import aliases
 from ratewright.sources.scratch import materialize
 
@@ -37,7 +36,6 @@ TABLE_COLUMNS = (
 )
 
 PANEL_BINS = 40
-SCATTER_POINTS = 500
 
 
 @dataclass(frozen=True)
@@ -155,9 +153,8 @@ def pure_premium_histogram(selected: DataFrame) -> DataFrame:
 
 
 def premium_scatter(selected: DataFrame) -> DataFrame:
-    """As many points of premium against expected loss as a chart can show."""
-    key = policy_key(selected)
-    return sample_rows(selected.select(key, "annual_premium", "pure_premium"), key, SCATTER_POINTS)
+    """A point of premium against expected loss for every selected policy."""
+    return selected.select(policy_key(selected), "annual_premium", "pure_premium")
 
 
 def loss_histogram(book: DataFrame) -> DataFrame:

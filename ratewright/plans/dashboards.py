@@ -12,15 +12,20 @@ from ratewright.operators.histograms import histograms
 from ratewright.sources import aliases
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import BOOK_LOCATIONS, Sources
+from ratewright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# All but the lowest segment, whether the dashboard has cut the book in three or the pricing run in four.
+RISKIER_SEGMENTS = (*dashboard.SEGMENTS[1:], *pricing.RISK_SEGMENTS[1:])
+
 
 def pricing_dashboard_refresh(
     spark: SparkSession,
     source_dir: str,
     *,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     locations: Sequence[str] = BOOK_LOCATIONS,
     regions: Sequence[str] | None = None,
     vehicle_types: Sequence[str] | None = None,
@@ -30,11 +35,12 @@ def pricing_dashboard_refresh(
 ) -> DataFrame:
     """Write every panel of the pricing dashboard for a selection, export its rows, and return the headline figures.
 
-    The book is the first of `locations` that exists; relative ones lie in the source folder.
+    The book is the first of `locations` that exists; relative ones lie in the source folder. The export goes to
+    the new folder `export_dir`, if one is named.
     """
     outputs = Outputs(spark, output_dir)
     view = dashboard.build_view(Sources(spark, source_dir).scored_book(locations))
-    selected = Selection(regions, vehicle_types, segments, min_age, max_age).apply(view)
+    selected = materialize(Selection(regions, vehicle_types, segments, min_age, max_age).apply(view))
     panels = {
         "pure_premium_boxes": lambda: dashboard.pure_premium_boxes(selected),
         "pure_premium_histogram": lambda: dashboard.pure_premium_histogram(selected),
@@ -46,7 +52,7 @@ def pricing_dashboard_refresh(
     }
     if "fraud_flag" in view.columns and aliases.find(view.columns, "total_claim_amount_per_policy"):
         panels["loss_histogram"] = lambda: dashboard.loss_histogram(selected)
-    _export(selected, outputs)
+    _export(selected, outputs, export_dir)
     return outputs.write_all(panels)["headline"]
 
 
@@ -91,15 +97,19 @@ def dashboard_filtered_export(
     source_dir: str,
     *,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     regions: Sequence[str] | None = None,
     vehicle_types: Sequence[str] | None = ("sedan", "sports_car"),
-    segments: Sequence[str] | None = ("Medium", "High"),
+    segments: Sequence[str] | None = RISKIER_SEGMENTS,
     min_age: int | None = 25,
     max_age: int | None = 60,
 ) -> DataFrame:
-    """Export the policies that match a selection as CSV; by default, the riskier sedans and sports cars."""
+    """Export the policies that match a selection as CSV; by default, the riskier sedans and sports cars.
+
+    The files go straight into the new folder `export_dir`, if one is named.
+    """
     selected = Selection(regions, vehicle_types, segments, min_age, max_age).apply(dashboard_table(spark, source_dir))
-    _export(selected, Outputs(spark, output_dir))
+    _export(selected, Outputs(spark, output_dir), export_dir)
     return selected
 
 
@@ -127,6 +137,6 @@ def _view(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.build_view(Sources(spark, source_dir).scored_book())
 
 
-def _export(selected: DataFrame, outputs: Outputs) -> None:
-    if outputs.write("filtered_policies", selected, file_format="csv").isEmpty():
+def _export(selected: DataFrame, outputs: Outputs, export_dir: str | None) -> None:
+    if outputs.export("filtered_policies", selected, export_dir).isEmpty():
         log.warning("No policy matches the selected filters.")

@@ -12,7 +12,6 @@ from ratewright.operators.encoding import FeatureLayout
 from ratewright.operators.joins import matched
 from ratewright.operators.ordering import with_surrogate_key
 from ratewright.operators.sampling import SEED, TEST_SHARE, sample_rows, with_holdout
-from ratewright.sources import aliases
 from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources
 from ratewright.sources.scratch import materialize, small_table
@@ -98,6 +97,8 @@ def claim_stratified_split(
 
 def portfolio_sample(spark: SparkSession, source_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Draw a repeatable sample of scored policies, for scatter plots of premium, expected and actual loss."""
-    priced = pricing.with_pure_premium(aliases.standardize(Sources(spark, source_dir).scored_book(), "book_policy_id"))
-    points = priced.selectExpr("book_policy_id", "premium", "pure_premium AS expected_loss", "total_claim_amount")
+    loss = "total_claim_amount_per_policy"
+    points = pricing.with_pure_premium(Sources(spark, source_dir).book_with("book_policy_id", loss)).selectExpr(
+        "book_policy_id", "annual_premium AS premium", "pure_premium AS expected_loss", f"{loss} AS total_claim_amount"
+    )
     return sample_rows(points, "book_policy_id", size, seed)

@@ -65,9 +65,10 @@ def previous_claim_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def policy_claim_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expand a book that has only claim counts into one row per claim, each at the policy's average cost."""
-    average = ratio("total_claim_amount", "number_of_claims").alias("average_claim_amount")
-    book = Sources(spark, source_dir).scored_book().select("book_policy_id", "region", "number_of_claims", average)
-    claims = repeat_rows(book, "number_of_claims", "claim_number")
+    kept, loss = ("book_policy_id", "region", "claim_count"), "total_claim_amount_per_policy"
+    book = Sources(spark, source_dir).book_with(*kept, loss)
+    average = ratio(loss, "claim_count").alias("average_claim_amount")
+    claims = repeat_rows(book.select(*kept, average), "claim_count", "claim_number")
     return claims.select("book_policy_id", "claim_number", "region", "average_claim_amount")
 
 

@@ -1,6 +1,8 @@
+import csv
+
 import pytest
 
-from ratewright.errors import MissingSourceError, UnsuitableDataError
+from ratewright.errors import MissingSourceError, SettingsError, UnsuitableDataError
 from ratewright.insurance import dashboard
 from ratewright.insurance.pricing import business_case, with_pure_premium, with_risk_segments
 from ratewright.plans import dashboards, dashboards_sql, pricing
@@ -45,6 +47,18 @@ def test_the_export_reads_back_equal(spark, odd_book, tmp_path):
     assert_same_rows(output(spark, tmp_path, "filtered_policies"), selected, tolerance=0)
 
 
+def test_every_selected_policy_is_a_point_and_a_line_that_a_plain_reader_finds(spark, small_book, tmp_path):
+    settings = {"output_dir": tmp_path, "export_dir": tmp_path / "export"}
+    size = dashboards.pricing_dashboard_refresh(spark, small_book, **settings).first().policy_count
+    files = (path.read_text().splitlines() for path in (tmp_path / "export").glob("*.csv"))
+    lines = [line for file in files for line in csv.DictReader(file)]
+    exported = {int(line["book_policy_id"]): float(line["pure_premium"]) for line in lines}
+    points = output(spark, tmp_path, "premium_scatter").select("book_policy_id", "pure_premium").collect()
+    assert len(points) == size > 500 and dict(points) == exported
+    with pytest.raises(SettingsError, match="never overwrites"):
+        dashboards.dashboard_filtered_export(spark, small_book, **settings)
+
+
 def test_an_empty_selection_warns_and_has_no_headline(spark, odd_book, caplog):
     assert dashboards.pricing_dashboard_refresh(spark, odd_book, regions=[]).isEmpty()
     assert "No policy matches" in caplog.text
