@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.columns import unused_name
 from ratewright.operators.joins import MAX_BROADCAST_KEYS
 
 # A word is a run of anything but ASCII white space.
@@ -44,14 +45,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def join_findings(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join `findings`, which has at most one row per `document_key` in its column `document`."""
     key = unused_name(documents, "_document")

@@ -13,8 +13,8 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.columns import unused_name
 from ratewright.llm.batches import text_function
-from ratewright.llm.columns import unused_name
 from ratewright.llm.markup import Line, text_lines
 from ratewright.operators.joins import frequent_keys, lookup
 from ratewright.operators.ordering import with_row_number

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions.columns import unused_name
 from ratewright.llm.batches import text_function
-from ratewright.llm.columns import broadcast_if_few, document_key, join_findings, unused_name
+from ratewright.llm.columns import broadcast_if_few, document_key, join_findings
 from ratewright.llm.components import connected_components
 from ratewright.llm.minhash import Similarity
 from ratewright.operators.joins import frequent_keys, hot_keys, lookup
