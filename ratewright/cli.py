@@ -28,15 +28,16 @@ from ratewright.sources.tables import Table
 from ratewright.streaming import claims
 
 _BATCH_MODULES = (warehouse, ingest, preparation, rating, exploration, claim_models, fraud, pricing, batch, dashboards)
+JOB_MODULES = (*_BATCH_MODULES, claims)
 
 SHOWN_ROWS = 20
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """Every public function of the job modules that takes a session and a source folder."""
     return {
         name: job
-        for module in (*_BATCH_MODULES, claims)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -45,14 +46,14 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="ratewright",
-        description="Insurance analytics jobs on Apache Spark. @FILE stands for the arguments in it, one per line.",
+        description="Data jobs on Apache Spark. @FILE stands for the arguments in it, one per line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.set_defaults(job=job)
@@ -80,8 +81,8 @@ def _option(setting: inspect.Parameter) -> dict:
     return option | {"type": date.fromisoformat if kind is date else kind}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    settings = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES) -> int:
+    settings = vars(build_parser(modules).parse_args(arguments))
     job, result_path, result_format = (settings.pop(name) for name in ("job", "result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratewright").setLevel(logging.INFO)
