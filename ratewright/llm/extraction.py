@@ -21,6 +21,9 @@ from ratewright.operators.ordering import with_row_number
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 
+# Elements that group things without saying that they are prose.
+_LAYOUT_TAGS = ("div", "section")
+
 # An alignment keeps at most this many cells, a bit each. A larger one is halved first (Hirschberg, 1975).
 _MAX_CELLS = 2**26
 
@@ -86,10 +89,11 @@ def main_text(page: str, partner: Sequence[int]) -> tuple[str, int, int]:
             own[line.block].append(position)
 
     def is_quoted(position: int, line: Line) -> bool:
-        """Shared, but part of the article: declared so, set between its paragraphs, or in a copy of the whole page."""
+        """Shared, but part of the article: set among its paragraphs, declared as its prose, or in a whole copy."""
         siblings = own.get(line.block)
-        is_between = bool(siblings) and siblings[0] < position < siblings[-1]
-        return may_be_content(line) and (bool(declared) or is_between or not own)
+        is_among = bool(siblings) and (bool(declared) or siblings[0] < position < siblings[-1])
+        is_prose = declared == "article" and line.block[1] not in _LAYOUT_TAGS
+        return may_be_content(line) and (is_among or is_prose or not own)
 
     differenced = [line for position, line in enumerate(lines) if position not in shared or is_quoted(position, line)]
     kept = [line.text for line in differenced if may_be_content(line)]

@@ -60,6 +60,12 @@ def test_shared_lines_stay_only_where_they_are_part_of_the_article():
     assert "first" in extraction.main_text(page, extraction.outline(text_lines(page)))[0]
 
 
+def test_differencing_finds_unmarked_furniture_inside_an_article():
+    page = "<article><div>Tell a friend</div><p>A common opening<p>{}</article>"
+    partner = extraction.outline(text_lines(page.format("theirs")))
+    assert extraction.main_text(page.format("ours"), partner) == ("A common opening\n\nours", 1, 0)
+
+
 def test_each_page_is_differenced_against_the_nearest_url_of_its_host(spark):
     sections = ["news"] * 2 + ["shop"] * 300 + ["wiki"] * 3
     rows = [(n, f"https://A.example/{name}/{n}", unmarked_page(name, f"story {n}")) for n, name in enumerate(sections)]
