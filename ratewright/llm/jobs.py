@@ -1,10 +1,12 @@
-"""Reports that apply one operator each to the tables of a source folder."""
+"""Jobs that apply one operator each to the tables of a source folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.functions.columns import holds
-from ratewright.llm import decontamination, extraction, language, mixing, repeated_spans, secrets, toxicity
+from ratewright.llm import decontamination, extraction, language, mixing, repeated_spans, secret_scan, toxicity
+from ratewright.llm.chat import ChatFormat, format_conversations
+from ratewright.llm.fingerprints import with_fingerprint
 from ratewright.llm.minhash import Similarity
 from ratewright.llm.near_duplicates import find_near_duplicates
 from ratewright.sources import storage
@@ -64,10 +66,25 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The group of every document, where documents are linked from 85% of their 3-word shingles on."""
+def formatted_conversations(
+    spark: SparkSession, source_dir: str, *, tokenizer_file: str | None = None, learn_closing: bool = False
+) -> DataFrame:
+    """Every conversation as text and token ids, with a loss mask over what the assistant says."""
+    chat_format = ChatFormat(tokenizer_file, learn_closing=learn_closing)
+    return format_conversations(read_table(spark, source_dir, "conversations"), chat_format)
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fingerprint of every document, from which its likeness to any other can be estimated."""
+    return with_fingerprint(read_table(spark, source_dir, "documents")).select("doc_id", "fingerprint")
+
+
+def near_duplicate_groups(
+    spark: SparkSession, source_dir: str, *, shingle_words: int = 3, threshold: float = 0.85
+) -> DataFrame:
+    """The group of every document, where two are linked if they share `threshold` of all their shingles."""
     documents = read_table(spark, source_dir, "documents")
-    return find_near_duplicates(documents, Similarity(shingle_words=3, threshold=0.85)).drop("document")
+    return find_near_duplicates(documents, Similarity(shingle_words, threshold)).drop("document")
 
 
 def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,10 +110,10 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return secrets.with_secrets(documents, secrets.fit(documents)).select(
+    return secret_scan.with_secrets(documents, secret_scan.fit(documents)).select(
         "doc_id",
-        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERNS],
-        F.sha2(listed(of_kinds(*secrets.PATTERNS)), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewright.llm import decontamination, language, mixing, near_duplicates, secrets
+from ratewright.llm import decontamination, language, mixing, near_duplicates, secret_scan
 from ratewright.llm.jobs import MIX_BUDGET, MIX_EPOCHS, MIX_WEIGHTS, read_table
 from ratewright.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and bring `n_chars` up to date. No document is dropped."""
-    redacted = secrets.redact_secrets(docs, secrets.fit(docs))
+    redacted = secret_scan.redact_secrets(docs, secret_scan.fit(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
 
 
