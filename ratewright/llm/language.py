@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. With c phrases and a
-reference of n bytes, c * log(n) estimates how long the text's code would be in that language; the shortest wins.
-The longest matches come from a suffix automaton of each reference.
+A text is cut greedily into the longest phrases that occur in a language's reference text. A phrase points to one of
+the reference's n bytes or is one of 256 literal ones, so c phrases make a code of length c * log(n + 256), and the
+language with the shortest code wins. The longest matches come from a suffix automaton of each reference.
 """
 
 import re
@@ -121,7 +121,8 @@ class LanguageModel:
         """The language of each text, with its probability among the learned ones."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        code_lengths = self.phrase_counts(texts) * np.log([language.reference_bytes for language in self.languages])
+        phrase_costs = np.log([language.reference_bytes + 256 for language in self.languages])
+        code_lengths = self.phrase_counts(texts) * phrase_costs
         scores = 1 / np.exp(code_lengths.min(axis=1, keepdims=True) - code_lengths).sum(axis=1)
         return [
             (self.languages[best].name, score) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)

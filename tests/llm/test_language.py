@@ -38,7 +38,7 @@ def test_held_out_documents_get_their_language(spark, medium_book):
 
 
 def test_odd_rows(spark):
-    foreign = [(20, "xyzzy wxyz zyx " * 20, "xx"), (21, "zyx wxyz", None)]
+    foreign = [(19, "a", "barely known"), (20, "xyzzy wxyz zyx " * 20, "xx"), (21, "zyx wxyz", None)]
     documents = corpus.documents(spark, corpus.odd_rows() + foreign)
     model = language.fit(documents)
     rows = language.with_language(documents, model).collect()
