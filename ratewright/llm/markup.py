@@ -14,6 +14,8 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+# A numeric character reference with more digits than Python is willing to convert.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{640,};?")
 
 # The HTML elements that start a new line, that have no end tag, and whose end tag may be left out.
 _BLOCKS = frozenset(
@@ -120,7 +122,7 @@ class _Reader:
 
 def text_lines(page: str) -> list[Line]:
     """The page's blocks of text in order, with character references decoded and white space folded."""
-    reader, position = _Reader(), 0
+    page, reader, position = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", page), _Reader(), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             reader.pieces.append((page[position : markup.start()], reader.stack[-1]))

@@ -46,8 +46,9 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs, max_cells):
         ("<p>read <button>share</button>on</p><div><a href=/>home</a></div><p hidden>no", "read on"),
         ("</div></p>text<a " + "<a " * 50_000, "text"),
         ("<div>" * 50_000 + "deep", "deep"),
+        ("&#" + "9" * 5000, "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_and_marked_furniture_go(page, text):
     assert extraction.main_text(page, ())[0] == text
