@@ -115,7 +115,10 @@ def _exact(value: Column) -> Column:
 def mix(
     documents: DataFrame, weighting: Weighting, budget: float = 1.0, max_epochs: float = 1.0, seed: int = 0
 ) -> DataFrame:
-    """The mixed corpus: each document as often as it is taken, with its `size` and `copy` counting from 1."""
+    """The mixed corpus: each document as often as it is taken, with its `size` and `copy` counting from 1.
+
+    Columns named like those that `with_copies` adds are left out.
+    """
     sized = with_size(documents.drop("copy"))
     taken = with_copies(sized, source_targets(sized, weighting, budget, max_epochs), seed).where("copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("source_size", "target", "copies")

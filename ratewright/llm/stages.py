@@ -1,4 +1,9 @@
-"""The stages that turn raw documents into a training mix. Each takes what the one before it has kept."""
+"""The stages that turn raw documents into a training mix. Each takes what the one before it has kept.
+
+All of them pass further columns through and give an empty table for an empty one. Null and empty texts go in the
+first stage; the next three would keep them as they are, and the mix never takes them. Rows equal in id and text are
+reduced to one in the second stage; elsewhere each row is judged by itself.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm import decontamination, language, mixing, near_duplicates, secret_scan
 from ratewright.llm.jobs import MIX_BUDGET, MIX_EPOCHS, MIX_WEIGHTS, read_table
-from ratewright.sources.scratch import materialize
+from ratewright.sources import scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -39,8 +44,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], source_dir: str) -> DataFrame:
-    """Apply `stages` to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
+    """Apply `stages` to the folder's documents. Each result is written as Parquet to the shared folder and reread.
+
+    The intermediate tables of a stage are removed as soon as its result is written.
+    """
     docs = read_table(spark, source_dir, "documents")
     for _, stage in stages:
-        docs = materialize(stage(spark, docs, source_dir))
+        path = scratch.new_path(spark, "stage")
+        with scratch.cleaned_up(spark):
+            result = stage(spark, docs, source_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
