@@ -110,7 +110,10 @@ def _confirmed_links(
     texts = materialize(texts.join(broadcast_if_few(members.select("node")), "node", "left_semi").distinct())
     with_circle = partial(lookup, key="leader", how="inner", hot=frequent_keys(members, "leader"))
 
-    sizes = members.groupBy("leader").agg(F.expr(f"ceil(sum(weight) / {block_shingles}) AS blocks"))
+    def blocks_of(condition: str) -> Column:
+        return F.expr(f"least(ceil(sum(if({condition}, weight, 0)) / {block_shingles}), count_if({condition}))")
+
+    sizes = members.groupBy("leader").agg(blocks_of("true").alias("blocks"))
     own_block = "array(pmod(xxhash64(node), blocks))"
     in_blocks = with_circle(members, sizes).selectExpr(
         "*", f"transform(if(node = leader, sequence(0, blocks - 1), {own_block}), n -> (n AS tile, 0 AS side)) AS seats"
@@ -120,8 +123,7 @@ def _confirmed_links(
     # The leader has met everyone, and members that are connected to it need not meet each other.
     placed = links.where("node != leader").withColumn("is_stray", F.expr("linked_to != leader"))
     recut = placed.groupBy("leader").agg(
-        F.expr(f"ceil(sum(if(is_stray, weight, 0)) / {block_shingles}) AS stray_blocks"),
-        F.expr(f"ceil(sum(if(is_stray, 0, weight)) / {block_shingles}) AS core_blocks"),
+        blocks_of("is_stray").alias("stray_blocks"), blocks_of("NOT is_stray").alias("core_blocks")
     )
     unsettled = materialize(recut.where("stray_blocks > 0").join(sizes.where("blocks > 1"), "leader", "left_semi"))
     if not unsettled.isEmpty():
