@@ -102,7 +102,8 @@ def table(view: DataFrame) -> DataFrame:
 
 
 def filter_options(view: DataFrame) -> DataFrame:
-    """The choices of each filter in display order, and the ends of the age slider."""
+    """The choices of each filter in display order, and the ends of the age slider, from one scan of the book."""
+    view = materialize(view.select([name for name in (*DIMENSIONS, "age") if name in view.columns]).distinct())
     levels = by_level(view, DIMENSIONS, label="filter_name").distinct()
     choices = with_position(levels, "level", "filter_name").withColumnRenamed("level", "choice")
     if "age" not in view.columns:
