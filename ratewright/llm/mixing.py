@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratewright.errors import SettingsError
 from ratewright.functions.columns import named, uniform
 from ratewright.llm.columns import WORD, or_empty
-from ratewright.operators.joins import broadcast_if_small
+from ratewright.operators.joins import broadcast_if_small, frequent_keys, lookup
 from ratewright.operators.ordering import with_row_number
 from ratewright.sources.scratch import materialize
 
@@ -73,16 +73,20 @@ def with_copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     Every row draws for itself, also a repeated one or one without an id. A row without words is never taken. The
     result depends on the rows and the seed alone, not on their order or partitioning.
     """
+    # Unlike the source itself, this key is never null and so always finds its match.
+    stratum = or_empty(F.concat(F.lit("="), "source")).alias("stratum")
     rows = sized.select(
-        F.struct(F.col("source")).alias("stratum"),
-        "size",
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(LOTS)).alias("lot"),
+        stratum,
+        "size",
         F.struct(*map(named, sized.drop("source_size", "target", "copies").columns)).alias("row"),
     )
+    stored = materialize(targets.select(stratum, "source_size", "target"))
+    by_source = broadcast_if_small(stored)
+    hot = frequent_keys(rows, "stratum") if by_source is stored else None
     # Decimals add up exactly, so neighbours agree on the boundary between them whichever task sums it.
     share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast("decimal(18, 12)")
-    by_source = materialize(targets.select(F.struct("source").alias("stratum"), "source_size", "target"))
-    rows = rows.join(broadcast_if_small(by_source), "stratum").withColumn("expected", share)
+    rows = lookup(rows, by_source, "stratum", "inner", hot).withColumn("expected", share)
     lot = ["stratum", "size", "lot"]
     in_lot = Window.partitionBy(*lot).orderBy("row.doc_id", F.xxhash64(F.col("row").cast("string")))
     offset = _exact(uniform(seed, "stratum"))

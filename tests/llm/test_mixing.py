@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewright.llm import jobs, mixing
+from ratewright.operators import joins
 from ratewright.sources.scratch import small_table
 from tests.compare import frame
 from tests.llm import corpus
@@ -20,7 +21,7 @@ def test_what_exceeds_a_cap_is_shared_anew_until_nothing_does(spark):
     assert {row.source: row.target for row in targets.collect()} == pytest.approx(expected)
 
 
-def test_copies_are_spread_evenly_along_the_sizes_in_any_layout(spark):
+def test_copies_are_spread_evenly_along_the_sizes_in_any_layout(spark, monkeypatch):
     draw = random.Random(0)
     sized = small_table(spark, [(n, "hot", 7 if n % 3 else draw.randint(1, 900)) for n in range(6000)], SIZED)
     targets = small_table(spark, [("hot", 1000, 1370.0)], "source string, source_size bigint, target double")
@@ -28,6 +29,7 @@ def test_copies_are_spread_evenly_along_the_sizes_in_any_layout(spark):
     assert set(taken["copies"]) == {1, 2}
     per_size = taken.groupby("size")["copies"].agg(["sum", "count"]).cumsum()
     assert (per_size["sum"] - 1.37 * per_size["count"]).abs().max() < 1
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     shuffled = sized.repartition(5).sortWithinPartitions(F.rand(1))
     assert taken.equals(frame(mixing.with_copies(shuffled, targets), "doc_id"))
 
