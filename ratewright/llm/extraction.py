@@ -20,6 +20,7 @@ from ratewright.operators.joins import frequent_keys, lookup
 from ratewright.operators.ordering import with_row_number
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
+_TRACKING = r"[?&](?:utm_\w+|fbclid|gclid)=[^&]*"
 
 # Elements that group things without saying that they are prose.
 _LAYOUT_TAGS = ("div", "section")
@@ -101,8 +102,9 @@ def main_text(page: str, partner: Sequence[int]) -> tuple[str, int, int]:
 
 
 def _address() -> tuple[Column, Column]:
-    """The host, and the path with its query; the scheme and the fragment do not tell pages apart."""
-    return F.lower(F.regexp_extract("url", _URL, 1)).alias("host"), F.regexp_extract("url", _URL, 2).alias("path")
+    """The host, and the path with its query; scheme, fragment and tracking parameters do not tell pages apart."""
+    path = F.regexp_replace(F.regexp_extract("url", _URL, 2), _TRACKING, "")
+    return F.lower(F.regexp_extract("url", _URL, 1)).alias("host"), path.alias("path")
 
 
 def nearest_addresses(pages: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. A phrase points to one of
-the reference's n bytes or is one of 256 literal ones, so c phrases make a code of length c * log(n + 256), and the
-language with the shortest code wins. The longest matches come from a suffix automaton of each reference.
+A text is cut greedily into the longest phrases that occur in a language's specimen text. A phrase points to one of
+the specimen's n bytes or is one of 256 literal ones, so c phrases make a code of length c * log(n + 256), and the
+language with the shortest code wins. The longest matches come from a suffix automaton of each specimen.
 """
 
 import re
@@ -33,10 +33,10 @@ def normalise(text: str) -> bytes:
     return _BLANKS.sub(b" ", f" {text} ".lower().encode().translate(_BLANK_NON_LETTERS))
 
 
-def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
-    """The moves of each state of the automaton that accepts, from state 0, the substrings of `reference`."""
+def suffix_automaton(specimen: bytes) -> list[dict[int, int]]:
+    """The moves of each state of the automaton that accepts, from state 0, the substrings of `specimen`."""
     moves, link, length, last = [{}], [-1], [0], 0
-    for byte in reference:
+    for byte in specimen:
         state, last = last, len(moves)
         moves.append({})
         link.append(0)
@@ -63,10 +63,10 @@ def suffix_automaton(reference: bytes) -> list[dict[int, int]]:
 
 @dataclass(frozen=True)
 class Language:
-    """A language with the size of its reference and the automaton's moves, as rows (state, byte, next state)."""
+    """A language with the size of its specimen and the automaton's moves, as rows (state, byte, next state)."""
 
     name: str
-    reference_bytes: int
+    specimen_bytes: int
     moves: np.ndarray
 
 
@@ -121,7 +121,7 @@ class LanguageModel:
         """The language of each text, with its probability among the learned ones."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        phrase_costs = np.log([language.reference_bytes + 256 for language in self.languages])
+        phrase_costs = np.log([language.specimen_bytes + 256 for language in self.languages])
         code_lengths = self.phrase_counts(texts) * phrase_costs
         scores = 1 / np.exp(code_lengths.min(axis=1, keepdims=True) - code_lengths).sum(axis=1)
         return [
@@ -133,33 +133,33 @@ class LanguageModel:
 def fit(
     documents: DataFrame,
     sample_size: int = 400,
-    reference_bytes: int = 50_000,
+    specimen_bytes: int = 50_000,
     max_languages: int = 64,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the documents that have a `lang` and a letter.
 
-    The training sample is bounded: per language, `reference_bytes` drawn from `sample_size` distinct texts. Each
-    automaton is built in a task, and takes about 200 bytes per reference byte in the tasks that score. More than
+    The training sample is bounded: per language, `specimen_bytes` drawn from `sample_size` distinct texts. Each
+    automaton is built in a task, and takes about 200 bytes per specimen byte in the tasks that score. More than
     `max_languages` labels are refused.
     """
     labelled = documents.where(F.col("text").rlike(r"\p{L}")).selectExpr("doc_id", "string(lang) AS label", "text")
     sample = sample_per_class(labelled, sample_size, max_languages, seed)
     learned = sample.groupBy("label").applyInArrow(
-        lambda rows: _learn_language(rows, reference_bytes), "name string, size int, moves binary"
+        lambda rows: _learn_language(rows, specimen_bytes), "name string, size int, moves binary"
     )
     return LanguageModel(
         [Language(name, size, np.frombuffer(moves, np.int32).reshape(-1, 3)) for name, size, moves in learned.collect()]
     )
 
 
-def _learn_language(sample: pa.Table, reference_bytes: int) -> pa.Table:
-    """The reference is made of passages from all over the sample, so that no long text fills it alone."""
+def _learn_language(sample: pa.Table, specimen_bytes: int) -> pa.Table:
+    """The specimen is made of passages from all over the sample, so that no long text fills it alone."""
     texts = map(normalise, sample["text"].to_pylist())
     passages = {data[start : start + STRETCH] for data in texts for start in range(0, len(data), STRETCH)}
-    reference = b"".join(sorted(passages, key=lambda passage: (zlib.crc32(passage), passage)))[:reference_bytes]
-    moves = [(state, *move) for state, own in enumerate(suffix_automaton(reference)) for move in own.items()]
-    size = pa.array([len(reference)], pa.int32())
+    specimen = b"".join(sorted(passages, key=lambda passage: (zlib.crc32(passage), passage)))[:specimen_bytes]
+    moves = [(state, *move) for state, own in enumerate(suffix_automaton(specimen)) for move in own.items()]
+    size = pa.array([len(specimen)], pa.int32())
     return pa.table({"name": sample["label"][:1], "size": size, "moves": [np.array(moves, np.int32).tobytes()]})
 
 

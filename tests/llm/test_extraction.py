@@ -73,7 +73,7 @@ def test_each_page_is_differenced_against_the_nearest_url_of_its_host(spark):
     expected = [(n, f"story {n}") for n in range(len(rows))]
     odd = [
         (rows[0], "story 0"),
-        ((None, "http://a.example/news/0#top", rows[0][2]), "story 0"),
+        ((None, "http://a.example/news/0?utm_source=feed#top", rows[0][2]), "story 0"),
         ((-1, "http://b.example/news/1", unmarked_page("news", "x")), "Welcome to news\n\nx\n\nAll about news"),
         ((-2, None, "<p>no address"), "no address"),
         ((-3, "http://c.example/", None), ""),

@@ -8,11 +8,11 @@ from ratewright.llm import jobs, language
 from tests.llm import corpus
 
 
-def greedy_phrases(text: bytes, reference: bytes) -> int:
+def greedy_phrases(text: bytes, specimen: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -20,14 +20,14 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 
 @settings(deadline=None)
 @given(st.text("abé ", max_size=80), st.lists(st.text("abcé Z,", max_size=50), min_size=1, max_size=3))
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, texts):
-    reference, texts = language.normalise(reference), [texts[0] * 20, *texts]
-    automaton = language.suffix_automaton(reference)
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse(specimen, texts):
+    specimen, texts = language.normalise(specimen), [texts[0] * 20, *texts]
+    automaton = language.suffix_automaton(specimen)
     moves = np.array([(state, *move) for state, own in enumerate(automaton) for move in own.items()], np.int32)
-    counts = language.LanguageModel([language.Language("xx", len(reference), moves)]).phrase_counts(texts)
+    counts = language.LanguageModel([language.Language("xx", len(specimen), moves)]).phrase_counts(texts)
     for count, data in zip(counts[:, 0], map(language.normalise, texts), strict=True):
         stretches = [data[start : start + language.STRETCH] for start in range(0, len(data), language.STRETCH)]
-        assert count == sum(greedy_phrases(stretch, reference) for stretch in stretches)
+        assert count == sum(greedy_phrases(stretch, specimen) for stretch in stretches)
 
 
 def test_held_out_documents_get_their_language(spark, medium_book):
