@@ -19,8 +19,8 @@ MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return read_dataset(spark, storage.join(source_dir, name))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_dataset(spark, storage.join(folder, name))
 
 
 def _is_held_out(folds: int, fold: int) -> Column:

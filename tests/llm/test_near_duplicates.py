@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ratewright.errors import SettingsError
-from ratewright.llm import jobs, jobs_sql
+from ratewright.llm import jobs, jobs_sql, near_duplicates
 from ratewright.llm.components import connected_components
 from ratewright.llm.minhash import Similarity, fewest_matches
 from ratewright.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -71,6 +71,14 @@ def test_a_loose_group_cut_into_many_blocks_loses_no_link(spark):
     assert 10 < len(set(expected.values())) < 150 and {row.doc_id: row.component_id for row in found} == expected
 
 
+def test_the_blocks_of_a_large_tight_group_meet_only_its_leader(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_stray_seats", lambda members: pytest.fail("Blocks were paired."))
+    text = corpus.prose(0, 150)
+    texts = [*(edited(text, 1, seed) for seed in range(3000)), *[text] * 3000]
+    found = find_near_duplicates(corpus.documents(spark, enumerate(texts)))
+    assert found.groupBy("component_id").count().collect() == [(0, 6000)]
+
+
 def test_components_of_chains_hubs_and_cycles(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(100, 400)), (50, 51), (51, 50), (7, 7)]
