@@ -19,11 +19,12 @@ from ratewright.llm.columns import (
     lower_words,
     or_empty,
 )
-from ratewright.operators.joins import broadcast_if_small, frequent_keys, lookup, union_all
+from ratewright.operators.joins import broadcast_if_small, matched, union_all
 from ratewright.sources.scratch import materialize
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one, which
+# Java matches with a table and three times as fast as ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 WINDOW = 13
 GRAM = 5
 CONTAMINATED_PERCENT = 5
@@ -32,24 +33,33 @@ CONTAMINATED_PERCENT = 5
 _POSITION_MASK = 2**30 - 1
 
 
+def _sliding_minimum(values: Column, width: int) -> Column:
+    """The minimum of the `width` values from each position on, as that of two overlapping halves."""
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def of_halves(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, shift + 1, F.size(halves)), lambda early, late: F.least(early, late))
+
+    return let(_sliding_minimum(values, width - shift), of_halves)
+
+
 def winnow(words: Column, window: int) -> Column:
     """The fingerprints that cover every run of `window` words."""
     gram = min(GRAM, window)
     choices = window - gram + 1
-
-    def smallest_per_window(grams: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - choices, F.lit(0)))
-        return F.array_distinct(F.transform(starts, lambda start: F.array_min(F.slice(grams, start + 1, choices))))
-
     placed = F.transform(gram_hashes(words, gram), lambda value, at: value.bitwiseAND(~_POSITION_MASK) + at)
-    return let(placed, smallest_per_window)
+    full_windows = F.greatest(F.size(words) - window + 1, F.lit(0))
+    return F.array_distinct(F.slice(_sliding_minimum(placed, choices), 1, full_windows))
 
 
 def _fingerprints(worded: DataFrame, windows: list[int]) -> DataFrame:
     """A row per fingerprint of the column `words`, with its `hash` and the `position` of its first word."""
     prints = reduce(F.array_union, [winnow(F.col("words"), window) for window in windows])
-    # Unlike `explode`, the outer form makes the optimizer add no filter that would compute the array again.
-    exploded = worded.withColumn("print", F.explode_outer(prints))
+    # A plain column is exploded in generated code, which hands `words` on to each row without copying them. Unlike
+    # `explode`, the outer form makes the optimizer add no filter that would compute the array again.
+    exploded = worded.withColumn("print", prints).withColumn("print", F.explode_outer("print"))
     position = F.col("print").bitwiseAND(_POSITION_MASK).cast("int")
     return exploded.withColumns({"hash": F.col("print").bitwiseAND(~_POSITION_MASK), "position": position})
 
@@ -83,22 +93,29 @@ def _agreeing_words(ours: str, theirs: str) -> Column:
     return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
 
-def shared_spans(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(document, n_words, item_id, start, end): spans of words, which may overlap, that cover all shared windows.
+def _seeds(documents: DataFrame, hashes: DataFrame, windows: list[int]) -> DataFrame:
+    """(document, words, hash, position) for the fingerprints that are among the benchmark's `hashes`.
 
-    While the benchmark is counted to be small, documents are screened where they are read and only hits move.
-    Beyond that the fingerprints are shuffled, and those of a passage that many documents hold are salted.
+    While those are counted to be few, documents are screened where they are read. Beyond that the bare fingerprints
+    are shuffled, salted where many documents hold one passage, and only the hits go back to their texts.
     """
+    worded = [document_key().alias("document"), lower_words("text", WORD).alias("words")]
+    prints, screen = _fingerprints(documents.select(worded), windows), broadcast_if_few(hashes)
+    if screen is not hashes:
+        return prints.join(screen, "hash", "left_semi")
+    hits = matched(materialize(prints.select("document", "hash", "position")), hashes.distinct(), "hash")
+    hits = hits.groupBy("document").agg(F.collect_set(F.struct("hash", "position")).alias("hits"))
+    suspects = join_findings(documents.select("doc_id", "text"), hits, "inner").select(*worded, "hits")
+    return suspects.select("document", "words", F.inline_outer("hits"))
+
+
+def shared_spans(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(document, n_words, item_id, start, end): spans of words, which may overlap, that cover all shared windows."""
     index, windows = _index(benchmark, window)
-    worded = documents.select(document_key().alias("document"), lower_words("text", WORD).alias("words"))
-    seeds = _fingerprints(worded, windows).join(broadcast_if_few(index.select("hash")), "hash", "left_semi")
+    seeds = _seeds(documents, index.select("hash"), windows)
     seeds = seeds.select("document", F.size("words").alias("n_words"), "hash", "position", *_surroundings(window))
     small_index = broadcast_if_small(index)
-    if small_index is index:
-        seeds = materialize(seeds)
-        pairs = lookup(seeds, index, "hash", "inner", frequent_keys(seeds, "hash"))
-    else:
-        pairs = seeds.join(small_index, "hash")
+    pairs = matched(materialize(seeds), index, "hash") if small_index is index else seeds.join(small_index, "hash")
     start = F.col("position") - _agreeing_words("before", "item.before")
     end = F.col("position") + _agreeing_words("onward", "item.onward")
     extended = pairs.withColumns({"start": start, "end": end}).where("end - start >= needed")
