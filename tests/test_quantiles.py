@@ -61,13 +61,11 @@ def test_a_bracket_that_misses_is_an_error_and_never_a_wrong_value(spark, monkey
         exact_quantiles(stacked(spark, samples(60_000)), POSITIONS, ["name"]).collect()
 
 
-def test_a_large_cluster_sketches_a_sample_of_each_large_group(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "task_slots", lambda spark: 4000)
-    monkeypatch.setattr(quantiles, "SKETCHED_ROWS", 20_000)
+def test_sketches_cover_every_row_of_small_and_large_groups(spark):
     rows = spark.range(100_003).selectExpr("id < 3 AS is_small", "double(id) AS x")
     large, small = sorted(quantiles.approximate_quantiles(rows, "x", [0.5], ["is_small"]).collect())
     assert small == (True, 3, [1.0])
-    assert (large.size, *large.quantiles) == (100_000, pytest.approx(50_000, rel=0.03))
+    assert (large.size, *large.quantiles) == (100_000, pytest.approx(50_000, abs=100))
     assert quantiles.approximate_quantiles(rows, "x", [0.5]).first().size == 100_003
 
 
