@@ -34,3 +34,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     texts = {row.doc_id: row.text for row in mix}
     assert texts[202].endswith(" passwd=[SECRET]") and all(texts[doc_id] == text for doc_id, text in clean)
     assert Counter(row.doc_id for row in mix)[100] == 2
+
+
+def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+    corpus.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
