@@ -6,8 +6,9 @@ occurrence, by doc_id and position, stays; every sentence that a later occurrenc
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -22,6 +23,9 @@ from ratewright.sources.scratch import materialize
 # A sentence ends with its line, with a closing mark before white space, or with a full-width closing mark.
 _SENTENCE = re.compile(r"(?=\S)(?:[^.!?。！？\n]++|[.!?](?!\s))*+[.!?。！？]?")
 
+# A hash, and the start and end in code points.
+Span = tuple[int, int, int]
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -29,27 +33,59 @@ class SpanRule:
 
     The word count keeps short sentences that meet by chance from counting as a repeat. A run of `enough_words` is a
     span however few sentences it has, so that a passage of one or two long sentences is found too.
+
+    An excerpt that starts and ends inside long sentences may hold no such run. Where that can happen, stretches of
+    exactly `enough_words` are spans as well, at places that depend on the excerpt alone. So two texts that share more
+    than twice `enough_words` words, with the same line breaks, always share a span.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
 
-    def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """(hash, start, end) of every span, in code points. Case and the kind of white space do not matter."""
+    def spans(self, text: str) -> list[Span]:
+        """Every span, in order of its start. Case and the kind of white space do not matter to a hash."""
         found = list(_SENTENCE.finditer(text))
         words = [sentence[0].lower().split() for sentence in found]
-        plain = [" ".join(own).encode() for own in words]
+        plain = [" ".join(own) for own in words]
         counted = [0, *accumulate(map(len, words))]
-        spans = []
+        spans, anchors = [], []
         for first, sentence in enumerate(found):
             stop = max(first + self.sentences, bisect_left(counted, counted[first] + self.min_words, first))
             stop = min(stop, bisect_left(counted, counted[first] + self.enough_words, first))
             if stop > len(found):
                 break
-            digest = hashlib.blake2b(b" ".join(plain[first:stop]), digest_size=8).digest()
-            spans.append((int.from_bytes(digest, signed=True), sentence.start(), found[stop - 1].end()))
-        return spans
+            spans.append((_hashed(plain[first:stop]), sentence.start(), found[stop - 1].end()))
+            if first and counted[stop] - counted[first - 1] > 2 * self.enough_words:
+                anchors.append(sentence.start())
+            if len(words[first]) > self.enough_words:
+                chosen = _least_words(plain[first], self.enough_words + 1)
+                anchors += [sentence.end() - len(sentence[0].split(maxsplit=at)[-1]) for at in chosen]
+        return sorted({*spans, *self._stretches(text, anchors)}, key=lambda span: span[1:]) if anchors else spans
+
+    def _stretches(self, text: str, anchors: Sequence[int]) -> Iterator[Span]:
+        """The `enough_words` from each anchor on, unless they overlap an equal stretch, as in monotonous text."""
+        stretch = re.compile(rf"(?:\S++\s++){{{self.enough_words - 1}}}\S+")
+        ends = {}
+        for found in filter(None, (stretch.match(text, anchor) for anchor in anchors)):
+            digest = _hashed(found[0].lower().split())
+            if ends.get(digest, 0) <= found.start():
+                ends[digest] = found.end()
+                yield digest, *found.span()
+
+
+def _hashed(pieces: Sequence[str]) -> int:
+    return int.from_bytes(hashlib.blake2b(" ".join(pieces).encode(), digest_size=8).digest(), signed=True)
+
+
+def _least_words(sentence: str, window: int) -> Iterator[int]:
+    """The positions of the words that have the smallest hash among `window` consecutive ones; ties go to the first."""
+    hashes = list(map(zlib.crc32, sentence.encode().split()))
+    least = -1
+    for start in range(len(hashes) - window + 1):
+        if least < start or hashes[start + window - 1] < hashes[least]:
+            least = hashes.index(min(hashes[start : start + window]), start)
+            yield least
 
 
 def later_occurrences(documents: DataFrame, rule: SpanRule) -> DataFrame:

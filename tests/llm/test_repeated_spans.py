@@ -1,7 +1,12 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from ratewright.llm import jobs
 from ratewright.llm.repeated_spans import SpanRule, cut, remove_repeated_spans
 from tests.llm import corpus
 
+WORDS = st.sampled_from(["a ", "a ", "b ", "c  ", "D ", "e\t", "1.5 ", "f. ", "g!\n", "h\n", "文。字 "])
+
 
 def spanned(text: str) -> list[str]:
     return [text[start:end] for _, start, end in SpanRule(sentences=2, min_words=4, enough_words=6).spans(text)]
@@ -17,6 +22,29 @@ def test_a_span_has_enough_sentences_and_words():
     assert spanned("") == spanned("A. B. C.") == []
 
 
+@settings(max_examples=500, deadline=None)
+@given(passage=st.lists(WORDS, min_size=9, max_size=9), around=st.tuples(*[st.lists(WORDS, max_size=8)] * 4))
+def test_a_long_enough_passage_holds_a_common_span_whatever_surrounds_it(passage, around):
+    def hashes_inside(before: str, after: str) -> set[int]:
+        spans = SpanRule(sentences=2, min_words=3, enough_words=4).spans(before + shared + after)
+        return {digest for digest, start, end in spans if len(before) <= start and end <= len(before + shared)}
+
+    shared, *sides = map("".join, (passage, *around))
+    assert hashes_inside(*sides[:2]) & hashes_inside(*sides[2:])
+
+
+def test_an_excerpt_without_a_sentence_end_is_found_and_only_its_words_go(spark):
+    excerpt, *own = (corpus.prose(seed, 51).replace(".", "") for seed in range(6))
+    texts = {1: f"{own[0]} {excerpt} {own[1]}", 2: f"{own[2]} {excerpt} {own[3]}", 3: own[4]}
+    found = dict(remove_repeated_spans(corpus.documents(spark, texts.items())).select("doc_id", "text").collect())
+    assert (found[1], found[3]) == (texts[1], texts[3])
+    assert found[2].startswith(own[2]) and found[2].endswith(own[3]) and len(found[2].split()) <= 3 * 51 - 25
+
+
+def test_equal_stretches_of_one_text_do_not_overlap():
+    assert [span[1:] for span in SpanRule().spans("spam " * 100)] == [(0, 124), (0, 500), (125, 249), (250, 374)]
+
+
 def test_cuts_merge_and_keep_the_line_structure():
     assert cut("A. B. C.\nD. E. F.", [(6, 8), (3, 5), (15, 17)]) == ("A.\nD. E.", [(3, 8), (15, 17)])
 
