@@ -14,15 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ratewright.errors import SettingsError
 from ratewright.llm.batches import text_function
 from ratewright.llm.columns import broadcast_if_few, or_empty
+from ratewright.llm.vocabularies import read_vocabulary
 from ratewright.operators.ordering import with_row_number
 from ratewright.sources.scratch import materialize
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 MAX_TURNS = 4096
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -41,7 +41,7 @@ class Template:
 class ChatFormat:
     """A template with a tokenizer, in which the template's marks become tokens of their own.
 
-    `tokenizer_file` is read where the application starts and defaults to one in the folder TOKENIZER_DIR. The texts
+    `tokenizer_file` is a .tiktoken or a slower .json file, and defaults to one in the folder TOKENIZER_DIR. The texts
     of `learned_roles` are under the loss, and with `learn_closing` also the mark that ends their turns.
     """
 
@@ -55,15 +55,11 @@ class ChatFormat:
         if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
             raise SettingsError("Name a tokenizer file, or set TOKENIZER_DIR.")
         tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.template = template = template or Template()
         self.learned_roles = frozenset(learned_roles)
         self.learn_closing = learn_closing
-        self.tokenizer.add_special_tokens([template.opening, template.separator, template.closing])
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        controls = {token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special}
-        controls = sorted(controls | set(template.reserved))
+        self.tokenizer = read_vocabulary(tokenizer_file, [template.opening, template.separator, template.closing])
+        controls = sorted({*self.tokenizer.controls, *template.reserved})
         if any(len(control) < 2 or "\\" in control for control in controls):
             raise SettingsError("A control string needs two characters or more and no backslash.")
         openers = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in controls)
@@ -92,23 +88,22 @@ class ChatFormat:
     def encode(self, turns: Sequence[tuple[str, str]]) -> tuple[str, list[int], np.ndarray]:
         """The formatted conversation, its token ids, and which of them overlap a span that is to be learned."""
         formatted, spans = self.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T.copy()
+        token_ids, starts, ends = self.tokenizer.encode(formatted)
         mask = np.zeros(len(starts), bool)
         for start, end in spans:
             mask[np.searchsorted(ends, start, side="right") : np.searchsorted(starts, end)] = True
-        return formatted, encoding.ids, mask
+        return formatted, token_ids, mask
 
     def decode_turns(self, token_ids: Sequence[int]) -> list[tuple[str, str]]:
         """The (role, text) of each turn, read back from the tokens."""
-        turns = self.tokenizer.decode(token_ids, skip_special_tokens=False).split(self.template.closing)[:-1]
+        turns = self.tokenizer.decode(token_ids).split(self.template.closing)[:-1]
         parts = (turn.removeprefix(self.template.opening).split(self.template.separator) for turn in turns)
         return [(self.unescape(role), self.unescape(text)) for role, text in parts]
 
     def decode_learned(self, token_ids: Sequence[int], loss_mask: Sequence[bool]) -> str:
         """All text under the loss mask, read back from the tokens."""
         learned = [token for token, is_learned in zip(token_ids, loss_mask, strict=True) if is_learned]
-        return self.unescape(self.tokenizer.decode(learned, skip_special_tokens=False))
+        return self.unescape(self.tokenizer.decode(learned))
 
 
 def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """All chat turns here are made up."""
 
+import os
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,16 +21,40 @@ def chat_format() -> ChatFormat:
     return ChatFormat()
 
 
+@pytest.fixture(scope="module")
+def json_format() -> ChatFormat:
+    return ChatFormat(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 @settings(deadline=None)
 @given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant", "", "assistant<|says|>"]), TEXTS), max_size=5))
 def test_turns_and_learned_text_can_be_read_back_whatever_they_hold(chat_format, turns):
     formatted, token_ids, mask = chat_format.encode(turns)
     assert chat_format.decode_turns(token_ids) == turns
     assert chat_format.decode_learned(token_ids, mask) == "".join(text for role, text in turns if role == "assistant")
-    controls = chat_format.tokenizer.get_added_tokens_decoder()
+    controls = chat_format.tokenizer.controls.values()
     assert sum(token in controls for token in token_ids) == 3 * len(turns) and "[INST]" not in formatted
 
 
+@settings(deadline=None)
+@given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]), TEXTS), max_size=5))
+def test_both_file_formats_give_the_same_tokens_and_masks(chat_format, json_format, turns):
+    (*from_ranks, rank_mask), (*from_json, json_mask) = chat_format.encode(turns), json_format.encode(turns)
+    assert from_ranks == from_json and rank_mask.tolist() == json_mask.tolist()
+    assert json_format.decode_turns(from_json[1]) == turns
+
+
+def test_a_split_character_belongs_to_each_of_its_tokens(chat_format):
+    _, starts, ends = chat_format.tokenizer.encode("a😀 word</s>")
+    assert list(zip(starts, ends, strict=True)) == [(0, 1), (1, 2), (1, 2), (2, 7), (7, 11)]
+
+
+def test_millions_of_blanks_are_encoded_whole(chat_format):
+    text = " " * 2_000_000 + "end"
+    _, token_ids, mask = chat_format.encode([("assistant", text), ("user", "so")])
+    assert chat_format.decode_learned(token_ids, mask) == text
+
+
 def test_the_closing_mark_can_be_learned_too():
     chat_format = ChatFormat(learn_closing=True)
     _, token_ids, mask = chat_format.encode([("user", "hi"), ("assistant", "ho"), ("user", "so")])
