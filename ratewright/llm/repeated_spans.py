@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,12 +57,13 @@ class SpanRule:
             if stop > len(found):
                 break
             spans.append((_hashed(plain[first:stop]), sentence.start(), found[stop - 1].end()))
-            if first and counted[stop] - counted[first - 1] > 2 * self.enough_words:
+            lead_in = min(len(words[first - 1]), self.enough_words)
+            if first and lead_in + counted[stop] - counted[first] > 2 * self.enough_words:
                 anchors.append(sentence.start())
             if len(words[first]) > self.enough_words:
                 chosen = _least_words(plain[first], self.enough_words + 1)
                 anchors += [sentence.end() - len(sentence[0].split(maxsplit=at)[-1]) for at in chosen]
-        return sorted({*spans, *self._stretches(text, anchors)}, key=lambda span: span[1:]) if anchors else spans
+        return sorted([*spans, *self._stretches(text, anchors)], key=itemgetter(1, 2))
 
     def _stretches(self, text: str, anchors: Sequence[int]) -> Iterator[Span]:
         """The `enough_words` from each anchor on, unless they overlap an equal stretch, as in monotonous text."""
