@@ -66,14 +66,11 @@ class SpanRule:
         return sorted([*spans, *self._stretches(text, anchors)], key=itemgetter(1, 2))
 
     def _stretches(self, text: str, anchors: Sequence[int]) -> Iterator[Span]:
-        """The `enough_words` from each anchor on, unless they overlap an equal stretch, as in monotonous text."""
+        """The `enough_words` from each anchor on, where the text has that many left."""
         stretch = re.compile(rf"(?:\S++\s++){{{self.enough_words - 1}}}\S+")
-        ends = {}
-        for found in filter(None, (stretch.match(text, anchor) for anchor in anchors)):
-            digest = _hashed(found[0].lower().split())
-            if ends.get(digest, 0) <= found.start():
-                ends[digest] = found.end()
-                yield digest, *found.span()
+        for anchor in set(anchors):
+            if found := stretch.match(text, anchor):
+                yield _hashed(found[0].lower().split()), *found.span()
 
 
 def _hashed(pieces: Sequence[str]) -> int:

@@ -1,4 +1,4 @@
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ratewright.llm import jobs
@@ -23,6 +23,7 @@ def test_a_span_has_enough_sentences_and_words():
 
 
 @settings(max_examples=500, deadline=None)
+@example(passage=["a "] * 7 + ["b ", "a "], around=([], [], ["a "], []))
 @given(passage=st.lists(WORDS, min_size=9, max_size=9), around=st.tuples(*[st.lists(WORDS, max_size=8)] * 4))
 def test_a_long_enough_passage_holds_a_common_span_whatever_surrounds_it(passage, around):
     def hashes_inside(before: str, after: str) -> set[int]:
@@ -41,8 +42,8 @@ def test_an_excerpt_without_a_sentence_end_is_found_and_only_its_words_go(spark)
     assert found[2].startswith(own[2]) and found[2].endswith(own[3]) and len(found[2].split()) <= 3 * 51 - 25
 
 
-def test_equal_stretches_of_one_text_do_not_overlap():
-    assert [span[1:] for span in SpanRule().spans("spam " * 100)] == [(0, 124), (0, 500), (125, 249), (250, 374)]
+def test_in_monotonous_text_a_stretch_starts_at_every_word():
+    assert [span[1:] for span in SpanRule().spans("spam " * 28)] == [(0, 124), (0, 140), (5, 129), (10, 134)]
 
 
 def test_cuts_merge_and_keep_the_line_structure():
