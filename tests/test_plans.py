@@ -133,6 +133,12 @@ def test_the_regions_are_broadcast_only_while_they_are_small(spark, spark_settin
     assert "Broadcast" not in final_plan(rating.policy_tariff(spark, odd_book))
 
 
+def test_the_keys_of_parents_are_not_broadcast_to_find_orphans(spark):
+    rows = spark.range(30).selectExpr("nullif(id % 15, 0) AS id")
+    orphans = joins.count_orphans(rows, spark.range(20).selectExpr("id % 10 AS id"), "id")
+    assert "Broadcast" not in final_plan(orphans) and orphans.first().violations == 12
+
+
 def test_a_batch_is_broadcast_only_while_it_is_small(spark, spark_settings, monkeypatch):
     spark_settings(AS_IF_LARGE)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
