@@ -22,6 +22,7 @@ from ratewright.plans import (
     warehouse,
     warehouse_sql,
 )
+from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources
 from ratewright.streaming import claims as streams
 from ratewright.streaming import claims_sql
@@ -139,6 +140,19 @@ def test_the_keys_of_parents_are_not_broadcast_to_find_orphans(spark):
     assert "Broadcast" not in final_plan(orphans) and orphans.first().violations == 12
 
 
+def test_the_load_broadcasts_no_source_of_many_rows_however_small_its_files(spark, odd_book, monkeypatch):
+    write, plans = Outputs.write, []
+
+    def recorded(outputs, name, rows):
+        plans.append(final_plan(rows))
+        return write(outputs, name, rows)
+
+    monkeypatch.setattr(Outputs, "write", recorded)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
+    assert_same_rows(warehouse.warehouse_build(spark, odd_book), run_sql(odd_book, warehouse_sql.WAREHOUSE_BUILD))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"region"}
+
+
 def test_a_batch_is_broadcast_only_while_it_is_small(spark, spark_settings, monkeypatch):
     spark_settings(AS_IF_LARGE)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
