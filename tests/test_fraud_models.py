@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from ratewright.errors import MissingColumnError, UnsuitableDataError
+from ratewright.functions.matrices import to_arrays, to_matrix
 from ratewright.insurance.designs import FRAUD_TERMS
 from ratewright.insurance.fraud import KEY_FEATURES
 from ratewright.models import forest as forests
@@ -104,6 +106,34 @@ def test_a_converted_forest_scores_and_explains_like_the_trained_one(spark, monk
         assert explained.contributions == pytest.approx(list(exact.values()), abs=1e-12)
 
 
+def test_many_rows_are_explained_exactly_with_one_row_of_each_kind(spark, monkeypatch):
+    trained = TrainedForest.fit(made_up_examples(spark, 600), 600, ["a", "b", "c"], ForestSettings(4, 8))
+    saved = trained.to_table()
+    forest, values = Forest.from_table(saved), np.random.default_rng(0).uniform(-1, (1, 1, 5), (30_000, 3))
+    root = forest.trees[0]
+    values[0, root.feature[0]], values[1, 0], values[2, 1] = root.threshold[0], np.nan, np.inf
+    decisions, asked = shapley._Leaves.decisions, []
+
+    def counted(leaves, columns):
+        asked.append(len(leaves.value) * columns.shape[1])
+        return decisions(leaves, columns)
+
+    def explained() -> np.ndarray:
+        batches = [pa.record_batch({"values": to_arrays(part)}) for part in np.split(values, 30)]
+        found = shapley._explain(forest.broadcast(spark), iter(batches))
+        return np.concatenate([to_matrix(batch["contributions"]) for batch in found])
+
+    monkeypatch.setattr(shapley, "MAX_TABLE_ENTRIES", 60_000)
+    monkeypatch.setattr(shapley._Leaves, "decisions", counted)
+    found = explained()
+    assert 0 < sum(asked) < len(values) * sum((tree.left < 0).sum() for tree in forest.trees) / 5
+    exact = brute_force.shapley_values(saved.toArrow().to_pylist(), dict(zip(forest.features, values[0], strict=True)))
+    assert found[0] == pytest.approx(list(exact.values()), abs=1e-12)
+    for setting, value in (("BRANCH_KINDS", (500, 40)), ("BRANCH_KINDS", (2,)), ("MIN_POOLED_ROWS", math.inf)):
+        monkeypatch.setattr(shapley, setting, value)
+        np.testing.assert_allclose(explained(), found, rtol=0, atol=1e-12)
+
+
 def test_the_bounded_forest_is_the_same_on_any_cluster(spark, spark_settings, monkeypatch):
     monkeypatch.setattr(forest_training, "ROWS_PER_TASK", 700)
     rows, trees = made_up_examples(spark, 3000), []
