@@ -182,6 +182,8 @@ def read_frequency_design(sources: Sources) -> designs.Design:
     return designs.frequency_design(master)
 
 
-def read_severity_design(sources: Sources) -> designs.Design:
-    master = masters.build_claim_master(sources.claims, sources.policies, sources.customers, each_once=True)
-    return designs.severity_design(master)
+def read_severity_design(sources: Sources, policy_master: DataFrame | None = None) -> designs.Design:
+    """A stored `policy_master` saves the join to the customers, unless the claims name customers of their own."""
+    is_joined = policy_master is not None and "customer_id" not in sources.claims.columns
+    parents = (policy_master, None) if is_joined else (sources.policies, sources.customers)
+    return designs.severity_design(masters.build_claim_master(sources.claims, *parents, each_once=True))

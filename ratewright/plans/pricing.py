@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.errors import UnsuitableDataError
-from ratewright.insurance import claim_models, dashboard, masters, pricing
+from ratewright.insurance import claim_models, dashboard, designs, masters, pricing
 from ratewright.models.linear import LinearModel
-from ratewright.plans.claim_models import read_frequency_design, read_severity_design
+from ratewright.plans.claim_models import read_severity_design
 from ratewright.session import run_together
 from ratewright.sources import aliases, storage
 from ratewright.sources.outputs import Outputs
@@ -141,20 +141,17 @@ def _price_reports(segmented: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 
 
 def _priced_master(sources: Sources, model_dir: str | None, allow_unconverged: bool) -> DataFrame:
-    master = masters.build_policy_master(sources.policies, sources.claims, sources.customers)
-    frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources)
+    """The sources are joined once. Both models, the quartiles and the prices start from the stored result."""
+    master = materialize(masters.build_policy_master(sources.policies, sources.claims, sources.customers))
+    frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources, master)
     for name, model in {"frequency": frequency, "severity": severity}.items():
         if not (model.course.converged or allow_unconverged):
             raise UnsuitableDataError(f"The {name} model has not converged in {model.course.steps} steps.")
 
-    def priced(policies: DataFrame) -> DataFrame:
-        with_frequency = claim_models.with_expected_frequency(policies, frequency)
-        return pricing.with_pure_premium(claim_models.with_expected_severity(with_frequency, severity))
-
-    # The quartiles take two scans, so they get the prices alone, which need neither claims nor other columns.
-    rated = masters.with_exposure(masters.with_customers(sources.policies, sources.customers))
-    prices = materialize(priced(rated).select("pure_premium"))
-    return pricing.with_risk_segments(priced(master), pricing.segment_edges(prices))
+    with_frequency = claim_models.with_expected_frequency(master, frequency)
+    priced = pricing.with_pure_premium(claim_models.with_expected_severity(with_frequency, severity))
+    # The quartiles take several scans, so they get the stored prices alone.
+    return pricing.with_risk_segments(priced, pricing.segment_edges(materialize(priced.select("pure_premium"))))
 
 
 def _saved_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
@@ -162,13 +159,13 @@ def _saved_models(spark: SparkSession, model_dir: str) -> list[LinearModel]:
     return [LinearModel.from_table(table) for table in tables]
 
 
-def _fitted_models(sources: Sources) -> list[LinearModel]:
+def _fitted_models(sources: Sources, policy_master: DataFrame) -> list[LinearModel]:
     def frequency() -> LinearModel:
-        design = read_frequency_design(sources)
+        design = designs.frequency_design(policy_master)
         return claim_models.fit_frequency(design.rows, design.layout)
 
     def severity() -> LinearModel:
-        design = read_severity_design(sources)
+        design = read_severity_design(sources, policy_master)
         return claim_models.fit_severity(design.rows, design.layout)
 
     return list(run_together(sources.spark, {"frequency": frequency, "severity": severity}).values())

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratewright.insurance import designs
@@ -139,6 +140,25 @@ def test_the_pricing_run_applies_both_fitted_models(spark, book, tmp_path):
     assert output(spark, tmp_path, "price_validation").first().policy_count == priced["pure_premium"].count()
 
 
+@pytest.fixture
+def written_from_customers(monkeypatch) -> list[list[str]]:
+    """The columns of every table that is written straight from the customers source."""
+    parquet, tables = DataFrameWriter.parquet, []
+
+    def recorded(writer, *arguments, **options):
+        if any("customers.parquet" in file for file in writer._df.inputFiles()):
+            tables.append(writer._df.columns)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return tables
+
+
+def test_the_pricing_run_joins_the_customers_once(spark, odd_book, written_from_customers):
+    pricing.pricing_run(spark, odd_book)
+    assert len(written_from_customers) == 1
+
+
 def test_the_pricing_run_accepts_saved_models(spark, small_book, odd_book, tmp_path):
     claim_models.frequency_model_run(spark, small_book, output_dir=tmp_path)
     claim_models.severity_model_run(spark, small_book, output_dir=tmp_path)
