@@ -1,6 +1,6 @@
 """Pricing a book and turning its prices into a business case."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,21 @@ from ratewright.sources.outputs import Outputs
 from ratewright.sources.readers import Sources, read_dataset
 from ratewright.sources.scratch import materialize
 
+# What the two models and the business case read from a policy master, under any known name.
+_BUSINESS_CASE_INPUTS = (
+    "policy_id",
+    "annual_premium",
+    "exposure_years",
+    "total_claims_per_policy",
+    "total_claim_amount_per_policy",
+    "fraud_signal",
+    "reported_claim_amount",
+    "expected_claim_severity",
+    *designs.FREQUENCY_INPUTS,
+    *designs.SEVERITY_INPUTS,
+    *designs.CATEGORIES,
+)
+
 
 def pricing_run(
     spark: SparkSession,
@@ -69,7 +84,7 @@ def own_book_business_case(
     price_rise: float = pricing.PRICE_RISE,
 ) -> DataFrame:
     """Price the insurer's own policies and give their business case, with proven fraud standing in for alerts."""
-    priced = _priced_master(Sources(spark, source_dir), model_dir, allow_unconverged)
+    priced = _priced_master(Sources(spark, source_dir), model_dir, allow_unconverged, _BUSINESS_CASE_INPUTS)
     return pricing.business_case(priced, fraud_model_cost, price_rise)
 
 
@@ -140,9 +155,16 @@ def _price_reports(segmented: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
-def _priced_master(sources: Sources, model_dir: str | None, allow_unconverged: bool) -> DataFrame:
-    """The sources are joined once. Both models, the quartiles and the prices start from the stored result."""
-    master = materialize(masters.build_policy_master(sources.policies, sources.claims, sources.customers))
+def _priced_master(
+    sources: Sources, model_dir: str | None, allow_unconverged: bool, only: Sequence[str] = ()
+) -> DataFrame:
+    """The policy master, or `only` some of its columns, with prices and risk segments.
+
+    The sources are joined once. Both models, the quartiles and the prices start from the stored result.
+    """
+    master = masters.build_policy_master(sources.policies, sources.claims, sources.customers)
+    wanted = {name for column in only for name in aliases.known_names(column)}
+    master = materialize(master.select(*[name for name in master.columns if name in wanted]) if only else master)
     frequency, severity = _saved_models(sources.spark, model_dir) if model_dir else _fitted_models(sources, master)
     for name, model in {"frequency": frequency, "severity": severity}.items():
         if not (model.course.converged or allow_unconverged):

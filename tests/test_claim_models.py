@@ -177,6 +177,12 @@ def test_the_own_books_business_case_follows_from_its_prices(spark, odd_book, tm
     assert_same_rows(pricing.business_impact_report(spark, tmp_path), case)
 
 
+def test_the_business_case_joins_and_stores_only_what_it_needs(spark, odd_book, written_from_customers):
+    pricing.own_book_business_case(spark, odd_book)
+    (columns,) = written_from_customers
+    assert not {"gender", "coverage_type", "customer_id", "loss_ratio"} & set(columns)
+
+
 def planted_counts(size: int = 4000) -> pd.DataFrame:
     rng = np.random.default_rng(8)
     rows = pd.DataFrame({"x": rng.normal(size=size), "kind": rng.choice(["a", "b"], size)})
