@@ -74,6 +74,37 @@ def test_odd_rows(spark):
     assert 0 <= rows[0].toxicity == rows[1].toxicity and rows[5].toxicity == rows[6].toxicity
 
 
+def test_every_labelled_text_is_counted_however_many_there_are(spark):
+    # Each word is made up for the test and stands in just two texts, so it is known only if both were counted.
+    words = [f"word{n}" for n in range(5000)]
+    documents = corpus.documents(spark, [(n, words[n // 2] + "." * (n % 2)) for n in range(10_000)])
+    model = toxicity.fit(documents, small_table(spark, [(n, n // 2 % 2) for n in range(10_000)], LABELS))
+    assert all(model.network.slots[text[0, 0]] for text in convnet.hashed_words(words))
+
+
+def test_long_texts_are_learnt_from_to_their_ends(spark):
+    endings, labels = made_up_examples(60, "grumpish", "kind")
+    texts = [f"{corpus.prose(-1000, 2500)} {ending}" for ending in endings]
+    marks = small_table(spark, enumerate(labels.tolist()), LABELS)
+    model = toxicity.fit(corpus.documents(spark, enumerate(texts)), marks)
+    assert list(model.scores(["so grumpish", "so kind"]) >= toxicity.DECISION_SCORE) == [True, False]
+
+
+def test_many_shards_give_one_model_in_any_row_order(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 120)
+    monkeypatch.setattr(toxicity, "_MERGED_AT_ONCE", 3)
+    # Three languages, each with an insult of its own, all made up for the test.
+    draw, insults = random.Random(0), ("grumpish", "snarkle", "blighty")
+    vocabularies = [corpus.prose(seed, 30).split() for seed in range(3)]
+    texts = [" ".join(draw.choices(vocabularies[n % 3], k=100) + [insults[n % 3]] * (n % 2)) for n in range(660)]
+    marks, rows = small_table(spark, [(n, n % 2) for n in range(600)], LABELS), list(enumerate(texts))
+    model = toxicity.fit(corpus.documents(spark, rows), marks)
+    assert len(model.languages) == 3
+    assert list(model.scores(texts[600:]) >= toxicity.DECISION_SCORE) == [False, True] * 30
+    reordered = toxicity.fit(corpus.documents(spark, rows[::-1]).repartition(7), marks)
+    np.testing.assert_array_equal(reordered.scores(texts), model.scores(texts))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     nothing = corpus.documents(spark, [])
     model = toxicity.fit(nothing, small_table(spark, [], LABELS))
